@@ -1,0 +1,27 @@
+"""Read the windows that a stream still holds open, without disturbing it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bazaarlens.runtime import filesystem
+from bazaarlens.streaming.metrics import order_metrics_report
+
+
+def with_open_windows(finished: DataFrame, checkpoint: str) -> DataFrame:
+    """Add the windows in the state of a stopped metrics query to those that it has written.
+
+    The newest windows only close when later messages move the watermark. Reading them from the
+    checkpoint gives complete figures and still lets the query resume and finish them.
+    """
+    spark = finished.sparkSession
+    commits = filesystem.join(filesystem.escape_glob(checkpoint), "commits", "[0-9]*")
+    if not filesystem.glob(spark, commits):
+        return finished
+    open_windows = spark.read.load(checkpoint, "statestore").select(
+        "key.*",
+        F.col("value.count").alias("total_orders"),
+        F.when(~F.col("value.isEmpty"), F.col("value.sum")).alias("revenue_cents"),
+    )
+    return finished.unionByName(order_metrics_report(open_windows))
