@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions import as_column
 
-_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _PLAIN_DECIMAL = r"\A *[+-]?\d+(\.\d+)? *\z"
 _FLOATING_POINT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.ml.evaluation import classification_metrics, mark_best, roc_auc
-from bazaarlens.ml.training import candidate_classifiers, fit_pipelines, score_orders
+from bazaarlens.ml.training import (
+    candidate_classifiers,
+    fit_pipelines,
+    with_prediction,
+    with_probability,
+)
 from bazaarlens.ml.vectors import ALL_FEATURES, FeatureSet
 from bazaarlens.runtime.scratch import materialize
 
@@ -50,6 +55,19 @@ class Comparison:
         return self.predictions.where(F.col("model") == self.best_name)
 
 
+def _score_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """Score with models that share their preparation, preparing and storing each row only once."""
+    preparation = PipelineModel(next(iter(models.values())).stages[:-1])
+    scored = preparation.transform(rows).select(F.struct(*rows.columns).alias("row"), "features")
+    entries = []
+    for number, (name, model) in enumerate(models.items()):
+        scored = with_probability(model.stages[-1], scored, f"probability_{number}")
+        entries += [F.lit(name), f"probability_{number}"]
+    stored = materialize(scored.drop("features"), "predictions")
+    per_model = F.explode(F.create_map(*entries)).alias("model", "probability")
+    return with_prediction(stored.select("row.*", per_model))
+
+
 def compare_models(
     train: DataFrame,
     test: DataFrame,
@@ -58,7 +76,4 @@ def compare_models(
 ) -> Comparison:
     """Fit ``classifiers``, by default the four candidates, on ``train`` and score ``test``."""
     models = fit_pipelines(train, classifiers or candidate_classifiers(), features)
-    scored = [
-        score_orders(model, test).withColumn("model", F.lit(name)) for name, model in models.items()
-    ]
-    return Comparison(models, materialize(reduce(DataFrame.unionByName, scored), "predictions"))
+    return Comparison(models, _score_with_each(models, test))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.runtime.scratch import materialize
 
-_RESULT_SCHEMA = "term string, coefficient double"
+
+def _as_table(spark: SparkSession, terms: Mapping[str, float]) -> DataFrame:
+    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
+    return spark.createDataFrame(pa.table([list(terms), list(terms.values())], schema=schema))
 
 
 def _lower_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -57,7 +61,7 @@ def effect_coefficients(
     cells = materialize(train.groupBy("label", *features).count(), "effect-cells")
     label_counts = dict(cells.groupBy("label").sum("count").collect())
     if len(label_counts) < 2:
-        return spark.createDataFrame([], _RESULT_SCHEMA)
+        return _as_table(spark, {})
 
     medians = dict.fromkeys(features, 0.0) | _lower_medians(cells, features)
     label_count = F.when(F.col("label") == 1, label_counts[1]).otherwise(label_counts[0])
@@ -78,4 +82,4 @@ def effect_coefficients(
         for name, coefficient in zip(deviations, model.coefficients, strict=True):
             terms[name] = float(coefficient) / deviations[name]
         terms["intercept"] = model.intercept - sum(terms[name] * medians[name] for name in features)
-    return spark.createDataFrame(list(terms.items()), _RESULT_SCHEMA)
+    return _as_table(spark, terms)

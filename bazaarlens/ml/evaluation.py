@@ -93,10 +93,10 @@ def roc_auc_approx(predictions: DataFrame, score: str, points: int = 2000) -> Da
     One sketch per label reduces its scores to ``points`` evenly spaced quantiles, and the area
     is taken between those. Each label adds half a step and its sketch's rank error to the bound.
     """
-    midpoints = F.array(*[F.lit((step + 0.5) / points) for step in range(points)])
+    midpoints = ", ".join(f"{(step + 0.5) / points}D" for step in range(points))
     sketches = predictions.groupBy("label").agg(
         F.count("*").alias("orders"),
-        F.percentile_approx(score, midpoints, 5 * points).alias("quantiles"),
+        F.percentile_approx(score, F.expr(f"array({midpoints})"), 5 * points).alias("quantiles"),
     )
     label_sizes = [
         F.max(F.when(F.col("label") == label, F.col("orders"))).alias(f"orders_{label}")

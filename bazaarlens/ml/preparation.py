@@ -11,25 +11,33 @@ from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.runtime.scratch import materialize
 
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 2_500
 
 
 def _observed(name: str) -> Column:
-    return F.nanvl(F.col(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double(`{name}`), NULL)")
 
 
 def feature_medians(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per feature, the rows with and without a value and the median, in one pass.
 
-    The median comes from a sketch: an observed value within 0.01% of the middle rank.
+    The median comes from a sketch: an observed value within 0.04% of the middle rank. Grouping by
+    feature spreads the merging of the sketches over as many tasks as there are features.
     """
-    values = train.select([_observed(name).alias(name) for name in columns])
+    values = (
+        train.select([_observed(name) for name in columns])
+        .toDF(*columns)
+        .unpivot([], None, "feature", "value")
+        .withColumn("is_missing", F.col("value").isNull())
+    )
+    # A row without data for each feature keeps it in the result even if train is empty.
+    names = train.sparkSession.tvf.explode(F.lit(list(columns))).toDF("feature")
     return (
-        values.unpivot([], list(columns), "feature", "value")
+        values.unionByName(names, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("missing_count"),
+            F.count_if("is_missing").alias("missing_count"),
             F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median"),
         )
     )
@@ -37,17 +45,14 @@ def feature_medians(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def learn_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The fill value of each feature; None if train has no value for it."""
-    medians = dict(feature_medians(train, columns).select("feature", "median").collect())
-    return {name: medians.get(name) for name in columns}
+    return dict(feature_medians(train, columns).select("feature", "median").collect())
 
 
 def impute_median(train: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_imputed``, in which the train median replaces null and NaN."""
+    medians = learn_medians(train, columns)
     return rows.withColumns(
-        {
-            f"{name}_imputed": F.coalesce(_observed(name), F.lit(median))
-            for name, median in learn_medians(train, columns).items()
-        }
+        {f"{name}_imputed": F.coalesce(_observed(name), F.lit(medians[name])) for name in columns}
     )
 
 

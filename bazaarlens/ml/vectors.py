@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.ml.preparation import category_counts, learn_medians
 from bazaarlens.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from bazaarlens.runtime.concurrency import run_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -99,10 +101,17 @@ def fit_preparation(
     into that many slots instead. Scaling divides by the sample standard deviation without
     centring, which keeps the vectors sparse.
     """
-    encoding, blocks = _category_encoding(train, features.categorical, max_slots)
+    learned = run_concurrently(
+        train.sparkSession,
+        {
+            "fill": partial(_median_fill, train, features.numeric),
+            "encoding": partial(_category_encoding, train, features.categorical, max_slots),
+        },
+    )
+    encoding, blocks = learned["encoding"]
     imputed = [f"{name}_imputed" for name in features.numeric]
     stages = [
-        _median_fill(train, features.numeric),
+        learned["fill"],
         *encoding,
         VectorAssembler(inputCols=imputed + blocks, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

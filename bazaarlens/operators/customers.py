@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.money import to_amount
-from bazaarlens.operators.revenue import paid_orders
 from bazaarlens.operators.windows import above_mean, share_of_total
 
 PERSON = "customer_unique_id"
 
 
-def person_spending(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Total ``cents`` of every person with a payment row, whatever the order status.
+def person_spending(paid: DataFrame, customers: DataFrame) -> DataFrame:
+    """Total ``cents`` of every person with a paid order, whatever its status.
 
     The sum climbs from orders to checkout identities to people, so each join sees a key once.
     """
     return (
-        paid_orders(orders, payments)
-        .groupBy("customer_id")
+        paid.groupBy("customer_id")
         .agg(F.sum("cents").alias("cents"))
         .join(customers, "customer_id")
         .groupBy(PERSON)

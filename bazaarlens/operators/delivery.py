@@ -100,7 +100,7 @@ def route_delivery_quality(
 
 
 def delivery_time_quantiles(
-    orders: DataFrame, customers: DataFrame, accuracy: int = 10_000
+    orders: DataFrame, customers: DataFrame, accuracy: int = 2_500
 ) -> DataFrame:
     """Median, 90th and 99th percentile of fractional delivery days by customer state.
 

@@ -9,24 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaarlens.runtime.sizing import fits_broadcast
+
 SAMPLE_FRACTION = 0.01
-HOT_SHARE = 0.001
 MIN_SAMPLED_ROWS = 5
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+MAX_HOT_KEYS = 1000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with over ``HOT_SHARE`` of a sample: fewer than ``1 / HOT_SHARE`` values."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    is_hot = F.col("count") > F.greatest(sampled * HOT_SHARE, F.lit(MIN_SAMPLED_ROWS))
-    return [row[key] for row in counts.where(is_hot).collect()]
+    """The keys that hold over ``1 / MAX_HOT_KEYS`` of a sample. There cannot be more than that."""
+    counts = (
+        rows.select(key)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .where(F.col("rows") > MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    return [count[key] for count in counts[1:] if count.rows * MAX_HOT_KEYS > counts[0].rows]
 
 
 def lookup(

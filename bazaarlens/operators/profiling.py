@@ -1,16 +1,21 @@
-"""Data-quality reports. Each takes tables by name and reads every table once."""
+"""Data-quality reports. Each takes tables by name and reads no column twice."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import sum_or_zero
 from bazaarlens.operators.cleaning import text_parsers
+from bazaarlens.runtime.scratch import materialize
+
+_COLUMN = "struct<column_name string, column_position int, data_type string, nullable boolean>"
+_DESCRIPTION = f"table_name string, column_count int, columns array<{_COLUMN}>"
 
 
 class Relationship(NamedTuple):
@@ -41,70 +46,90 @@ def _by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
 
 
-def _one_row_per_column(summary: DataFrame, table: str, rows: DataFrame) -> DataFrame:
-    """Repeat a one-row ``summary`` for each column of ``rows``, beside the column's description."""
-    fields = rows.schema.fields
-    descriptions = F.arrays_zip(
-        F.lit([field.name for field in fields]).alias("column_name"),
-        F.sequence(F.lit(1), F.lit(len(fields))).alias("column_position"),
-        F.lit([field.dataType.simpleString() for field in fields]).alias("data_type"),
-        F.lit([field.nullable for field in fields]).alias("nullable"),
-    )
-    return summary.select(F.lit(table).alias("table_name"), F.inline(descriptions), "*")
+def _summaries(
+    tables: Mapping[str, DataFrame], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stack a one-row summary of each table, with ``table_name`` and a list of its ``columns``."""
 
+    def describe(table: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            {
+                "column_name": field.name,
+                "column_position": position,
+                "data_type": field.dataType.simpleString(),
+                "nullable": field.nullable,
+            }
+            for position, field in enumerate(rows.schema, start=1)
+        ]
+        description = {"table_name": table, "column_count": len(columns), "columns": columns}
+        return summarise(_by_position(rows)).withColumn("table", F.lit(json.dumps(description)))
 
-def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Name, position, type and nullability of every column. No data is read."""
-    return _stack(
-        _one_row_per_column(rows.sparkSession.range(1, numPartitions=1).drop("id"), table, rows)
-        for table, rows in tables.items()
+    stacked = _stack(describe(table, rows) for table, rows in tables.items())
+    return stacked.withColumn("table", F.from_json("table", _DESCRIPTION)).select("table.*", "*")
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    counts = ", ".join(f"count({name})" for name in rows.columns)
+    return rows.selectExpr("count(*) AS row_count", f"array({counts}) AS value_counts")
+
+
+def _count_values_and_copies(rows: DataFrame) -> DataFrame:
+    counts = ", ".join(f"zeroifnull(sum(if({name} IS NULL, 0, count)))" for name in rows.columns)
+    copies = rows.groupBy(*rows.columns).count()
+    return copies.selectExpr(
+        "zeroifnull(sum(count)) AS row_count",
+        "count(*) AS distinct_count",
+        f"array({counts}) AS value_counts",
     )
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row count and null count of every column. Empty text and NaN are not null."""
+def _schemas(summaries: DataFrame) -> DataFrame:
+    return summaries.select("table_name", F.inline("columns"))
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        numbered = _by_position(rows)
-        counts = numbered.agg(
-            F.count("*").alias("row_count"),
-            F.array(*[F.count(name) for name in numbered.columns]).alias("value_counts"),
-        )
-        return _one_row_per_column(counts, table, rows)
 
+def _null_counts(summaries: DataFrame) -> DataFrame:
     null_count = F.col("row_count") - F.element_at("value_counts", F.col("column_position"))
     return (
-        _stack(profile(table, rows) for table, rows in tables.items())
+        summaries.select("table_name", F.inline("columns"), "row_count", "value_counts")
         .withColumn("null_count", null_count)
         .drop("nullable", "value_counts")
     )
 
 
+def _duplicates(summaries: DataFrame) -> DataFrame:
+    return summaries.selectExpr(
+        "table_name", "column_count", "row_count AS rows_before", "distinct_count AS rows_after"
+    )
+
+
+def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Name, position, type and nullability of every column. No data is read."""
+    return _schemas(_summaries(tables, lambda rows: _count_values(rows.limit(0))))
+
+
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Number of rows and columns of every table."""
-    return _stack(
-        rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-        )
-        for table, rows in tables.items()
-    )
+    return _summaries(tables, _count_values).select("table_name", "row_count", "column_count")
+
+
+def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row count and null count of every column. Empty text and NaN are not null."""
+    return _null_counts(_summaries(tables, _count_values))
 
 
 def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row counts before and after removing whole-row duplicates."""
+    return _duplicates(_summaries(tables, _count_values_and_copies))
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*rows.columns).count()
-        return copies.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            sum_or_zero("count").alias("rows_before"),
-            F.count("*").alias("rows_after"),
-        )
 
-    return _stack(profile(table, _by_position(rows)) for table, rows in tables.items())
+def quality_reports(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The schema, null and duplicate profiles by report name, all from the same single scan."""
+    summaries = materialize(_summaries(tables, _count_values_and_copies), "profile")
+    return {
+        "schemas": _schemas(summaries),
+        "null_counts": _null_counts(summaries),
+        "duplicates": _duplicates(summaries),
+    }
 
 
 def cast_failure_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -131,21 +156,36 @@ def join_coverage_report(
 ) -> DataFrame:
     """Child rows that an inner join would lose to null keys and to keys without a parent.
 
-    Children are counted per key before the join, so a hot or null key is a single row in it.
+    A parent's keys and those of all its children are counted in one aggregation. There is no
+    join, and a hot or null key leaves each task as a single row.
     """
 
-    def coverage(child: str, key: str, parent: str) -> DataFrame:
-        parents = tables[parent].select(key).distinct().withColumn("known", F.lit(True))
-        keys = tables[child].groupBy(key).count().join(parents, key, "left")
-        is_orphan = F.col(key).isNotNull() & F.col("known").isNull()
-        return keys.agg(
-            F.lit(child).alias("child_table"),
-            F.lit(key).alias("key_column"),
-            F.lit(parent).alias("parent_table"),
-            sum_or_zero("count").alias("child_rows"),
-            sum_or_zero(F.when(F.col(key).isNull(), F.col("count"))).alias("null_key_rows"),
-            sum_or_zero(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+    def coverage(parent: str, key: str, children: list[str]) -> DataFrame:
+        sides = {"parent_rows": parent} | {f"rows_{n}": name for n, name in enumerate(children)}
+        keys = _stack(
+            tables[name].select(key, F.lit(side).alias("side")) for side, name in sides.items()
+        )
+        counts = keys.groupBy(key).agg(
+            *[F.count_if(F.col("side") == side).alias(side) for side in sides]
         )
+        is_null = F.col(key).isNull()
+        is_orphan = ~is_null & (F.col("parent_rows") == 0)
+
+        def findings(child: str, rows: Column) -> Column:
+            return F.struct(
+                F.lit(child).alias("child_table"),
+                F.lit(key).alias("key_column"),
+                F.lit(parent).alias("parent_table"),
+                sum_or_zero(rows).alias("child_rows"),
+                sum_or_zero(F.when(is_null, rows)).alias("null_key_rows"),
+                sum_or_zero(F.when(is_orphan, rows)).alias("orphan_rows"),
+                F.count_if(is_orphan & (rows > 0)).alias("orphan_keys"),
+            )
+
+        report = [findings(child, F.col(f"rows_{n}")) for n, child in enumerate(children)]
+        return counts.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
-    return _stack(coverage(*relationship) for relationship in relationships)
+    children_of: dict[tuple[str, str], list[str]] = {}
+    for child, key, parent in relationships:
+        children_of.setdefault((parent, key), []).append(child)
+    return _stack(coverage(*target, children) for target, children in children_of.items())

@@ -23,24 +23,23 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(paid, "order_id")
 
 
-def monthly_revenue_growth(
-    orders: DataFrame, payments: DataFrame, repeated_orders: bool = False
-) -> DataFrame:
-    """Revenue by purchase month and its change from the previous observed month.
+def paid_order_records(records: DataFrame, payments: DataFrame) -> DataFrame:
+    """Purchase times and ``cents`` for raw exports, where each record counts its order's payments.
+
+    An order can have any number of records there, so they are counted before the join.
+    """
+    copies = records.groupBy("order_id", PURCHASE).count()
+    return paid_orders(copies, payments).select(PURCHASE, repeated("cents", "count").alias("cents"))
+
 
-    Every status counts, and orders without a purchase time form a first, null month. Each record
-    of an order counts its payments. Set ``repeated_orders`` for raw exports, in which one order
-    can have any number of records: the result is the same, but they are counted before the join.
+def monthly_revenue_growth(paid: DataFrame) -> DataFrame:
+    """Revenue of the paid orders by purchase month and its change from the last observed month.
+
+    Every status counts, and orders without a purchase time form a first, null month.
     """
-    months = orders.select("order_id", month_start(PURCHASE).alias("period"))
-    cents = F.col("cents")
-    if repeated_orders:
-        months = months.groupBy("order_id", "period").count()
-        cents = repeated(cents, "count")
     return (
-        paid_orders(months, payments)
-        .groupBy("period")
-        .agg(F.sum(cents).alias("cents"))
+        paid.groupBy(month_start(PURCHASE).alias("period"))
+        .agg(F.sum("cents").alias("cents"))
         .select(
             month_label("period").alias("month"),
             to_amount("cents").alias("revenue"),
@@ -50,17 +49,12 @@ def monthly_revenue_growth(
     )
 
 
-def quarterly_revenue_growth(
-    orders: DataFrame, payments: DataFrame, status: str = "delivered"
-) -> DataFrame:
-    """Revenue of orders with ``status`` by quarter, against the previous observed quarter."""
-    quarters = orders.where(F.col("order_status") == status).select(
-        "order_id", F.trunc(F.col(PURCHASE).cast("date"), "quarter").alias("period")
-    )
+def quarterly_revenue_growth(paid: DataFrame, status: str = "delivered") -> DataFrame:
+    """Revenue of the paid orders with ``status`` by quarter, against the last observed quarter."""
     growth = F.col("cents") - F.col("previous_cents")
     return (
-        paid_orders(quarters, payments)
-        .groupBy("period")
+        paid.where(F.col("order_status") == status)
+        .groupBy(F.trunc(F.col(PURCHASE).cast("date"), "quarter").alias("period"))
         .agg(F.sum("cents").alias("cents"))
         .withColumn("previous_cents", previous("cents", "period"))
         .select(

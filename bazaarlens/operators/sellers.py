@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.aggregates import decimal_mean, rounded_ratio
 from bazaarlens.functions.delivery import is_delivered, is_late
 from bazaarlens.functions.money import repeated, sum_amount, sum_cents, to_amount
-from bazaarlens.operators.joins import lookup
+from bazaarlens.operators.joins import hot_keys, lookup
 from bazaarlens.operators.windows import above_mean
-
-
-def _seller_orders(items: DataFrame) -> DataFrame:
-    return items.groupBy("seller_id", "order_id").agg(sum_cents("price").alias("cents"))
+from bazaarlens.runtime.scratch import materialize
 
 
 def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> DataFrame:
@@ -32,69 +29,78 @@ def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> Da
     )
 
 
-def high_revenue_low_rating_sellers(
-    items: DataFrame, reviews: DataFrame, below: float = 4, min_reviews: int = 10
-) -> DataFrame:
-    """Sellers with above-average revenue, a rounded mean score under ``below`` and enough reviews.
-
-    Revenue is weighted by reviews: an order with three review rows counts three times and an
-    unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
+def _bundle_reviews(reviews: DataFrame, hot_orders: list[str]) -> DataFrame:
+    """Reduce reviews to rows from which a seller's distinct review ids can be added up.
 
-    Reviews are reduced to one row per order, not paired with the order's sellers. That also
-    settles the distinct count for ids that belong to one order. Only the few ids that are shared
-    between orders have to be followed to each seller.
+    One id can be on several orders. It is counted in the ``home_ids`` of just one of them, its
+    ``home``, which is a hot order if it has one. Each order becomes one row of counts, plus one
+    row per ``guest_id`` that it has but is not home to. So a hot order stays a single row.
     """
-    seller_orders = _seller_orders(items)
     reviews = reviews.select("order_id", "review_id", "review_score").dropna(subset="order_id")
-    review_ids = (
-        reviews.dropna(subset="review_id")
-        .groupBy("review_id")
-        .agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("last_order_id"))
+    links = reviews.select("order_id", "review_id").dropna()
+    order_id = F.col("order_id")
+    hot_order_id = F.when(order_id.isin(hot_orders), order_id)
+    ids = links.groupBy("review_id").agg(
+        F.coalesce(F.min(hot_order_id), F.min(order_id)).alias("home"),
+        (F.min(order_id) != F.max(order_id)).alias("is_shared"),
     )
-    is_shared = F.col("order_id") != F.col("last_order_id")
-
-    own_ids = review_ids.select("order_id", (~is_shared).alias("is_own_id"))
-    order_reviews = (
-        reviews.unionByName(own_ids, allowMissingColumns=True)
+    ids = materialize(ids, "review-ids")
+    counts = (
+        reviews.unionByName(ids.withColumnRenamed("home", "order_id"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            F.count_if(F.col("is_own_id").isNull()).alias("review_rows"),
-            F.count_if("is_own_id").alias("own_ids"),
+            F.count_if(F.col("is_shared").isNull()).alias("review_rows"),
             F.sum("review_score").alias("score_total"),
             F.count("review_score").alias("score_count"),
+            F.count("is_shared").alias("home_ids"),
+            F.when(F.bool_or("is_shared"), order_id).alias("home"),
         )
     )
-    totals = (
-        lookup(seller_orders, order_reviews, "order_id", "inner", keys_from=items)
-        .groupBy("seller_id")
+    guests = (
+        lookup(links, ids.where("is_shared"), "review_id", "inner")
+        .where(order_id != F.col("home"))
+        .select("order_id", "home", F.col("review_id").alias("guest_id"))
+        .distinct()
+    )
+    return counts.unionByName(guests, allowMissingColumns=True)
+
+
+def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller, the totals over all pairs of its orders and their reviews, without the pairs."""
+    hot_orders = hot_keys(items.select("order_id").union(reviews.select("order_id")), "order_id")
+    sums = [F.sum(name).alias(name) for name in ("cents", "score_total", "score_count")]
+    return (
+        items.groupBy("seller_id", "order_id")
+        .agg(sum_cents("price").alias("cents"))
+        .join(_bundle_reviews(reviews, hot_orders), "order_id")
+        .withColumn("cents", repeated("cents", "review_rows"))
+        .groupBy("seller_id", "home")
         .agg(
-            F.count("*").alias("order_count"),
-            F.sum(repeated("cents", "review_rows")).alias("cents"),
-            F.sum("own_ids").alias("own_ids"),
-            rounded_ratio(F.sum("score_total"), F.sum("score_count")).alias("avg_review"),
+            *sums,
+            F.count("review_rows").alias("orders"),
+            # A seller of the home order has all its ids already; any other only has the guests.
+            F.coalesce(F.sum("home_ids"), F.count_distinct("guest_id")).alias("ids"),
         )
+        .groupBy("seller_id")
+        .agg(*sums, F.sum("orders").alias("order_count"), F.sum("ids").alias("review_count"))
+        .withColumn("avg_review", rounded_ratio(F.col("score_total"), F.col("score_count")))
     )
 
-    shared_ids = review_ids.where(is_shared).select("review_id")
-    shared_counts = (
-        lookup(reviews.drop("review_score"), shared_ids, "review_id", "inner")
-        .distinct()
-        .join(seller_orders, "order_id")
-        .groupBy(F.col("seller_id").alias("sharing_seller"))
-        .agg(F.count_distinct("review_id").alias("shared_ids"))
-    )
+
+def high_revenue_low_rating_sellers(
+    items: DataFrame, reviews: DataFrame, below: float = 4, min_reviews: int = 10
+) -> DataFrame:
+    """Sellers with above-average revenue, a rounded mean score under ``below`` and enough reviews.
+
+    Revenue is weighted by reviews: an order with three review rows counts three times and an
+    unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
+    """
+    totals = materialize(_reviewed_seller_totals(items, reviews), "seller-totals")
+    revenue = to_amount("cents").alias("revenue")
     return (
         above_mean(totals, "cents")
-        .where(F.col("avg_review") < below)
-        .join(shared_counts, F.col("seller_id").eqNullSafe(F.col("sharing_seller")), "left")
-        .select(
-            "seller_id",
-            "order_count",
-            to_amount("cents").alias("revenue"),
-            (F.col("own_ids") + F.zeroifnull("shared_ids")).alias("review_count"),
-            "avg_review",
-        )
-        .where(F.col("review_count") >= min_reviews)
+        .where((F.col("avg_review") < below) & (F.col("review_count") >= min_reviews))
+        .select("seller_id", "order_count", revenue, "review_count", "avg_review")
         .orderBy(F.desc("revenue"), "seller_id")
     )
 
@@ -105,15 +111,19 @@ def seller_scorecard(
     """Revenue, orders, lateness and mean score of every seller, with each order counted once."""
     lateness = orders.where(is_delivered()).select("order_id", is_late().alias("is_late"))
     scores = reviews.groupBy("order_id").agg(decimal_mean("review_score").alias("score"))
-    outcomes = _seller_orders(items)
-    for order_values in (lateness, scores):
-        outcomes = lookup(outcomes, order_values, "order_id", keys_from=items)
-    totals = outcomes.groupBy("seller_id").agg(
-        to_amount(F.sum("cents")).alias("revenue"),
-        F.count("*").alias("order_count"),
-        F.count("is_late").alias("delivered_orders"),
-        F.count_if("is_late").alias("late_orders"),
-        F.avg("score").alias("avg_review"),
+    # Joining first lets the grouping by seller and order reuse the joins' partitioning.
+    outcomes = lookup(lookup(items, lateness, "order_id"), scores, "order_id", keys_from=items)
+    totals = (
+        outcomes.groupBy("seller_id", "order_id", "is_late", "score")
+        .agg(sum_cents("price").alias("cents"))
+        .groupBy("seller_id")
+        .agg(
+            to_amount(F.sum("cents")).alias("revenue"),
+            F.count("*").alias("order_count"),
+            F.count("is_late").alias("delivered_orders"),
+            F.count_if("is_late").alias("late_orders"),
+            F.avg("score").alias("avg_review"),
+        )
     )
     return (
         sellers.select("seller_id", "seller_state")

@@ -28,6 +28,11 @@ def _test_orders_with_totals(tables: Tables) -> DataFrame:
     return with_summaries(_test_orders(tables), *totals)
 
 
+def _write_summary(summary: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write a table of at most four rows as one file, so that it reads back in order."""
+    return write_report(summary.coalesce(1), output_dir, name)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the rule at three cutoffs, with the best marked."""
     predictions = score_by_punctuality(_test_orders(Tables(spark, data_dir)), CUTOFF_DAYS)
@@ -52,7 +57,7 @@ def confusion_matrix(
 ) -> DataFrame:
     """Write and return the number of test orders per true label and prediction of the rule."""
     predictions = score_by_punctuality(_test_orders(Tables(spark, data_dir)))
-    return write_report(evaluation.confusion_matrix(predictions), output_dir, "confusion_matrix")
+    return _write_summary(evaluation.confusion_matrix(predictions), output_dir, "confusion_matrix")
 
 
 def diagnostics_by_prediction(
@@ -61,7 +66,7 @@ def diagnostics_by_prediction(
     """Write and return score, order value and delivery of the rule's right and wrong calls."""
     predictions = score_by_punctuality(_test_orders_with_totals(Tables(spark, data_dir)))
     report = diagnostics.diagnostics_by_prediction(predictions)
-    return write_report(report, output_dir, "diagnostics_by_prediction")
+    return _write_summary(report, output_dir, "diagnostics_by_prediction")
 
 
 def diagnostics_by_lateness(
@@ -71,7 +76,7 @@ def diagnostics_by_lateness(
     tables = Tables(spark, data_dir)
     orders = with_summaries(_test_orders(tables), order_payment_summary(tables.payments))
     report = diagnostics.diagnostics_by_lateness(orders)
-    return write_report(report, output_dir, "diagnostics_by_lateness")
+    return _write_summary(report, output_dir, "diagnostics_by_lateness")
 
 
 def diagnostics_by_delivery_speed(
@@ -80,4 +85,4 @@ def diagnostics_by_delivery_speed(
     """Write and return score, order value and freight of the test orders by delivery speed."""
     orders = _test_orders_with_totals(Tables(spark, data_dir))
     report = diagnostics.diagnostics_by_delivery_speed(orders)
-    return write_report(report, output_dir, "diagnostics_by_delivery_speed")
+    return _write_summary(report, output_dir, "diagnostics_by_delivery_speed")

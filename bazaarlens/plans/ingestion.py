@@ -11,19 +11,22 @@ from bazaarlens.operators.inference import infer_column_types
 from bazaarlens.runtime.scratch import scratch_folder
 from bazaarlens.schemas import BATCH_TABLES
 from bazaarlens.sources.csv_exports import CsvExports
-from bazaarlens.sources.order_store import latest_order_records, open_order_store, upsert_orders
+from bazaarlens.sources.order_store import latest_order_records, upsert_orders
 from bazaarlens.sources.reports import write_reports
-from bazaarlens.sources.tables import Tables, register_views
+from bazaarlens.sources.tables import Tables, register_views, store_tables
 
 
-def load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the nine tables from CSV with their declared schemas and register them for SQL.
 
     Returns the record count and null count of every loaded column, extra header columns included.
-    A table without files is registered empty and left out of the result.
+    A table without files is registered empty and left out of the result. With ``output_dir`` the
+    tables are also stored there as Parquet, so that other jobs need not parse the files again.
     """
     exports = CsvExports.open(spark, data_dir, list(BATCH_TABLES)).staged()
     tables = {name: exports.table(name, columns) for name, columns in BATCH_TABLES.items()}
+    if output_dir:
+        tables = store_tables(tables, output_dir)
     register_views(tables)
     return (
         profiling.null_profile(tables)
@@ -55,15 +58,10 @@ def monthly_revenue_from_csv(
     names = ["shop_orders", "order_payments"]
     exports = CsvExports.open(spark, data_dir, names).staged()
     tables = {name: exports.select(name, BATCH_TABLES[name]) for name in names}
-    write_reports(
-        {
-            "null_counts": profiling.null_profile(tables),
-            "duplicates": profiling.duplicate_profile(tables),
-        },
-        output_dir,
-    )
+    write_reports(profiling.quality_reports(tables), output_dir)
     orders = parse_text_columns(tables["shop_orders"], "shop_orders")
-    return revenue.monthly_revenue_growth(orders, tables["order_payments"], repeated_orders=True)
+    paid = revenue.paid_order_records(orders, tables["order_payments"])
+    return revenue.monthly_revenue_growth(paid)
 
 
 def upsert_order_exports(
@@ -76,7 +74,6 @@ def upsert_order_exports(
     """
     table = "shop_orders"
     orders = Tables(spark, data_dir).declared(table)
-    store = open_order_store(orders, table_dir or scratch_folder(spark, "orders"))
-    exports = CsvExports.open(spark, exports_dir or data_dir, [table])
-    upsert_orders(store, latest_order_records(exports))
-    return store.read().select(*orders.columns, "source_file_id")
+    records = latest_order_records(CsvExports.open(spark, exports_dir or data_dir, [table]))
+    stored = upsert_orders(table_dir or scratch_folder(spark, "orders"), orders, records)
+    return stored.select(*orders.columns, "source_file_id")

@@ -1,7 +1,8 @@
 """Train and apply the satisfaction models.
 
 Unless a job says otherwise, its features include how the delivery went, so it explains and
-predicts satisfaction after delivery, not at checkout.
+predicts satisfaction after delivery, not at checkout. A job that is given ``model_dir`` saves its
+model there, complete with its preparation.
 """
 
 from __future__ import annotations
@@ -31,10 +32,17 @@ def _stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_score(
-    spark: SparkSession, data_dir: str, classifier: Estimator, features: FeatureSet = ALL_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    classifier: Estimator,
+    features: FeatureSet = ALL_FEATURES,
 ) -> DataFrame:
     train, test = split.train_test_split(_stored_training_table(spark, data_dir))
-    scored = training.score_orders(training.fit_pipeline(train, classifier, features), test)
+    model = training.fit_pipeline(train, classifier, features)
+    if model_dir:
+        training.save_model(spark, model, model_dir)
+    scored = training.score_orders(model, test)
     return scored.select("order_id", "label", "probability", "prediction")
 
 
@@ -42,29 +50,40 @@ def _compare(orders: DataFrame) -> Comparison:
     return compare_models(*split.train_test_split(orders))
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic_regression(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train the logistic regression on balanced classes and score the test orders."""
-    return _train_and_score(spark, data_dir, training.logistic_regression())
+    return _train_and_score(spark, data_dir, model_dir, training.logistic_regression())
 
 
-def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_decision_tree(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train the decision tree on balanced classes and score the test orders."""
-    return _train_and_score(spark, data_dir, training.decision_tree())
+    return _train_and_score(spark, data_dir, model_dir, training.decision_tree())
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train the random forest on balanced classes and score the test orders."""
-    return _train_and_score(spark, data_dir, training.random_forest())
+    return _train_and_score(spark, data_dir, model_dir, training.random_forest())
 
 
-def train_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_gradient_boosted_trees(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Train the boosted trees on balanced classes and score the test orders."""
-    return _train_and_score(spark, data_dir, training.gradient_boosted_trees())
+    return _train_and_score(spark, data_dir, model_dir, training.gradient_boosted_trees())
 
 
-def checkout_satisfaction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_satisfaction_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score the test orders from only what is known at checkout, while a shop can still act."""
-    return _train_and_score(spark, data_dir, training.logistic_regression(), CHECKOUT_FEATURES)
+    classifier = training.logistic_regression()
+    return _train_and_score(spark, data_dir, model_dir, classifier, CHECKOUT_FEATURES)
 
 
 def delivery_effect_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +130,8 @@ def sample_predictions(
     """Write and return test predictions of the best classifier with explanatory features."""
     comparison = _compare(_stored_training_table(spark, data_dir))
     sample = diagnostics.sample_predictions(comparison.best_predictions, n)
-    return write_report(sample, output_dir, "sample_predictions")
+    write_report(sample, output_dir, "sample_predictions")
+    return sample
 
 
 def satisfaction_model_job(

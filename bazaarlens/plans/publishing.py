@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from bazaarlens.functions.delivery import DELIVERY, ESTIMATE, PURCHASE
 from bazaarlens.functions.money import sum_amount
 from bazaarlens.operators import catalog, customers, delivery, revenue, sellers
 from bazaarlens.runtime.concurrency import run_concurrently
-from bazaarlens.runtime.scratch import materialize
+from bazaarlens.runtime.scratch import materialize, scratch_folder
 from bazaarlens.schemas import BATCH_TABLES
-from bazaarlens.sources.reports import write_report, write_reports
+from bazaarlens.sources.reports import write_report
 from bazaarlens.sources.tables import Tables, register_views
 
 # The column that each report's control total adds up, where it is not ``revenue``.
@@ -34,31 +35,27 @@ WHERE leader.ranking = 1
 
 
 def _business_reports(
-    tables: Tables, orders: DataFrame, spending: DataFrame
-) -> dict[str, DataFrame]:
-    items, payments, reviews = tables.items, tables.payments, tables.reviews
-    return {
-        "monthly_revenue_growth": revenue.monthly_revenue_growth(orders, payments),
-        "category_revenue_share": catalog.category_revenue_share(
-            items, tables.products, tables.translation
-        ),
-        "top_sellers_by_state": sellers.top_sellers_by_state(items, tables.sellers),
-        "above_average_customers": customers.above_average_customers(spending),
-        "customer_segments": customers.customer_segments(spending),
-        "quarterly_revenue_growth": revenue.quarterly_revenue_growth(orders, payments),
-        "late_delivery_by_state": delivery.late_delivery_by_state(orders, tables.customers),
-        "review_by_delivery_speed": delivery.review_by_delivery_speed(orders, reviews),
-        "high_revenue_low_rating_sellers": sellers.high_revenue_low_rating_sellers(items, reviews),
-        "product_monthly_growth": catalog.product_monthly_growth(orders, items),
-    }
-
-
-def _control_totals(name: str, report: DataFrame) -> DataFrame:
-    return report.agg(
-        F.lit(name).alias("report"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(sum_amount(_CONTROL_COLUMNS.get(name, "revenue"))).alias("control_total"),
-    )
+    tables: Tables, share: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, Callable[[], DataFrame]]:
+    """A builder for each of the ten reports. ``share`` is applied to their common steps."""
+    essentials = ("order_id", "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
+    orders = share(tables.orders.select(*essentials))
+    paid = share(revenue.paid_orders(orders, tables.payments).drop("order_id", DELIVERY, ESTIMATE))
+    spending = share(customers.person_spending(paid, tables.customers))
+    items, reviews, people = tables.items, tables.reviews, tables.customers
+    reports = [
+        partial(revenue.monthly_revenue_growth, paid),
+        partial(catalog.category_revenue_share, items, tables.products, tables.translation),
+        partial(sellers.top_sellers_by_state, items, tables.sellers),
+        partial(customers.above_average_customers, spending),
+        partial(customers.customer_segments, spending),
+        partial(revenue.quarterly_revenue_growth, paid),
+        partial(delivery.late_delivery_by_state, orders, people),
+        partial(delivery.review_by_delivery_speed, orders, reviews),
+        partial(sellers.high_revenue_low_rating_sellers, items, reviews),
+        partial(catalog.product_monthly_growth, orders, items),
+    ]
+    return {report.func.__name__: report for report in reports}
 
 
 def business_report_suite(
@@ -66,21 +63,22 @@ def business_report_suite(
 ) -> DataFrame:
     """Write the ten business reports as CSV, each to its own folder, from one load of the tables.
 
-    Order times are parsed once and spending is summed once; the reports then run side by side.
+    Order times are parsed once and payments are summed once; the reports then run side by side.
     Returns each report's row count and control total as read back, to check a delivery against.
     """
-    tables = Tables(spark, data_dir)
-    shared = {
-        "orders": tables.orders.select(
-            "order_id", "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE
-        ),
-        "spending": customers.person_spending(tables.customers, tables.orders, tables.payments),
-    }
-    shared = run_concurrently(
-        spark, {name: partial(materialize, rows, name) for name, rows in shared.items()}
-    )
-    written = write_reports(_business_reports(tables, **shared), output_dir)
-    return reduce(DataFrame.unionByName, map(_control_totals, written, written.values()))
+    output_dir = output_dir or scratch_folder(spark, "reports")
+    reports = _business_reports(Tables(spark, data_dir), partial(materialize, purpose="shared"))
+
+    def deliver(name: str) -> DataFrame:
+        control_total = F.zeroifnull(sum_amount(_CONTROL_COLUMNS.get(name, "revenue")))
+        return write_report(reports[name](), output_dir, name).agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            control_total.alias("control_total"),
+        )
+
+    totals = run_concurrently(spark, {name: partial(deliver, name) for name in reports})
+    return reduce(DataFrame.unionByName, totals.values())
 
 
 def export_report_csv(
@@ -95,12 +93,13 @@ def export_report_csv(
 def adhoc_sql_over_views(
     spark: SparkSession, data_dir: str, sql: str = LEADING_SELLERS_SQL
 ) -> DataFrame:
-    """Register the nine typed tables and the ten reports as views, and run an analyst's SQL.
+    """Answer an analyst's SQL over the nine typed tables and the ten business reports, by name.
 
+    The tables are always registered as views. A report is only built if the statement names it.
     The default statement shows each state's leading seller beside that state's late rate.
     """
     tables = Tables(spark, data_dir)
-    spending = customers.person_spending(tables.customers, tables.orders, tables.payments)
+    reports = _business_reports(tables)
     register_views({name: tables.typed(name) for name in BATCH_TABLES})
-    register_views(_business_reports(tables, tables.orders, spending))
+    register_views({name: build() for name, build in reports.items() if name in sql.lower()})
     return spark.sql(sql)

@@ -27,14 +27,7 @@ def preprocess_tables(
     Duplicates are only counted: the registered tables keep them.
     """
     tables = Tables(spark, data_dir).all_stored()
-    write_reports(
-        {
-            "schemas": profiling.schema_profile(tables),
-            "null_counts": profiling.null_profile(tables),
-            "duplicates": profiling.duplicate_profile(tables),
-        },
-        output_dir,
-    )
+    write_reports(profiling.quality_reports(tables), output_dir)
     orders = cleaning.normalize_timestamps(tables["shop_orders"], TIME_COLUMNS["shop_orders"])
     register_views({**tables, "shop_orders": orders})
     return orders
@@ -73,7 +66,9 @@ def normalize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).reviews
 
 
-def drop_duplicate_rows(spark: SparkSession, data_dir: str, table: str = "geolocation") -> DataFrame:
+def drop_duplicate_rows(
+    spark: SparkSession, data_dir: str, table: str = "geolocation"
+) -> DataFrame:
     """A table without whole-row duplicates; by default the address points, which have most."""
     return cleaning.drop_duplicate_rows(Tables(spark, data_dir).stored(table))
 

@@ -10,23 +10,25 @@ from bazaarlens.streaming.events import order_events
 from bazaarlens.streaming.transport import read_messages
 
 
+def _paid_orders(tables: Tables) -> DataFrame:
+    return revenue.paid_orders(tables.orders, tables.payments)
+
+
 def _spending(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return customers.person_spending(tables.customers, tables.orders, tables.payments)
+    return customers.person_spending(_paid_orders(tables), tables.customers)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments by purchase month and their change from the previous observed month."""
-    tables = Tables(spark, data_dir)
-    return revenue.monthly_revenue_growth(tables.orders, tables.payments)
+    return revenue.monthly_revenue_growth(_paid_orders(Tables(spark, data_dir)))
 
 
 def quarterly_revenue_growth(
     spark: SparkSession, data_dir: str, status: str = "delivered"
 ) -> DataFrame:
     """Payments of delivered orders by quarter, with absolute and percentage change."""
-    tables = Tables(spark, data_dir)
-    return revenue.quarterly_revenue_growth(tables.orders, tables.payments, status)
+    return revenue.quarterly_revenue_growth(_paid_orders(Tables(spark, data_dir)), status)
 
 
 def quarterly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:

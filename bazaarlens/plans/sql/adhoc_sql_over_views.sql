@@ -12,4 +12,5 @@ LEFT JOIN (
     WHERE order_status = 'delivered' AND late IS NOT NULL
     GROUP BY ALL
 ) USING (seller_state)
-QUALIFY row_number() OVER (PARTITION BY seller_state ORDER BY revenue DESC NULLS LAST, seller_id) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY seller_state ORDER BY revenue DESC NULLS LAST, seller_id) = 1

@@ -7,7 +7,8 @@ WITH order_records AS (
     WHERE table_name = 'shop_orders'
 ), payment_records AS (
     SELECT record['order_id'] AS order_id,
-           regexp_extract(record['payment_value'], '^ *([+-]?[\d.]+([eE][+-]?\d+)?) *$', 1) AS number,
+           regexp_extract(record['payment_value'], '^ *([+-]?[\d.]+([eE][+-]?\d+)?) *$', 1)
+               AS number,
            round(TRY_CAST(number AS DOUBLE) * 100)::BIGINT AS cents
     FROM csv_records
     WHERE table_name = 'order_payments'

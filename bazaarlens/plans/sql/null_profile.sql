@@ -28,8 +28,8 @@ WITH counts (table_name, row_count, value_counts) AS (
 )
 SELECT table_name, column_name,
        ordinal_position AS column_position,
-       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END
-           AS data_type,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(data_type) END AS data_type,
        row_count,
        row_count - value_counts[ordinal_position] AS null_count
 FROM counts

@@ -1,6 +1,6 @@
 WITH blocks AS (
     SELECT block, sum(size) OVER (ORDER BY block) - size AS start, sum(size) OVER () AS width
-    FROM (SELECT block, count(nullif(train_count, 0)) + 1 AS size FROM category_codes GROUP BY block)
+    FROM (SELECT block, count(nullif(train_count, 0)) + 1 AS size FROM category_codes GROUP BY ALL)
 )
 SELECT order_id,
        max(width)::INT AS width,

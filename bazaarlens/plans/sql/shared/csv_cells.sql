@@ -11,7 +11,8 @@ WITH lines AS (
 ), fields AS (
     SELECT * EXCLUDE (fields),
            generate_subscripts(fields, 1) AS position,
-           nullif(replace(regexp_replace(unnest(fields), '(?s)^"(.*)"$', '\1'), '""', '"'), '') AS text
+           nullif(replace(regexp_replace(unnest(fields), '(?s)^"(.*)"$', '\1'), '""', '"'), '')
+               AS text
     FROM records
 )
 SELECT field.*, header.text AS column_name

@@ -10,7 +10,7 @@ SELECT order_id,
        coalesce(customer_state = seller_state, false)::DOUBLE AS same_customer_seller_state,
        purchase_year, purchase_month, purchase_dayofweek,
        regexp_replace(
-           coalesce(COLUMNS(['order_status', 'payment_type', 'customer_state', 'seller_state']), ''),
+           coalesce(COLUMNS('^(order_status|payment_type|customer_state|seller_state)$'), ''),
            '^ *$', 'Unknown'),
        regexp_replace(coalesce(product_category_name_english, ''), '^ *$', 'Unknown')
            AS product_category_name_english

@@ -1,4 +1,6 @@
-SELECT seller_state, seller_id, sum(cents) / 100 AS revenue, (row_number() OVER best)::INT AS ranking
+SELECT seller_state, seller_id,
+       sum(cents) / 100 AS revenue,
+       (row_number() OVER best)::INT AS ranking
 FROM item_cents
 JOIN sellers USING (seller_id)
 GROUP BY seller_state, seller_id

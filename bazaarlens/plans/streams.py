@@ -1,75 +1,32 @@
 """Streaming jobs over order messages.
 
 ``source`` is a Kafka topic or a folder (see ``bazaarlens.streaming.transport``). By default a job
-works off the messages that are there, stops and returns its output as read back. With ``follow``
-it keeps running and fires every ``interval``. Given the same output and checkpoint folders, it
-resumes where it stopped, without loss or double counting.
+works off the messages that are there, stops and returns its output as read back; ``settings`` can
+keep it running on a timed trigger. Given the same output and checkpoint folders, a job resumes
+where it stopped, without loss or double counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from bazaarlens.runtime import filesystem
+from bazaarlens.functions.money import WIDE_CENTS
 from bazaarlens.runtime.scratch import cached, scratch_folder
 from bazaarlens.schemas import ORDER_EVENT
 from bazaarlens.sources.tables import Tables
-from bazaarlens.streaming import events, metrics, runner, transport
-from bazaarlens.streaming.sinks import Archive, RunningTotals, Snapshot
+from bazaarlens.streaming import events, metrics, transport
+from bazaarlens.streaming.job import StreamJob, StreamSettings
+from bazaarlens.streaming.sinks import RunningTotals, write_batch
 from bazaarlens.streaming.state import with_open_windows
 
-
-@dataclass(frozen=True)
-class StreamSettings:
-    """Where a streaming job writes and how it is triggered.
-
-    Each output is a folder in ``output_dir``. Progress is kept in ``checkpoint_dir``, by default
-    ``<output_dir>/checkpoints``. ``batch_limit`` bounds the files or Kafka records per batch; the
-    rest wait for the next one. ``console_rows`` prints that much of a metrics table per batch.
-    """
-
-    output_dir: str | None = None
-    checkpoint_dir: str | None = None
-    follow: bool = False
-    interval: str = runner.TRIGGER_INTERVAL
-    batch_limit: int | None = None
-    console_rows: int = 0
-
-
-_DEFAULTS = StreamSettings()
-
-
-class _Job:
-    """The source and the folders of one run."""
-
-    def __init__(self, spark: SparkSession, source: str, settings: StreamSettings) -> None:
-        self._spark = spark
-        self._interval = settings.interval if settings.follow else None
-        self._output_dir = settings.output_dir or scratch_folder(spark, "stream")
-        self.checkpoint_dir = settings.checkpoint_dir or self.folder("checkpoints")
-        self.messages = transport.subscribe(spark, source, settings.batch_limit)
-
-    def folder(self, name: str) -> str:
-        return filesystem.join(self._output_dir, name)
-
-    def run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        runner.run_streams(self._spark, writers, self.checkpoint_dir, self._interval)
-
-    def append(self, rows: DataFrame, name: str, file_format: str) -> DataFrame:
-        archive = Archive(rows, self.folder(name), file_format)
-        self.run({name: archive.writer()})
-        return archive.read()
+_ARRIVAL_HOUR = {"received_date": "date", "hour_start": "timestamp_ntz"}
 
 
 def order_stream_job(
     spark: SparkSession,
     source: str,
-    settings: StreamSettings = _DEFAULTS,
+    settings: StreamSettings | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
     """Archive every order message as JSON and keep 10-second metrics on its time of arrival.
@@ -77,58 +34,73 @@ def order_stream_job(
     The two queries run side by side. The metrics hold every window since the start with its order
     ids, by category, city and payment type; for long runs use ``stream_event_time_metrics``.
     """
-    job = _Job(spark, source, settings)
+    job = StreamJob(spark, source, settings)
     decoded = events.decode_messages(job.messages)
-    archive = Archive(decoded.select(*ORDER_EVENT), archive_dir or job.folder("archive"))
-    report = metrics.order_metrics_report(metrics.windowed_order_metrics(decoded, "received_at"))
-    table = Snapshot(report, job.folder("metrics"), settings.console_rows)
-    job.run({"archive": archive.writer(), "metrics": table.writer()})
+    windows = metrics.windowed_order_metrics(decoded, "received_at")
+    job.append("archive", decoded.select(*ORDER_EVENT), "json", archive_dir)
+    table = job.snapshot("metrics", metrics.order_metrics_report(windows))
+    job.run()
     return table.read()
 
 
 def parse_order_events(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS
+    spark: SparkSession, source: str, settings: StreamSettings | None = None
 ) -> DataFrame:
     """Decode the stream into a Parquet table of ten typed fields; a bad message gives nulls."""
-    job = _Job(spark, source, settings)
-    decoded = events.decode_messages(job.messages).select("message_id", *ORDER_EVENT)
-    return job.append(decoded, "events", "parquet")
+    job = StreamJob(spark, source, settings)
+    decoded = events.decode_messages(job.messages)
+    table = job.append("events", decoded.select("message_id", *ORDER_EVENT))
+    job.run()
+    return table.read()
 
 
 def stream_archive_orders(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS, file_format: str = "json"
+    spark: SparkSession,
+    source: str,
+    settings: StreamSettings | None = None,
+    file_format: str = "json",
 ) -> DataFrame:
     """Append every decoded message to an archive exactly once, across stops and restarts."""
-    job = _Job(spark, source, settings)
-    return job.append(events.order_events(job.messages), "archive", file_format)
+    job = StreamJob(spark, source, settings)
+    archive = job.append("archive", events.order_events(job.messages), file_format)
+    job.run()
+    return archive.read()
 
 
 def stream_dedup_orders(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS
+    spark: SparkSession, source: str, settings: StreamSettings | None = None
 ) -> DataFrame:
     """Append each order to a table once, however often and however late it is sent again."""
-    job = _Job(spark, source, settings)
+    job = StreamJob(spark, source, settings)
     orders = events.drop_resent_orders(events.order_events(job.messages))
-    return job.append(orders, "unique_orders", "parquet")
+    table = job.append("unique_orders", orders)
+    job.run()
+    return table.read()
 
 
 def stream_processing_time_metrics(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS
+    spark: SparkSession,
+    source: str,
+    settings: StreamSettings | None = None,
+    list_orders: bool = False,
 ) -> DataFrame:
-    """Keep 10-second metrics on the clock time of each batch, and return the windows added up."""
-    job = _Job(spark, source, settings)
+    """Keep 10-second metrics on the clock time of each batch, and return the windows added up.
+
+    ``list_orders`` adds the order ids to the emitted windows. Leave it off to work off a backlog,
+    all of which falls into one window.
+    """
+    job = StreamJob(spark, source, settings)
     stamped = metrics.stamp_processing_time(events.order_events(job.messages))
-    windows = metrics.windowed_order_metrics(stamped, "processing_time", list_orders=False)
-    report = metrics.order_metrics_report(windows)
-    table = Snapshot(report, job.folder("clock_metrics"), settings.console_rows)
-    job.run({"clock_metrics": table.writer()})
+    windows = metrics.windowed_order_metrics(stamped, "processing_time", list_orders=list_orders)
+    table = job.snapshot("clock_metrics", metrics.order_metrics_report(windows))
+    job.run()
     return metrics.add_up_windows(table.read())
 
 
 def stream_event_time_metrics(
     spark: SparkSession,
     source: str,
-    settings: StreamSettings = _DEFAULTS,
+    settings: StreamSettings | None = None,
     tolerance_minutes: int = 10,
 ) -> DataFrame:
     """10-second metrics on purchase time with bounded state, for runs of any length.
@@ -137,89 +109,90 @@ def stream_event_time_metrics(
     is invalid or further than the tolerance from their arrival go to ``set_aside``. The result
     includes the windows that are still open.
     """
-    job = _Job(spark, source, settings)
+    job = StreamJob(spark, source, settings)
     decoded = events.decode_messages(job.messages)
-    report = metrics.order_metrics_report(metrics.event_time_metrics(decoded, tolerance_minutes))
-    windows = Archive(report, job.folder("windows"), "parquet")
-    untimely = decoded.where(~metrics.is_timely(tolerance_minutes)).select(job.messages.columns)
-    set_aside = Archive(untimely, job.folder("set_aside"), "parquet")
-    job.run({"windows": windows.writer(), "set_aside": set_aside.writer()})
-    return with_open_windows(windows.read(), filesystem.join(job.checkpoint_dir, "windows"))
+    windows = metrics.event_time_metrics(decoded, tolerance_minutes)
+    untimely = decoded.where(~metrics.is_timely(tolerance_minutes))
+    finished = job.append("windows", metrics.order_metrics_report(windows))
+    job.append("set_aside", untimely.select(job.messages.columns))
+    job.run()
+    return with_open_windows(finished.read(), job.checkpoint("windows"))
 
 
 def stream_daily_totals_upsert(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS
+    spark: SparkSession, source: str, settings: StreamSettings | None = None
 ) -> DataFrame:
     """Keep a table of daily orders and revenue by city and payment type, late messages included."""
-    job = _Job(spark, source, settings)
+    job = StreamJob(spark, source, settings)
     orders = events.order_events(job.messages)
     totals = RunningTotals(
-        metrics.daily_totals(orders),
+        spark,
         job.folder("daily_totals"),
-        partition="purchase_date",
-        measures=["total_orders", "revenue_cents"],
+        keys={"purchase_date": "date", "customer_city": "string", "payment_type": "string"},
+        measures={"total_orders": "bigint", "revenue_cents": WIDE_CENTS},
     )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         totals.add(metrics.daily_totals(batch), batch_id)
 
-    job.run({"daily_totals": orders.writeStream.foreachBatch(add_batch)})
+    job.for_each_batch("daily_totals", orders, add_batch)
+    job.run()
     return metrics.with_revenue(totals.read())
 
 
 def stream_category_demand(
     spark: SparkSession,
     source: str,
-    settings: StreamSettings = _DEFAULTS,
+    settings: StreamSettings | None = None,
     tables_dir: str | None = None,
 ) -> DataFrame:
     """Keep hourly demand per English category, with multi-product orders split into categories.
 
-    The category translation is read from ``tables_dir``, by default the source folder.
+    Each batch uses the current category translation in ``tables_dir``, by default the source.
     """
-    job = _Job(spark, source, settings)
-    translation = Tables(spark, tables_dir or source).translation
-    decoded = events.decode_messages(job.messages).select("received_at", *ORDER_EVENT)
+    job = StreamJob(spark, source, settings)
     demand = RunningTotals(
-        metrics.category_demand(spark.createDataFrame([], decoded.schema), translation),
+        spark,
         job.folder("category_demand"),
-        partition="received_date",
-        measures=["total_orders", "product_lines"],
+        keys={**_ARRIVAL_HOUR, "product_category_name_english": "string"},
+        measures={"total_orders": "bigint", "product_lines": "bigint"},
     )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        demand.add(metrics.category_demand(batch, translation), batch_id)
+        translation = Tables(batch.sparkSession, tables_dir or source).translation
+        demand.add(metrics.category_demand(events.decode_messages(batch), translation), batch_id)
 
-    job.run({"category_demand": decoded.writeStream.foreachBatch(add_batch)})
+    job.for_each_batch("category_demand", job.messages, add_batch)
+    job.run()
     return demand.read().drop("received_date")
 
 
 def stream_message_quality(
-    spark: SparkSession, source: str, settings: StreamSettings = _DEFAULTS
+    spark: SparkSession, source: str, settings: StreamSettings | None = None
 ) -> DataFrame:
     """Validate messages as they arrive and count the outcomes per hour.
 
     Messages that are not ``ok`` go to ``quarantine`` with their id, raw payload and outcome.
     """
-    job = _Job(spark, source, settings)
+    job = StreamJob(spark, source, settings)
     is_bad = F.col("outcome") != "ok"
     checked = events.with_outcome(events.decode_messages(job.messages)).select(
         "message_id", "received_at", F.when(is_bad, F.col("payload")).alias("payload"), "outcome"
     )
     counts = RunningTotals(
-        metrics.outcome_counts(checked),
+        spark,
         job.folder("message_quality"),
-        partition="received_date",
-        measures=["message_count"],
+        keys={**_ARRIVAL_HOUR, "outcome": "string"},
+        measures={"message_count": "bigint"},
     )
 
     def check_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            quarantine = filesystem.join(job.folder("quarantine"), f"batch_id={batch_id}")
-            batch.where(is_bad).write.parquet(quarantine, mode="overwrite")
+            write_batch(batch.where(is_bad), job.folder("quarantine"), batch_id)
             counts.add(metrics.outcome_counts(batch), batch_id)
 
-    job.run({"message_quality": checked.writeStream.foreachBatch(check_batch)})
+    job.for_each_batch("message_quality", checked, check_batch)
+    job.run()
     return counts.read().drop("received_date")
 
 
@@ -232,12 +205,11 @@ def broker_order_transport(
     location; without one, a new folder takes its place.
     """
     topic = topic or scratch_folder(spark, "topic")
-    job = _Job(spark, topic, _DEFAULTS)
-    received = Archive(events.order_events(job.messages), job.folder("received"), "parquet")
     outgoing = events.decode_messages(transport.read_messages(spark, data_dir)).where("readable")
-    writers = {"received": received.writer()}
+    job = StreamJob(spark, topic, StreamSettings())
+    received = job.append("received", events.order_events(job.messages))
     # The first run records the offsets at which the topic ends; the second reads on from there.
-    job.run(writers)
+    job.run()
     transport.publish(outgoing, topic)
-    job.run(writers)
+    job.run()
     return received.read()

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Training checkpoints its vectors; Spark removes them once the models are fitted.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every expression doubles the time to build wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(
     app_name: str = "bazaarlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; the master and its resources come from ``spark-submit`` or ``settings``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

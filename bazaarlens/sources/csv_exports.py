@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.parsing import parse_as
 from bazaarlens.operators.inference import infer_column_types
 from bazaarlens.runtime import filesystem
-from bazaarlens.sources import csv_folder, csv_text
-from bazaarlens.schemas import BATCH_TABLES, CSV_FILES, Columns, ddl
 from bazaarlens.runtime.scratch import materialize
+from bazaarlens.runtime.sizing import spread_for_parsing
+from bazaarlens.schemas import BATCH_TABLES, CSV_FILES, Columns, ddl
+from bazaarlens.sources import csv_folder, csv_text
 
 # More header names than this means that some files have data in their first line.
 MAX_COLUMNS = 10_000
@@ -43,10 +44,9 @@ class CsvExports:
         """The exports under ``base_path``: its landing table if it has one, else its files."""
         landing_table = filesystem.join(base_path, "csv_files.parquet")
         if filesystem.exists(spark, landing_table):
-            files = spark.read.schema(ddl(CSV_FILES)).parquet(landing_table)
-            if tables is not None:
-                files = files.where(F.col("table_name").isin(*tables))
-            return cls.from_landing_table(files)
+            stored = spark.read.schema(ddl(CSV_FILES)).parquet(landing_table)
+            files = stored if tables is None else stored.where(F.col("table_name").isin(*tables))
+            return cls.from_landing_table(spread_for_parsing(files, stored, "file_id"))
         return cls.from_files(
             spark,
             {

@@ -1,21 +1,26 @@
 """Read CSV files from a file system when their headers differ from file to file.
 
 Spark's CSV reader applies one schema by position. So one pass over the lines first sorts the
-files into layouts, and each layout then gets a reader of its own. The same pass finds the files
-without quoted line breaks; those can be split among tasks, however large they are.
+files into layouts, and each layout then gets a reader of its own. The same pass finds out how
+each file can be divided among tasks, which depends on whether it has quoted line breaks.
 """
 
 from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
+from enum import Enum
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from bazaarlens.functions.aggregates import first_known
 from bazaarlens.functions.times import to_wall_clock
+from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.runtime import filesystem
+from bazaarlens.sources import csv_text
 
 # File names of the usual one-file-per-table marketplace export.
 _EXPORT_FILE_NAMES = {
@@ -30,13 +35,25 @@ _EXPORT_FILE_NAMES = {
     "geolocation": "*geolocation_dataset.csv",
 }
 
+MAX_WHOLE_FILE_BYTES = 64 * 1024**2
+MAX_SINGLE_TASK_BYTES = 2 * 1024**3
+
+
+class Reader(Enum):
+    """The cheapest way to read a file correctly."""
+
+    LINES = "one record per line, so tasks can share the file"
+    RECORDS = "quoted line breaks, so one task streams the file"
+    WHOLE = "quoted line breaks and both LF and CRLF, where Spark's reader would settle on one"
+    REJOINED = "too large for either of those, so tasks share the lines and rejoin the records"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader must know about a file."""
+    """What must be known about a file before it is read."""
 
     header: tuple[str, ...]
-    splittable: bool
+    reader: Reader
 
 
 def table_locations(spark: SparkSession, base_path: str, table: str) -> list[str]:
@@ -46,47 +63,120 @@ def table_locations(spark: SparkSession, base_path: str, table: str) -> list[str
     return [filesystem.escape_glob(path) for path in filesystem.glob(spark, pattern)]
 
 
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+
+def _position() -> Column:
+    """Sorts the rows of a file as they stand in it, even if several tasks read the file."""
+    return F.array("_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _without_marks(line: Column | str) -> Column:
+    return F.regexp_replace(line, r"\A\uFEFF|\r\z", "")
+
+
+def _unpaired_quote(line: Column) -> Column:
+    """1 for a line that opens or closes a quoted field with line breaks, else 0."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+
+
+def _choose_reader(line: Column) -> Column:
+    """Aggregate over the lines of a file: the name of its ``Reader``."""
+    # The line reader would cut at a quoted line break and drop a record made of spaces.
+    stands_alone = (_unpaired_quote(line) == 0) & ~line.rlike(r"\r|\A[\x00-\x20]+\z")
+    has_stray_quote = F.bool_or(line.rlike('[^,"]"[^,"]')) | (F.sum(_unpaired_quote(line)) % 2 == 1)
+    is_mixed = F.min("ends_in_crlf") != F.max("ends_in_crlf")
+    size = F.max("file_size")
+    return (
+        F.when(F.bool_and(stands_alone), Reader.LINES.name)
+        .when(is_mixed & (size <= MAX_WHOLE_FILE_BYTES), Reader.WHOLE.name)
+        .when((is_mixed | (size > MAX_SINGLE_TASK_BYTES)) & ~has_stray_quote, Reader.REJOINED.name)
+        .otherwise(Reader.RECORDS.name)
+    )
+
+
 def find_layouts(spark: SparkSession, locations: list[str]) -> dict[Layout, list[str]]:
     """Group the non-empty files by layout. Only the file listing leaves the executors."""
-    line = F.ltrim("value", F.lit("\ufeff"))
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # The line-by-line reader would cut a quoted line break and drop a record made of spaces.
-    stands_alone = (quotes % 2 == 0) & line.rlike(r"[^\x00-\x20]")
-    files = (
-        spark.read.text(locations, recursiveFileLookup=True)
-        .where(line != "")
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            line.alias("line"),
-            stands_alone.alias("stands_alone"),
-        )
-        .groupBy("path")
-        .agg(F.min_by("line", F.struct("block", "position")), F.bool_and("stands_alone"))
+    lines = _read_lines(spark, locations).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        _position().alias("position"),
+        _without_marks("value").alias("line"),
+        F.col("value").endswith("\r").alias("ends_in_crlf"),
     )
+    line = F.col("line")
+    reader = _choose_reader(line)
+    first_line = first_known(F.nullif(line, F.lit("")), "position")
+    files = lines.groupBy("file_path").agg(first_line.alias("header"), reader.alias("reader"))
+
     layouts: dict[Layout, list[str]] = {}
-    for path, first_line, splittable in sorted(files.collect()):
-        layout = Layout(tuple(next(csv.reader([first_line]))), splittable)
-        layouts.setdefault(layout, []).append(filesystem.escape_glob(unquote(path)))
+    for file in sorted(files.dropna().collect()):
+        layout = Layout(tuple(next(csv.reader([file.header]))), Reader[file.reader])
+        layouts.setdefault(layout, []).append(filesystem.escape_glob(unquote(file.file_path)))
     return layouts
 
 
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """Put together the ``value`` of each record that spans lines, wherever tasks cut the file.
+
+    Lines with an unpaired quote come in twos: the first and the last line of such a record. So
+    the number of them before a line tells whether it is part of one, and of which.
+    """
+    unpaired = _unpaired_quote(F.col("value"))
+    counted = with_preceding_sum(lines, "before", unpaired, ["record_no"], ["file_id"])
+    is_piece = (unpaired == 1) | (F.col("before") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", "value")))["value"]
+    rejoined = (
+        counted.where(is_piece)
+        .groupBy("table_name", "file_id", "landed_at", F.expr("before div 2"))
+        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("value"))
+    )
+    return counted.where(~is_piece).select(lines.columns).union(rejoined.select(lines.columns))
+
+
 def read_records(spark: SparkSession, table: str, layout: Layout, paths: list[str]) -> DataFrame:
     """The records of the files of one layout. A file lands when it was last modified."""
-    positions = [f"_c{position}" for position in range(len(layout.header))]
-    rows = spark.read.csv(
-        paths,
-        schema=", ".join(f"{position} string" for position in positions),
-        header=True,
-        escape='"',
-        multiLine=not layout.splittable,
-    )
-    return rows.select(
+    origin = [
         F.lit(table).alias("table_name"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
         to_wall_clock("_metadata.file_modification_time").alias("landed_at"),
-        F.lit(list(layout.header)).alias("header"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("record_no"),
-        F.array(*positions).alias("fields"),
+    ]
+    if layout.reader is Reader.WHOLE:
+        records = _read_whole_files(spark, paths, origin)
+    elif layout.reader is Reader.REJOINED:
+        records = _read_rejoined_lines(spark, paths, origin)
+    else:
+        records = _read_with_spark(spark, paths, origin, layout)
+    return records.withColumn("header", F.lit(list(layout.header)))
+
+
+def _read_with_spark(
+    spark: SparkSession, paths: list[str], origin: list[Column], layout: Layout
+) -> DataFrame:
+    columns = [f"_c{position}" for position in range(len(layout.header))]
+    # Spark warns of every file whose header differs from the schema, but needs distinct names.
+    is_usable = len({name.lower() for name in layout.header} - {"", "_metadata"}) == len(columns)
+    fields = [StructField(name, StringType()) for name in (layout.header if is_usable else columns)]
+    multi_line = layout.reader is Reader.RECORDS
+    rows = spark.read.csv(paths, StructType(fields), header=True, escape='"', multiLine=multi_line)
+    rows = rows.toDF(*columns)
+    return rows.select(*origin, _position().alias("record_no"), F.array(*columns).alias("fields"))
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
+    files = spark.read.text(paths, wholetext=True).select(*origin, F.col("value").alias("csv_text"))
+    return csv_text.split_records(files).withColumn("record_no", F.array(F.lit(0), "record_no"))
+
+
+def _read_rejoined_lines(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
+    lines = _read_lines(spark, paths).select(*origin, _position().alias("record_no"), "value")
+    text = _without_marks("value")
+    records = _rejoin_records(lines).where(text != "")
+    headers = records.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
+    # One row per file, so as small as the list of paths.
+    return (
+        records.join(F.broadcast(headers), headers.columns, "left_anti")
+        .withColumn("fields", csv_text.split_fields(text))
+        .drop("value")
     )

@@ -16,7 +16,8 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
+    """The fields of one record, without their quotes."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(record, ",")
@@ -25,7 +26,7 @@ def _fields(record: Column) -> Column:
 
 def _with_header(files: DataFrame) -> DataFrame:
     first_records = files.withColumn("header", F.regexp_extract("csv_text", _RECORD, 1))
-    return first_records.withColumn("header", _fields(F.col("header")))
+    return first_records.withColumn("header", split_fields(F.col("header")))
 
 
 def split_headers(files: DataFrame) -> DataFrame:
@@ -41,5 +42,5 @@ def split_records(files: DataFrame) -> DataFrame:
         _with_header(files)
         .select(*origin, F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .select(*origin, "record_no", _fields(F.col("record")).alias("fields"))
+        .select(*origin, "record_no", split_fields(F.col("record")).alias("fields"))
     )

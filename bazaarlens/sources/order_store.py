@@ -41,40 +41,40 @@ def latest_order_records(exports: CsvExports) -> DataFrame:
     )
 
 
-def open_order_store(orders: DataFrame, path: str) -> StoredTable:
-    """The stored orders at ``path``, copied from ``orders`` on first use."""
-    rows = orders.withColumns(
-        {
-            "source_file_id": F.lit(None).cast("bigint"),
-            "source_landed_at": F.lit(None).cast("timestamp_ntz"),
-            _FILED_MONTH: _purchase_month(),
-        }
-    )
-    store = StoredTable(orders.sparkSession, path, rows.schema, _FILED_MONTH)
-    store.seed(rows)
-    return store
-
-
-def upsert_orders(store: StoredTable, records: DataFrame) -> None:
-    """Add unknown orders, and replace the rows that came from an older file or from none.
-
-    Each stored row remembers its file, so files can be applied again or in any order.
-    """
-    store.recover()
-    records = materialize(records, "order-records")
+def _changes(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of unknown orders and those from a later file than the stored row's."""
     version = F.struct("source_landed_at", "source_file_id")
-    known = (
-        store.read()
-        .join(records, "order_id", "left_semi")
-        .select("order_id", version.alias("stored_version"), _FILED_MONTH)
+    known = stored.join(records, "order_id", "left_semi").select(
+        "order_id", version.alias("stored_version"), _FILED_MONTH
     )
     is_new = F.col("stored_version").isNull()
-    changes = materialize(
+    changes = (
         records.join(known, "order_id", "left")
         .where(is_new | (version > F.col("stored_version")))
         .withColumn(_FILED_MONTH, F.when(is_new, _purchase_month()).otherwise(F.col(_FILED_MONTH)))
-        .drop("stored_version"),
-        "order-changes",
+        .drop("stored_version")
     )
-    unchanged = store.partitions_of(changes).join(changes, "order_id", "left_anti")
-    store.replace_partitions(unchanged.unionByName(changes))
+    return materialize(changes, "order-changes")
+
+
+def _apply(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    unchanged = rows.join(changes, "order_id", "left_anti")
+    return unchanged.unionByName(changes, allowMissingColumns=True)
+
+
+def upsert_orders(path: str, orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply the latest ``records`` to the copy of ``orders`` at ``path``, and return that copy.
+
+    The first run makes the copy, with the records already applied. Each stored row remembers its
+    file, so later runs can bring files again or in any order.
+    """
+    records = materialize(records, "order-records")
+    layout = records.withColumn(_FILED_MONTH, _purchase_month())
+    store = StoredTable(orders.sparkSession, path, layout.schema, _FILED_MONTH)
+    if store.is_seeded():
+        store.recover()
+        changes = _changes(store.read(), records)
+        store.replace_partitions(_apply(store.partitions_of(changes), changes))
+    else:
+        store.seed(_apply(orders, records).withColumn(_FILED_MONTH, _purchase_month()))
+    return store.read()

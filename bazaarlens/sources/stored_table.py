@@ -35,12 +35,14 @@ class StoredTable:
         filesystem.make_folder(self.spark, self.path)
         return self._read(self.path)
 
+    def is_seeded(self) -> bool:
+        """Whether a call to ``seed`` has run to its end."""
+        return filesystem.exists(self.spark, filesystem.join(self.path, _SEEDED))
+
     def seed(self, rows: DataFrame) -> None:
-        """Give the table its first contents, unless an earlier run has."""
-        marker = filesystem.join(self.path, _SEEDED)
-        if not filesystem.exists(self.spark, marker):
-            self._overwrite_partitions(rows.hint("rebalance", self.partition))
-            filesystem.touch(self.spark, marker)
+        """Give the table its first contents. There is nothing to lose yet, so no staging."""
+        self._overwrite_partitions(rows.hint("rebalance", self.partition))
+        filesystem.touch(self.spark, filesystem.join(self.path, _SEEDED))
 
     def recover(self) -> None:
         """Finish an update that was interrupted. Writers call this before they read the table."""
@@ -52,11 +54,10 @@ class StoredTable:
 
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``changes`` fall in; the others are not read."""
-        dates = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        touched = F.col(self.partition).isin([date for date in dates if date is not None])
-        if None in dates:
-            touched |= F.col(self.partition).isNull()
-        return self.read().where(touched)
+        # As text, because ancient dates do not survive the trip through Python and back.
+        date = F.coalesce(F.col(self.partition).cast("string"), F.lit(""))
+        touched = [row[0] for row in changes.select(date).distinct().collect()]
+        return self.read().where(date.isin(touched))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the partitions that they fall in."""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.operators.cleaning import parse_text_columns
 from bazaarlens.runtime import filesystem
+from bazaarlens.runtime.concurrency import run_concurrently
+from bazaarlens.schemas import BATCH_TABLES, CART_LINES, ddl
 from bazaarlens.sources import csv_folder
 from bazaarlens.sources.csv_exports import CsvExports
-from bazaarlens.schemas import BATCH_TABLES, CART_LINES, ddl
 
 
 class Tables:
@@ -23,6 +24,7 @@ class Tables:
     def __init__(self, spark: SparkSession, base_path: str) -> None:
         self.spark = spark
         self.base_path = str(base_path)
+        self._typed: dict[str, DataFrame] = {}
 
     def stored(self, name: str) -> DataFrame:
         """A table with the columns and types that it actually has, for profiling and cleaning."""
@@ -34,45 +36,48 @@ class Tables:
 
     def typed(self, name: str) -> DataFrame:
         """The declared columns of a table, with times and scores parsed."""
-        return parse_text_columns(self.declared(name), name)
+        if name not in self._typed:
+            self._typed[name] = parse_text_columns(self.declared(name), name)
+        return self._typed[name]
 
     def all_stored(self) -> dict[str, DataFrame]:
         """The nine batch tables as stored, by name."""
-        return {name: self.stored(name) for name in BATCH_TABLES}
+        readers = {name: partial(self.stored, name) for name in BATCH_TABLES}
+        return run_concurrently(self.spark, readers)
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.typed("shop_orders")
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         return self.typed("shop_customers")
 
-    @cached_property
+    @property
     def items(self) -> DataFrame:
         return self.typed("order_items")
 
-    @cached_property
+    @property
     def payments(self) -> DataFrame:
         return self.typed("order_payments")
 
-    @cached_property
+    @property
     def reviews(self) -> DataFrame:
         return self.typed("order_reviews")
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
         return self.typed("products")
 
-    @cached_property
+    @property
     def sellers(self) -> DataFrame:
         return self.typed("sellers")
 
-    @cached_property
+    @property
     def translation(self) -> DataFrame:
         return self.typed("category_translation")
 
-    @cached_property
+    @property
     def cart_lines(self) -> DataFrame:
         return self.spark.read.schema(ddl(CART_LINES)).parquet(self._parquet_path("cart_lines"))
 
@@ -91,6 +96,21 @@ class Tables:
         return exports.select(name, columns) if declared_only else exports.table(name, columns)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of an earlier copy, and return them as read back."""
+    filesystem.check_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_tables(tables: Mapping[str, DataFrame], base_path: str) -> dict[str, DataFrame]:
+    """Write tables under ``base_path`` in the layout that ``Tables`` reads."""
+    return {
+        name: write_table(rows, filesystem.join(base_path, f"{name}.parquet"))
+        for name, rows in tables.items()
+    }
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose tables or results to SQL under their names, for the current session."""
     for name, rows in tables.items():

@@ -25,12 +25,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     amount that is not a JSON number is null and leaves the other fields intact.
     """
     # On its own, from_json ignores trailing garbage and cannot tell "{}" from a broken payload.
-    # Parsed as the only element of an array, the payload has to be one complete object.
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(F.col("payload").cast("string")), F.lit("]"))
+    # Placed in an array before a closing null, the payload has to be one complete object.
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     objects = F.from_json(wrapped, f"array<struct<{ddl(ORDER_EVENT)}>>", _STANDARD_JSON)
     # Filters are not pushed through a generator, so later conditions do not parse the JSON again.
     parsed = messages.withColumn("objects", F.explode(F.array(objects)))
-    event = F.when(F.size("objects") == 1, F.get("objects", 0))
+    event = F.expr("if(size(objects) = 2 AND objects[1] IS NULL, objects[0], NULL)")
     return parsed.withColumn("event", event).select(
         *messages.columns, F.col("event").isNotNull().alias("readable"), "event.*"
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import cached
+from bazaarlens.schemas import Columns, ddl
 from bazaarlens.sources.stored_table import StoredTable
 
 
@@ -19,13 +20,30 @@ def _read_back(rows: DataFrame, path: str, file_format: str) -> DataFrame:
     return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 
+def _batch_name(batch: DataFrame, batch_id: int) -> str:
+    """The same for a replay of the batch, but not for the same id under another checkpoint."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id}"
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """From ``foreachBatch``: write the rows to the batch's own partition of ``path``."""
+    partition = filesystem.join(path, f"batch={_batch_name(rows, batch_id)}")
+    rows.write.parquet(partition, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class Archive:
     """Appends the rows of a stream to files. Spark's log in the folder lists each batch once."""
 
     rows: DataFrame
     path: str
-    file_format: str = "json"
+    file_format: str
+
+    def is_started(self) -> bool:
+        """Whether a stream has written here before."""
+        log = filesystem.join(self.path, "_spark_metadata")
+        return filesystem.exists(self.rows.sparkSession, log)
 
     def writer(self) -> DataStreamWriter:
         return self.rows.writeStream.format(self.file_format).option("path", self.path)
@@ -63,21 +81,18 @@ class RunningTotals:
 
     The table is the only state, so a message can update its row however late it comes. Rows
     carry the batch that last wrote their partition, which is how a replay is recognised.
-    ``layout`` is any DataFrame with the table's columns; all but ``measures`` form the key.
+    The first of the ``keys`` is the date that the table is partitioned by.
     """
 
-    def __init__(
-        self, layout: DataFrame, path: str, partition: str, measures: Sequence[str]
-    ) -> None:
-        self._measures = measures
-        self._keys = [name for name in layout.columns if name not in measures]
-        schema = layout.withColumn("written_by", F.lit("")).schema
-        self._table = StoredTable(layout.sparkSession, path, schema, partition)
+    def __init__(self, spark: SparkSession, path: str, keys: Columns, measures: Columns) -> None:
+        self._keys = list(keys)
+        self._measures = list(measures)
+        schema = StructType.fromDDL(ddl({**keys, **measures, "written_by": "string"}))
+        self._table = StoredTable(spark, path, schema, partition=self._keys[0])
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Add one batch's sums to the table. Call this from ``foreachBatch``."""
-        query_id = increments.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        this_batch = F.lit(f"{query_id}/{batch_id}")
+        """From ``foreachBatch``: add one batch's sums to the table."""
+        this_batch = F.lit(_batch_name(increments, batch_id))
         self._table.recover()
         with cached(increments):
             stored = self._table.partitions_of(increments)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.times import to_wall_clock
 from bazaarlens.runtime import filesystem
+from bazaarlens.runtime.sizing import spread_for_parsing
 from bazaarlens.schemas import ORDER_MESSAGES, ddl
 from bazaarlens.streaming.events import event_json
 
@@ -88,7 +89,9 @@ def _open(spark: SparkSession, location: str, streaming: bool, options: Mapping)
     if filesystem.exists(spark, filesystem.join(location, MESSAGE_LOG)):
         # A file stream takes a folder or a pattern. This pattern fits a single file as well.
         pattern = filesystem.join(location, "{" + MESSAGE_LOG + "}")
-        return reader.schema(ddl(ORDER_MESSAGES)).parquet(pattern)
+        schema = ddl(ORDER_MESSAGES)
+        stored = spark.read.load(pattern, "parquet", schema)
+        return spread_for_parsing(reader.load(pattern, "parquet", schema), stored, "message_id")
     return _from_lines(reader.text(location))
 
 

@@ -13,6 +13,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,8 @@ def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
 def table(spark: SparkSession, name: str, columns: str, *values: tuple) -> DataFrame:
     """A typed marketplace table with ``values`` in the named columns and null elsewhere."""
     records = [dict(zip(columns.split(), row, strict=True)) for row in values]
-    return parse_text_columns(spark.createDataFrame(arrow_table(name, records)), name)
+    stored = spark.createDataFrame(arrow_table(name, records), schemas.ddl(TABLES[name]))
+    return parse_text_columns(stored, name)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -162,6 +164,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def brute_force_auc(labels, scores) -> float:
+    """The share of positive-negative pairs that are in the right order, ties counting half."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)
+    negatives = scores[~labels]
+    return float(np.mean([np.mean(np.sign(score - negatives)) for score in scores[labels]]) + 1) / 2
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()
