@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.delivery import (
@@ -20,13 +22,11 @@ from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.summaries import order_review_summary
 
 # The model's input columns, in the order of its feature vector.
-PAYMENT_FEATURES = (
+NUMERIC_FEATURES = (
     "payment_value_total",
     "payment_value_avg",
     "payment_installments_max",
     "payment_count",
-)
-ITEM_FEATURES = (
     "item_count",
     "distinct_product_count",
     "distinct_seller_count",
@@ -40,23 +40,16 @@ ITEM_FEATURES = (
     "product_photos_qty_avg",
     "product_weight_g_avg",
     "product_volume_cm3_avg",
-)
-DELIVERY_FEATURES = (
     "delivery_days",
     "estimated_delivery_days",
     "delivery_delay_days",
     "approval_hours",
     "is_late_delivery",
     "has_delivery_info",
-)
-SAME_STATE = "same_customer_seller_state"
-CALENDAR_FEATURES = ("purchase_year", "purchase_month", "purchase_dayofweek")
-NUMERIC_FEATURES = (
-    *PAYMENT_FEATURES,
-    *ITEM_FEATURES,
-    *DELIVERY_FEATURES,
-    SAME_STATE,
-    *CALENDAR_FEATURES,
+    "same_customer_seller_state",
+    "purchase_year",
+    "purchase_month",
+    "purchase_dayofweek",
 )
 CATEGORICAL_FEATURES = (
     "order_status",
@@ -67,6 +60,10 @@ CATEGORICAL_FEATURES = (
 )
 
 
+def _with_doubles(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns({name: value.cast("double") for name, value in columns.items()})
+
+
 def with_delivery_features(orders: DataFrame) -> DataFrame:
     """Add the durations between an order's milestones and its lateness; null without the times."""
     features = {
@@ -77,19 +74,23 @@ def with_delivery_features(orders: DataFrame) -> DataFrame:
         "is_late_delivery": is_late(),
         "has_delivery_info": F.col(DELIVERY).isNotNull(),
     }
-    return orders.withColumns({name: value.cast("double") for name, value in features.items()})
+    return _with_doubles(orders, features)
 
 
 def with_calendar_features(orders: DataFrame) -> DataFrame:
     """Add the year, month and weekday of the purchase; Sunday is 1."""
-    parts = zip(CALENDAR_FEATURES, (F.year, F.month, F.dayofweek), strict=True)
-    return orders.withColumns({name: part(PURCHASE).cast("double") for name, part in parts})
+    features = {
+        "purchase_year": F.year(PURCHASE),
+        "purchase_month": F.month(PURCHASE),
+        "purchase_dayofweek": F.dayofweek(PURCHASE),
+    }
+    return _with_doubles(orders, features)
 
 
 def with_same_state_flag(facts: DataFrame) -> DataFrame:
     """Add 1 if customer and seller are in the same known state, else 0."""
     same = F.col("customer_state") == F.col("seller_state")
-    return facts.withColumn(SAME_STATE, F.zeroifnull(same.cast("double")))
+    return facts.withColumn("same_customer_seller_state", F.zeroifnull(same.cast("double")))
 
 
 def with_summaries(orders: DataFrame, *summaries: DataFrame) -> DataFrame:

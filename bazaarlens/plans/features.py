@@ -67,7 +67,7 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_unique_id",
         "customer_state",
         "seller_state",
-        features.SAME_STATE,
+        "same_customer_seller_state",
         "payment_count",
         "payment_value_total",
         "item_count",
@@ -79,10 +79,9 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery durations, lateness and purchase calendar fields of every order."""
-    orders = features.with_delivery_features(Tables(spark, data_dir).orders)
-    return features.with_calendar_features(orders).select(
-        "order_id", *features.DELIVERY_FEATURES, *features.CALENDAR_FEATURES
-    )
+    orders = Tables(spark, data_dir).orders
+    timed = features.with_calendar_features(features.with_delivery_features(orders))
+    return timed.select("order_id", *[name for name in timed.columns if name not in orders.columns])
 
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,19 +63,18 @@ class CsvExports:
     @classmethod
     def from_files(cls, spark: SparkSession, locations: Mapping[str, list[str]]) -> CsvExports:
         """Exports on a file system, given as files, folders or patterns per table."""
-        groups = [
-            (table, layout, paths)
+        layouts = {
+            table: found
             for table, places in locations.items()
-            if places
-            for layout, paths in csv_folder.find_layouts(spark, places).items()
-        ]
-        if not groups:
+            if places and (found := csv_folder.find_layouts(spark, places))
+        }
+        if not layouts:
             raise FileNotFoundError(f"no CSV file with a header for {', '.join(locations)}")
         headers = spark.createDataFrame(
-            [(table, list(layout.header)) for table, layout, _ in groups],
+            [(table, list(layout.header)) for table, found in layouts.items() for layout in found],
             "table_name string, header array<string>",
         )
-        records = [csv_folder.read_records(spark, *group) for group in groups]
+        records = [csv_folder.read_records(spark, table, found) for table, found in layouts.items()]
         return cls(headers, reduce(DataFrame.unionByName, records))
 
     def staged(self) -> CsvExports:

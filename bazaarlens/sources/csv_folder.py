@@ -8,8 +8,10 @@ each file can be divided among tasks, which depends on whether it has quoted lin
 from __future__ import annotations
 
 import csv
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,20 +137,23 @@ def _rejoin_records(lines: DataFrame) -> DataFrame:
     return counted.where(~is_piece).select(lines.columns).union(rejoined.select(lines.columns))
 
 
-def read_records(spark: SparkSession, table: str, layout: Layout, paths: list[str]) -> DataFrame:
-    """The records of the files of one layout. A file lands when it was last modified."""
+def read_records(spark: SparkSession, table: str, layouts: Mapping[Layout, list[str]]) -> DataFrame:
+    """The records of all files, each with its file's header. A file lands when it is modified."""
     origin = [
         F.lit(table).alias("table_name"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
         to_wall_clock("_metadata.file_modification_time").alias("landed_at"),
     ]
-    if layout.reader is Reader.WHOLE:
-        records = _read_whole_files(spark, paths, origin)
-    elif layout.reader is Reader.REJOINED:
-        records = _read_rejoined_lines(spark, paths, origin)
-    else:
-        records = _read_with_spark(spark, paths, origin, layout)
-    return records.withColumn("header", F.lit(list(layout.header)))
+    parts = [
+        _read_with_spark(spark, paths, origin, layout)
+        for layout, paths in layouts.items()
+        if layout.reader in (Reader.LINES, Reader.RECORDS)
+    ]
+    for reader, read in ((Reader.WHOLE, _read_whole_files), (Reader.REJOINED, _read_rejoined)):
+        paths = [path for layout in layouts if layout.reader is reader for path in layouts[layout]]
+        if paths:
+            parts.append(read(spark, paths, origin))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _read_with_spark(
@@ -160,8 +165,12 @@ def _read_with_spark(
     fields = [StructField(name, StringType()) for name in (layout.header if is_usable else columns)]
     multi_line = layout.reader is Reader.RECORDS
     rows = spark.read.csv(paths, StructType(fields), header=True, escape='"', multiLine=multi_line)
-    rows = rows.toDF(*columns)
-    return rows.select(*origin, _position().alias("record_no"), F.array(*columns).alias("fields"))
+    return rows.toDF(*columns).select(
+        *origin,
+        F.lit(list(layout.header)).alias("header"),
+        _position().alias("record_no"),
+        F.array(*columns).alias("fields"),
+    )
 
 
 def _read_whole_files(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
@@ -169,14 +178,19 @@ def _read_whole_files(spark: SparkSession, paths: list[str], origin: list[Column
     return csv_text.split_records(files).withColumn("record_no", F.array(F.lit(0), "record_no"))
 
 
-def _read_rejoined_lines(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
+def _read_rejoined(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
     lines = _read_lines(spark, paths).select(*origin, _position().alias("record_no"), "value")
     text = _without_marks("value")
     records = _rejoin_records(lines).where(text != "")
-    headers = records.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
-    # One row per file, so as small as the list of paths.
+    # One row per file, so about as small as the list of paths.
+    headers = (
+        records.groupBy("file_id")
+        .agg(F.min("record_no").alias("header_no"), F.min_by(text, "record_no").alias("header"))
+        .withColumn("header", csv_text.split_fields(F.col("header")))
+    )
     return (
-        records.join(F.broadcast(headers), headers.columns, "left_anti")
+        records.join(F.broadcast(headers), "file_id")
+        .where(F.col("record_no") != F.col("header_no"))
         .withColumn("fields", csv_text.split_fields(text))
-        .drop("value")
+        .drop("value", "header_no")
     )

@@ -30,7 +30,7 @@ CLOCK_CHANGE = datetime(2023, 3, 12, 2, 30)
 
 class _Maker(random.Random):
     def key(self, prefix: str, count: int, nullable: bool = True) -> str | None:
-        """A third of the references go to one key; some are null and some match nothing."""
+        """A third of the rows point to one key; some are null and some match nothing."""
         if self.random() < 1 / 3:
             return f"{prefix}0"
         if nullable and self.random() < 0.1:

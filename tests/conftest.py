@@ -13,6 +13,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run the same small plans many times.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

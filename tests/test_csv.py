@@ -134,7 +134,7 @@ def test_a_large_file_is_split_and_only_needed_columns_are_parsed(spark, tmp_pat
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         ids = read_csv_table(spark, str(tmp_path), {"id": "int"}).select("id")
         assert ids.rdd.getNumPartitions() > 5
-        assert "ReadSchema: struct<_c1:string>" in physical_plan(ids)
+        assert "ReadSchema: struct<id:string>" in physical_plan(ids)
         assert sorted_rows(ids) == [(number,) for number in range(5000)]
 
 
