@@ -61,6 +61,7 @@ def _summaries(
             }
             for position, field in enumerate(rows.schema, start=1)
         ]
+        # One JSON literal keeps the plan small, however many columns the table has.
         description = {"table_name": table, "column_count": len(columns), "columns": columns}
         return summarise(_by_position(rows)).withColumn("table", F.lit(json.dumps(description)))
 

@@ -80,6 +80,33 @@ def quarterly_revenue_series(quarters: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_revenue_impact(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month, how much of the reported revenue comes from repeated payment rows."""
+    surplus = F.col("count") - 1
+    order_totals = (
+        payments.groupBy(*payments.columns)
+        .count()
+        .groupBy("order_id")
+        .agg(
+            F.sum(to_cents("payment_value") * F.col("count")).alias("cents"),
+            F.sum(to_cents("payment_value") * surplus).alias("repeated_cents"),
+            F.sum(surplus).alias("repeated_rows"),
+        )
+    )
+    cents, repeated_cents = F.sum("cents"), F.sum("repeated_cents")
+    return (
+        orders.join(order_totals, "order_id")
+        .groupBy(month_label(PURCHASE).alias("month"))
+        .agg(
+            to_amount(cents).alias("revenue"),
+            to_amount(cents - repeated_cents).alias("deduplicated_revenue"),
+            F.sum("repeated_rows").alias("repeated_rows"),
+            percentage(repeated_cents, cents).alias("repeated_percentage"),
+        )
+        .orderBy("month")
+    )
+
+
 def revenue_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose payments differ from their item prices plus freight.
 

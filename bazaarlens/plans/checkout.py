@@ -22,6 +22,11 @@ def checkout_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkouts.drop("customer_id", "freight_value", "checked_out_at")
 
 
+def build_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-field event of each checked-out cart, to inspect before anything is sent."""
+    return carts.build_order_events(carts.checkout_carts(Tables(spark, data_dir).cart_lines))
+
+
 def publish_checkout_orders(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -30,6 +35,5 @@ def publish_checkout_orders(
     Returns all events that ``destination`` then holds, as a consumer would decode them.
     """
     destination = destination or scratch_folder(spark, "published-orders")
-    checkouts = carts.checkout_carts(Tables(spark, data_dir).cart_lines)
-    publish(carts.build_order_events(checkouts), destination)
+    publish(build_order_events(spark, data_dir), destination)
     return order_events(read_messages(spark, destination))

@@ -36,6 +36,12 @@ def quarterly_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.quarterly_revenue_series(quarterly_revenue_growth(spark, data_dir))
 
 
+def duplicate_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with and without repeated payment rows, which the other reports count."""
+    tables = Tables(spark, data_dir)
+    return revenue.duplicate_revenue_impact(tables.orders, tables.payments)
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments and item prices plus freight disagree, for finance to follow up."""
     tables = Tables(spark, data_dir)

@@ -38,7 +38,8 @@ _EXPORT_FILE_NAMES = {
 }
 
 MAX_WHOLE_FILE_BYTES = 64 * 1024**2
-MAX_SINGLE_TASK_BYTES = 2 * 1024**3
+# Rejoining takes two shuffles, so it only pays for a file that would hold up one task for minutes.
+MAX_SINGLE_TASK_BYTES = 8 * 1024**3
 
 
 class Reader(Enum):
@@ -59,10 +60,12 @@ class Layout:
 
 
 def table_locations(spark: SparkSession, base_path: str, table: str) -> list[str]:
-    """The table's CSV data: a folder ``<table>``, a file ``<table>.csv`` or its export file."""
-    names = [table, f"{table}.csv", _EXPORT_FILE_NAMES[table]]
-    pattern = filesystem.join(filesystem.escape_glob(base_path), "{" + ",".join(names) + "}")
-    return [filesystem.escape_glob(path) for path in filesystem.glob(spark, pattern)]
+    """The table's CSV data: a folder ``<table>``, else ``<table>.csv``, else its export file."""
+    for name in (table, f"{table}.csv", _EXPORT_FILE_NAMES[table]):
+        pattern = filesystem.join(filesystem.escape_glob(base_path), name)
+        if paths := filesystem.glob(spark, pattern):
+            return [filesystem.escape_glob(path) for path in paths]
+    return []
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -74,8 +77,10 @@ def _position() -> Column:
     return F.array("_metadata.file_block_start", F.monotonically_increasing_id())
 
 
-def _without_marks(line: Column | str) -> Column:
-    return F.regexp_replace(line, r"\A\uFEFF|\r\z", "")
+def _without_marks(line: Column) -> Column:
+    """The line without a byte-order mark before it and the CR of a CRLF after it."""
+    line = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _unpaired_quote(line: Column) -> Column:
@@ -83,60 +88,46 @@ def _unpaired_quote(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
 
 
-def _choose_reader(line: Column) -> Column:
-    """Aggregate over the lines of a file: the name of its ``Reader``."""
-    # The line reader would cut at a quoted line break and drop a record made of spaces.
-    stands_alone = (_unpaired_quote(line) == 0) & ~line.rlike(r"\r|\A[\x00-\x20]+\z")
-    has_stray_quote = F.bool_or(line.rlike('[^,"]"[^,"]')) | (F.sum(_unpaired_quote(line)) % 2 == 1)
-    is_mixed = F.min("ends_in_crlf") != F.max("ends_in_crlf")
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Per file with any text: its ``file_path``, ``header`` line and the name of its ``reader``."""
+    value, line = F.col("value"), F.col("line")
+    traits = lines.select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        _position().alias("position"),
+        _without_marks(value).alias("line"),
+        value.endswith("\r").alias("ends_in_crlf"),
+    ).withColumns(
+        {
+            "unpaired": _unpaired_quote(line),
+            # The line reader would cut at a lone CR and drop a record made of spaces.
+            "fragile": line.contains("\r") | ((line < "!") & line.rlike(r"\A[\x00-\x20]+\z")),
+            "stray_quote": (_unpaired_quote(line) == 1) & line.rlike('[^,"]"[^,"]'),
+        }
+    )
+    is_well_quoted = ~F.bool_or("stray_quote") & (F.sum("unpaired") % 2 == 0)
+    # A set of at most two flags. It also makes Spark hash this aggregation, not sort the lines.
+    is_mixed = F.size(F.collect_set("ends_in_crlf")) == 2
     size = F.max("file_size")
-    return (
-        F.when(F.bool_and(stands_alone), Reader.LINES.name)
+    reader = (
+        F.when((F.sum("unpaired") == 0) & ~F.bool_or("fragile"), Reader.LINES.name)
         .when(is_mixed & (size <= MAX_WHOLE_FILE_BYTES), Reader.WHOLE.name)
-        .when((is_mixed | (size > MAX_SINGLE_TASK_BYTES)) & ~has_stray_quote, Reader.REJOINED.name)
+        .when((is_mixed | (size > MAX_SINGLE_TASK_BYTES)) & is_well_quoted, Reader.REJOINED.name)
         .otherwise(Reader.RECORDS.name)
     )
+    header = first_known(F.nullif(line, F.lit("")), "position")
+    return traits.groupBy("file_path").agg(header.alias("header"), reader.alias("reader")).dropna()
 
 
 def find_layouts(spark: SparkSession, locations: list[str]) -> dict[Layout, list[str]]:
     """Group the non-empty files by layout. Only the file listing leaves the executors."""
-    lines = _read_lines(spark, locations).select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        _position().alias("position"),
-        _without_marks("value").alias("line"),
-        F.col("value").endswith("\r").alias("ends_in_crlf"),
-    )
-    line = F.col("line")
-    reader = _choose_reader(line)
-    first_line = first_known(F.nullif(line, F.lit("")), "position")
-    files = lines.groupBy("file_path").agg(first_line.alias("header"), reader.alias("reader"))
-
     layouts: dict[Layout, list[str]] = {}
-    for file in sorted(files.dropna().collect()):
+    for file in sorted(_describe_files(_read_lines(spark, locations)).collect()):
         layout = Layout(tuple(next(csv.reader([file.header]))), Reader[file.reader])
         layouts.setdefault(layout, []).append(filesystem.escape_glob(unquote(file.file_path)))
     return layouts
 
 
-def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """Put together the ``value`` of each record that spans lines, wherever tasks cut the file.
-
-    Lines with an unpaired quote come in twos: the first and the last line of such a record. So
-    the number of them before a line tells whether it is part of one, and of which.
-    """
-    unpaired = _unpaired_quote(F.col("value"))
-    counted = with_preceding_sum(lines, "before", unpaired, ["record_no"], ["file_id"])
-    is_piece = (unpaired == 1) | (F.col("before") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "value")))["value"]
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("table_name", "file_id", "landed_at", F.expr("before div 2"))
-        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("value"))
-    )
-    return counted.where(~is_piece).select(lines.columns).union(rejoined.select(lines.columns))
-
-
 def read_records(spark: SparkSession, table: str, layouts: Mapping[Layout, list[str]]) -> DataFrame:
     """The records of all files, each with its file's header. A file lands when it is modified."""
     origin = [
@@ -179,18 +170,36 @@ def _read_whole_files(spark: SparkSession, paths: list[str], origin: list[Column
 
 
 def _read_rejoined(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
+    """Read lines in parallel and put together the records that span several of them.
+
+    Lines with an unpaired quote come in twos: the first and the last line of such a record. So
+    the number of them before a line tells whether it is part of one, and of which.
+    """
     lines = _read_lines(spark, paths).select(*origin, _position().alias("record_no"), "value")
-    text = _without_marks("value")
-    records = _rejoin_records(lines).where(text != "")
+    unpaired = _unpaired_quote(F.col("value"))
+    counted = with_preceding_sum(lines, "before", unpaired, ["record_no"], ["file_id"])
+    is_piece = (unpaired == 1) | (F.col("before") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", "value")))["value"]
+    rejoined = (
+        counted.where(is_piece)
+        .groupBy("table_name", "file_id", "landed_at", F.expr("before div 2").alias("before"))
+        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("value"))
+    )
+
+    def without_empty_lines(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("value", _without_marks(F.col("value"))).where("value != ''")
+
     # One row per file, so about as small as the list of paths.
     headers = (
-        records.groupBy("file_id")
-        .agg(F.min("record_no").alias("header_no"), F.min_by(text, "record_no").alias("header"))
+        without_empty_lines(counted.where(F.col("record_no")[0] == 0))
+        .groupBy("file_id")
+        .agg(F.min("record_no").alias("header_no"), F.min_by("value", "record_no").alias("header"))
         .withColumn("header", csv_text.split_fields(F.col("header")))
     )
     return (
-        records.join(F.broadcast(headers), "file_id")
+        without_empty_lines(counted.where(~is_piece).unionByName(rejoined))
+        .join(F.broadcast(headers), "file_id")
         .where(F.col("record_no") != F.col("header_no"))
-        .withColumn("fields", csv_text.split_fields(text))
-        .drop("value", "header_no")
+        .withColumn("fields", csv_text.split_fields(F.col("value")))
+        .drop("value", "before", "header_no")
     )

@@ -41,7 +41,9 @@ class StoredTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents. There is nothing to lose yet, so no staging."""
-        self._overwrite_partitions(rows.hint("rebalance", self.partition))
+        filesystem.check_replaceable(self.spark, self.path, prefixes=[f"{self.partition}="])
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         filesystem.touch(self.spark, filesystem.join(self.path, _SEEDED))
 
     def recover(self) -> None:

@@ -42,8 +42,8 @@ class Archive:
 
     def is_started(self) -> bool:
         """Whether a stream has written here before."""
-        log = filesystem.join(self.path, "_spark_metadata")
-        return filesystem.exists(self.rows.sparkSession, log)
+        batches = filesystem.join(filesystem.escape_glob(self.path), "_spark_metadata", "[0-9]*")
+        return bool(filesystem.glob(self.rows.sparkSession, batches))
 
     def writer(self) -> DataStreamWriter:
         return self.rows.writeStream.format(self.file_format).option("path", self.path)

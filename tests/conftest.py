@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 
 from bazaarlens.runtime.session import create_session
-from tests.support import session_settings
+from tests.awkward_tables import write_awkward_tables
+from tests.support import sample_dir, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,17 @@ def spark():
         yield session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "awkward"])
+def data_dir(request, awkward_dir):
+    """The sample tables and then the awkward ones, unless the test names others."""
+    return awkward_dir if request.param == "awkward" else sample_dir(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plan as for tables that are all too large to broadcast."""

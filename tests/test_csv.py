@@ -19,7 +19,6 @@ from bazaarlens.schemas import BATCH_TABLES
 from bazaarlens.sources import csv_folder
 from bazaarlens.sources.csv_exports import CsvExports, read_csv_table
 from bazaarlens.sources.tables import Tables
-from tests.awkward_tables import write_awkward_tables
 from tests.support import (
     physical_plan,
     rows,
@@ -165,9 +164,7 @@ def has_value(text, kind):
     return re.fullmatch(layout, text) is not None
 
 
-@pytest.mark.parametrize("awkward", [False, True])
-def test_loading_counts_what_python_counts_from_either_source(spark, tmp_path, awkward):
-    data_dir = write_awkward_tables(tmp_path / "tables") if awkward else sample_dir("sf0.01")
+def test_loading_counts_what_python_counts_from_either_source(spark, tmp_path, data_dir):
     names, records = {}, {}
     for file in pq.read_table(f"{data_dir}/csv_files.parquet").to_pylist():
         name = file["table_name"]

@@ -8,7 +8,7 @@ from bazaarlens.ml.split import in_train
 from bazaarlens.operators.features import reviewed_orders
 from bazaarlens.plans import baseline
 from bazaarlens.sources.tables import Tables
-from tests.support import brute_force_auc, rows, sample_dir, sorted_rows, write_tables
+from tests.support import brute_force_auc, rows, sorted_rows, write_tables
 
 
 def scored(spark, labels, scores):
@@ -48,13 +48,14 @@ def test_there_is_no_area_without_both_labels(spark, area):
     assert rows(area(scored(spark, [], []), "score")) == [(0, 0, None)]
 
 
-def test_the_approximate_area_of_the_punctuality_rule(spark):
-    tables = Tables(spark, sample_dir("sf0.1"))
+@pytest.mark.parametrize("data_dir", ["sf0.1", "awkward"], indirect=True)
+def test_the_approximate_area_of_the_punctuality_rule(spark, data_dir):
+    tables = Tables(spark, data_dir)
     test = score_by_punctuality(reviewed_orders(tables.orders, tables.reviews).where(~in_train()))
     labels, scores = np.array(rows(test, "label", "seconds_early")).T
     area = pytest.approx(brute_force_auc(labels, scores), abs=0.001)
     expected = [(labels.sum(), len(labels) - labels.sum(), area)]
-    assert rows(baseline.roc_auc_approx(spark, sample_dir("sf0.1"))) == expected
+    assert rows(baseline.roc_auc_approx(spark, data_dir)) == expected
 
 
 def test_there_are_no_metrics_without_test_orders(spark, tmp_path):

@@ -49,11 +49,22 @@ def probabilities(result):
     return dict(rows(result, "order_id", "probability"))
 
 
-def small_tables():
-    folder = Path(sample_dir("sf0.001"))
+def small_tables(data_dir=None):
+    folder = Path(data_dir or sample_dir("sf0.001"))
     return {name: pq.read_table(folder / f"{name}.parquet").to_pylist() for name in BATCH_TABLES}
 
 
+def test_every_classifier_finds_a_planted_rule_in_awkward_tables(spark, tmp_path, awkward_dir):
+    orders = features.order_features(spark, awkward_dir)
+    reviews = [
+        {"order_id": order_id, "review_score": "5" if is_late == 0 else "n/a"}
+        for order_id, is_late in rows(orders, "order_id", "is_late_delivery")
+    ]
+    data_dir = write_tables(tmp_path, **small_tables(awkward_dir) | {"order_reviews": reviews})
+    areas = dict(rows(models.satisfaction_model_job(spark, data_dir), "model", "roc_auc"))
+    assert len(areas) == 4 and min(areas.values()) > 0.95
+
+
 def test_neither_test_labels_nor_row_order_move_a_forest(spark, tmp_path):
     sides = dict(rows(preparation.train_test_split(spark, sample_dir("sf0.001")).drop("label")))
     tables = {name: records[::-1] for name, records in small_tables().items()}

@@ -3,12 +3,13 @@
 import bisect
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import catalog, customers, delivery, revenue, sellers
 from bazaarlens.plans import reports
 from bazaarlens.sources.tables import Tables
-from tests.support import duckdb_views, rows, sample_dir, sorted_rows, table
+from tests.support import duckdb_views, rows, sorted_rows, table
 
 
 def paid(spark, *purchases):
@@ -119,8 +120,8 @@ def test_the_morning_of_the_estimated_day_is_late(spark):
     assert rows(delivery.late_delivery_by_state(orders, people)) == [("SP", 2, 1, 50.0)]
 
 
-def test_delivery_quantiles_are_observed_values_close_to_their_rank(spark):
-    data_dir = sample_dir("sf0.1")
+@pytest.mark.parametrize("data_dir", ["sf0.1", "awkward"], indirect=True)
+def test_delivery_quantiles_are_observed_values_close_to_their_rank(spark, data_dir):
     tables = Tables(spark, data_dir)
     orders = tables.orders.join(tables.customers, "customer_id")
     delivered = orders.where("order_status = 'delivered'")
@@ -140,8 +141,7 @@ def test_delivery_quantiles_are_observed_values_close_to_their_rank(spark):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_reach_of_small_sellers_is_exact(spark):
-    data_dir = sample_dir("sf0.01")
+def test_reach_of_small_sellers_is_exact(spark, data_dir):
     with duckdb_views(data_dir) as connection:
         expected = connection.sql(
             """

@@ -4,18 +4,12 @@ import pytest
 
 from bazaarlens.cli import jobs
 from bazaarlens.plans.sql import statements
-from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql, sample_dir
 
 JOBS = jobs()
 STATEMENTS = statements()
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, name):
     data_dir = sample_dir("sf0.01")

@@ -117,8 +117,7 @@ def test_a_resend_is_recognised_a_year_later_but_a_colliding_id_is_kept(spark, t
     assert sorted_rows(unique, "order_id", "customer_city") == [("a", None), ("a", "")]
 
 
-def test_clock_windows_add_up_to_the_batch_totals(spark):
-    data_dir = sample_dir("sf0.01")
+def test_clock_windows_add_up_to_the_batch_totals(spark, data_dir):
     began = datetime.now(UTC).replace(tzinfo=None)
     result = streams.stream_processing_time_metrics(spark, data_dir)
     orders = events.order_events(transport.read_messages(spark, data_dir))
