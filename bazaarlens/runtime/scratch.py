@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.runtime import filesystem
+from bazaarlens.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -20,25 +21,22 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bazaarlens-"))
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative MLlib algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    hadoop_filesystem, hadoop_path = filesystem.resolve(spark, own_folder)
+    hadoop_filesystem.deleteOnExit(hadoop_path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, uniquely named folder that lasts until the application ends."""
     folder = filesystem.join(shared_folder(spark), f"bazaarlens-{purpose}-{uuid.uuid4().hex}")
     filesystem.make_folder(spark, folder)
-    hadoop_filesystem, hadoop_path = filesystem.resolve(spark, folder)
-    hadoop_filesystem.deleteOnExit(hadoop_path)
+    _remove_at_exit(spark, folder)
     return folder
 
 
@@ -54,6 +52,17 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    _remove_at_exit(spark, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost parts are recomputed from their lineage."""

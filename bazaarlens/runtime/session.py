@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. The library itself runs on any session."""
+"""Sessions. The command line creates its own; the library itself runs on any."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Training checkpoints its vectors; Spark removes them once the models are fitted.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +19,8 @@ def create_session(
     """Start a session; the master and its resources come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

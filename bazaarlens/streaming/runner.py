@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bazaarlens.runtime import filesystem
+from bazaarlens.runtime.session import is_local
 
 logger = logging.getLogger(__name__)
 
@@ -54,9 +55,13 @@ def running(
     work off the messages that are there and end.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # One machine cannot commit Spark's default of 200 state stores within a trigger interval.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with ExitStack() as cleanup:
         queries = []
-        with _session_defaults(spark, _STATE_DEFAULTS):
+        with _session_defaults(spark, defaults):
             for name, writer in writers.items():
                 checkpoint = filesystem.join(checkpoint_dir, name)
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

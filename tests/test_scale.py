@@ -11,6 +11,7 @@ from bazaarlens.operators import carts, sellers
 from bazaarlens.operators.joins import hot_keys, lookup
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.plans import features, reports
+from bazaarlens.runtime.sizing import spread_for_parsing
 from bazaarlens.streaming import events
 from bazaarlens.streaming.transport import read_messages
 from tests.support import physical_plan, rows, sample_dir, session_settings, sorted_rows
@@ -66,6 +67,15 @@ def test_lookup_refuses_joins_that_salting_would_change(facts, dimension):
         lookup(facts, dimension, "key", "full")
 
 
+def test_one_large_file_is_spread_but_a_table_of_many_files_is_not(spark, tmp_path):
+    payloads = spark.range(100_000).selectExpr("id", "sha2(string(id), 512) AS payload")
+    for files, is_spread in [(1, spark.sparkContext.defaultParallelism > 2), (64, False)]:
+        payloads.repartition(files).write.parquet(str(tmp_path / str(files)))
+        stored = spark.read.parquet(str(tmp_path / str(files)))
+        spread = spread_for_parsing(stored, stored, "id")
+        assert ("Exchange" in physical_plan(spread), spread.count()) == (is_spread, 100_000)
+
+
 def test_preceding_sums_carry_across_tasks(spark, many_tasks):
     values = spark.range(3000).selectExpr("string(id % 2) AS g", "id", "id % 7 AS v")
     summed = with_preceding_sum(values, "before", F.col("v"), [F.desc("id")], ["g"])

@@ -192,6 +192,21 @@ def test_a_timed_trigger_prints_the_whole_table_as_messages_arrive(spark, tmp_pa
     assert capsys.readouterr().out.count(long_id) == 2
 
 
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_state_defaults_apply_only_where_the_session_is_silent(spark, tmp_path, partitions):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    if partitions:
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+    counts = transport.subscribe(session, sample_dir("sf0.001")).groupBy("received_at").count()
+    writers = {"counts": counts.writeStream.outputMode("complete").format("noop")}
+    with runner.running(session, writers, str(tmp_path), interval=None) as queries:
+        runner.await_all(queries)
+    [state] = queries[0].lastProgress.stateOperators
+    assert state.numShufflePartitions == (partitions or spark.sparkContext.defaultParallelism)
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_a_failure_of_either_query_stops_both_and_is_raised(spark, tmp_path):
     def fail(batch, batch_id):
         raise RuntimeError("the sink is gone")
