@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from bazaarlens.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -40,16 +42,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     Unlike a cache, the result survives lost executors, and its readers get column pruning and a
     true size to plan joins with.
     """
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = filesystem.join(scratch_folder(rows.sparkSession, purpose), "rows")
+    return _write_and_read(rows, path, partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one computation; its tables go when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _write_and_read(rows, filesystem.join(folder, uuid.uuid4().hex))
+    finally:
+        hadoop_filesystem, own_folder = filesystem.resolve(spark, folder)
+        hadoop_filesystem.delete(own_folder, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
