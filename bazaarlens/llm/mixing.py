@@ -79,9 +79,26 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         level = raised
 
 
+def _inclusion_rates(levels: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The inclusion probability per unit of priority at which a source expects ``rest`` words.
+
+    The highest priorities may be certain and can then take no more, which raises the rate of the
+    others. Of the rates that result from each possible cut, the true one is the largest.
+    """
+    order = Window.partitionBy("group").orderBy("priority")
+    certain = F.col("source_size") - F.sum("words").over(order)
+    uncertain = F.sum(F.col("words").cast("double") * F.col("priority")).over(order)
+    return (
+        levels.join(quotas, "group")
+        .withColumn("rate", F.try_divide(F.col("rest") - certain, uncertain))
+        .groupBy(*quotas.columns)
+        .agg(F.max("rate").alias("rate"))
+    )
+
+
 def _rank() -> Column:
     """The Pareto odds ratio r as the whole number nearest below 2^50 r / (1 + r)."""
-    inclusion = F.least(F.col("rest") * F.col("priority") / F.col("mass"), F.lit(1.0))
+    inclusion = F.least(F.col("rate") * F.col("priority"), F.lit(1.0))
     against = F.col("draw") * (1 - inclusion)
     share = against / (against + inclusion * (1 - F.col("draw")))
     rank = F.least(F.floor(share * 2.0**RANK_BITS), F.lit(2**RANK_BITS - 1))
@@ -90,8 +107,8 @@ def _rank() -> Column:
 
 def _last_ranks(measured: DataFrame, quotas: DataFrame, store: Store) -> DataFrame:
     """For each source with words left to sample, the ``last_rank`` that its sample includes."""
-    source = ["group", "rest", "mass"]
-    searches = store(quotas.where("rest > 0").selectExpr(*source, "rest AS lacking", "0L AS bin"))
+    source = ["group", "rest", "rate"]
+    searches = quotas.where("rest > 0").selectExpr(*source, "rest AS lacking", "0L AS bin")
     for shift in range(RANK_BITS - HISTOGRAM_BITS, -1, -HISTOGRAM_BITS):
         histogram = (
             lookup(measured, searches, "group", "inner")
@@ -118,9 +135,10 @@ def _quotas(measured: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
         weights = small_table(spark, weights.items(), "source string, weight double")
     by_source = weights.groupBy(group_key("source").alias("group"))
     with temporary_tables(spark, "rank-search") as store:
+        levels = store(measured.groupBy("group", "priority").agg(F.sum("size").alias("words")))
         sources = store(
-            measured.groupBy("group")
-            .agg(F.sum("size").alias("source_size"), F.expr("sum(size * priority) AS mass"))
+            levels.groupBy("group")
+            .agg(F.sum("words").alias("source_size"))
             .join(by_source.agg(F.sum("weight").alias("weight")), "group", "left")
             .withColumn("weight", F.greatest("weight", F.lit(0.0)))
         )
@@ -129,6 +147,7 @@ def _quotas(measured: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
             .withColumn("whole_copies", F.expr("floor(target / greatest(source_size, 1))"))
             .withColumn("rest", F.expr("target - whole_copies * source_size"))
         )
+        quotas = store(_inclusion_rates(levels, quotas))
         last_ranks = _last_ranks(measured, quotas, store)
         return materialize(quotas.join(last_ranks, "group", "left"), "source-quotas")
 
