@@ -2,8 +2,8 @@
 
 A signature is a string of b-bit symbols, one per hash function (Li and König, 2010). The distance
 of two signatures is the number of symbols in which they differ. Signatures are cut into m chunks.
-If two differ in fewer than 2m symbols, then by the pigeonhole principle one chunk differs in at most
-one (Norouzi, Punjani and Fleet, 2012). Each chunk is therefore indexed once for every place that
+If two differ in fewer than 2m symbols, then by the pigeonhole principle one chunk differs in one at
+most (Norouzi, Punjani and Fleet, 2012). Each chunk is therefore indexed once for every place that
 this error can have, with that place blanked out: two signatures within the radius share a key.
 """
 

@@ -120,6 +120,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     no spans. Repeated rows and rows without an id are scanned like any other, and further columns
     are ignored. The secrets themselves are not part of the result.
     """
+    if not rules:
+        raise ValueError("a scan needs at least one rule")
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     so_far = Window.partitionBy("document", "rule").orderBy("place")
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
