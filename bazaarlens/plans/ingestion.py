@@ -28,8 +28,12 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     if output_dir:
         tables = store_tables(tables, output_dir)
     register_views(tables)
+    as_in_headers = {
+        name: rows.toDF(*exports.all_columns(name, BATCH_TABLES[name]))
+        for name, rows in tables.items()
+    }
     return (
-        profiling.null_profile(tables)
+        profiling.null_profile(as_in_headers)
         .where(F.col("table_name").isin(list(exports.column_names)))
         .select("table_name", "column_name", "row_count", "null_count")
     )

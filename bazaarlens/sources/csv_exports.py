@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,12 @@ from bazaarlens.runtime.sizing import spread_for_parsing
 from bazaarlens.schemas import BATCH_TABLES, CSV_FILES, Columns, ddl
 from bazaarlens.sources import csv_folder, csv_text
 
-# More header names than this means that some files have data in their first line.
-MAX_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class CsvExports:
     """The CSV files of one or more tables, split into records but not yet typed.
 
-    ``headers`` has ``table_name`` and ``header``. ``records`` adds ``file_id``, ``landed_at``,
+    ``headers`` has ``table_name``, ``file_id``, ``landed_at`` and ``header``. ``records`` adds
     ``fields`` and ``record_no``, which orders the records of a file.
     """
 
@@ -63,19 +61,10 @@ class CsvExports:
     @classmethod
     def from_files(cls, spark: SparkSession, locations: Mapping[str, list[str]]) -> CsvExports:
         """Exports on a file system, given as files, folders or patterns per table."""
-        layouts = {
-            table: found
-            for table, places in locations.items()
-            if places and (found := csv_folder.find_layouts(spark, places))
-        }
-        if not layouts:
-            raise FileNotFoundError(f"no CSV file with a header for {', '.join(locations)}")
-        headers = spark.createDataFrame(
-            [(table, list(layout.header)) for table, found in layouts.items() for layout in found],
-            "table_name string, header array<string>",
-        )
-        records = [csv_folder.read_records(spark, table, found) for table, found in layouts.items()]
-        return cls(headers, reduce(DataFrame.unionByName, records))
+        found = {table: places for table, places in locations.items() if places}
+        if not found:
+            raise FileNotFoundError(f"no CSV file for {', '.join(locations)}")
+        return cls(*csv_folder.read_files(spark, found))
 
     def staged(self) -> CsvExports:
         """Split the files once, for jobs that read several tables or read one several times."""
@@ -83,29 +72,36 @@ class CsvExports:
 
     @cached_property
     def column_names(self) -> dict[str, list[str]]:
-        """For each table with a file, the sorted names in any of its headers."""
-        pairs = self._header_cells().distinct().limit(MAX_COLUMNS + 1).collect()
-        if len(pairs) > MAX_COLUMNS:
-            raise ValueError(f"over {MAX_COLUMNS} column names; does every file have a header?")
-        return {
-            table: sorted(name for owner, name in pairs if owner == table and name)
-            for table in sorted({table for table, _ in pairs})
-        }
+        """For each table with a file, its header names in the order in which they first land."""
+        first_place = F.min(F.struct("landed_at", "file_id", "position")).alias("place")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "column_name")))["column_name"]
+        names = self._header_cells().groupBy("table_name", "column_name").agg(first_place)
+        tables = names.groupBy("table_name").agg(F.array_remove(F.array_compact(in_order), ""))
+        return dict(sorted(tables.collect()))
 
     def select(self, table: str, columns: Columns, origin: Sequence[str] = ()) -> DataFrame:
         """The given columns of a table, typed, after the ``origin`` columns of ``records``."""
         typed = [parse_as(_field(name), kind).alias(name) for name, kind in columns.items()]
         return self.records.where(F.col("table_name") == table).select(*origin, *typed)
 
-    def table(self, table: str, columns: Columns | None = None) -> DataFrame:
-        """A whole table: its declared ``columns`` typed, then any other header column as text.
+    def all_columns(self, table: str, declared: Columns | None = None) -> Columns:
+        """The ``declared`` columns and then any other header column, as text.
 
         Without a declaration, the types are inferred from all values.
         """
-        if columns is None:
-            columns = self._inferred_columns(table)
-        extras = [name for name in self.column_names.get(table, []) if name not in columns]
-        return self.select(table, {**columns, **dict.fromkeys(extras, "string")})
+        if declared is None:
+            return self._inferred_columns(table)
+        extras = [name for name in self.column_names.get(table, []) if name not in declared]
+        return {**declared, **dict.fromkeys(extras, "string")}
+
+    def table(self, table: str, declared: Columns | None = None) -> DataFrame:
+        """A whole table with ``all_columns``.
+
+        SQL and Parquet ignore case, so a name that differs from an earlier one only in case gets a
+        number: ``Seller_ID`` after ``seller_id`` becomes ``Seller_ID_2``.
+        """
+        columns = self.all_columns(table, declared)
+        return self.select(table, columns).toDF(*_distinct_names(list(columns)))
 
     def cells(self) -> DataFrame:
         """``table_name``, ``column_name`` and ``text`` of every field.
@@ -117,19 +113,32 @@ class CsvExports:
             self.records.select("table_name", pairs)
             .withColumn("text", F.nullif("text", F.lit("")))
             .unionByName(self._header_cells(), allowMissingColumns=True)
+            .select("table_name", "column_name", "text")
             .where(F.col("column_name") != "")
         )
 
     def _header_cells(self) -> DataFrame:
-        return self.headers.select("table_name", F.explode_outer("header").alias("column_name"))
+        names = F.posexplode_outer("header").alias("position", "column_name")
+        return self.headers.select(*csv_text.ORIGIN, names)
 
     def _inferred_columns(self, table: str) -> Columns:
-        names = self.column_names[table]
+        names = self.column_names.get(table, [])
         inferred = infer_column_types(self.cells().where(F.col("table_name") == table))
         types = {row.column_name: row.inferred_type for row in inferred.collect()}
         return {name: types[name].replace("timestamp", "timestamp_ntz") for name in names}
 
 
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    taken, distinct = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in distinct:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other.lower() not in taken)
+            taken.add(name.lower())
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
 def _field(name: str) -> Column:
     position = F.array_position("header", name).cast("int")
     return F.nullif(F.get("fields", position - 1), F.lit(""))

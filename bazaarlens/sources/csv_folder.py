@@ -1,28 +1,24 @@
-"""Read CSV files from a file system when their headers differ from file to file.
+"""Read CSV files whose headers differ from file to file and whose fields may hold line breaks.
 
-Spark's CSV reader applies one schema by position. So one pass over the lines first sorts the
-files into layouts, and each layout then gets a reader of its own. The same pass finds out how
-each file can be divided among tasks, which depends on whether it has quoted line breaks.
+Spark's CSV reader applies one schema by position, and reads quoted line breaks only by giving a
+whole file to one task. So every file, whatever its size, is read as lines, in the blocks that Spark
+cuts it into. A window over the blocks tells which of them begin inside quotes, and the lines of a
+record are then grouped. Blocks without quoted line breaks are not shuffled.
 """
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping
-from dataclasses import dataclass
-from enum import Enum
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from bazaarlens.functions.aggregates import first_known
 from bazaarlens.functions.times import to_wall_clock
-from bazaarlens.operators.windows import with_preceding_sum
+from bazaarlens.operators.joins import lookup
 from bazaarlens.runtime import filesystem
-from bazaarlens.sources import csv_text
+from bazaarlens.runtime.scratch import materialize
+from bazaarlens.sources.csv_text import ORIGIN, closes_quote, ends_in_quotes, split_fields
 
 # File names of the usual one-file-per-table marketplace export.
 _EXPORT_FILE_NAMES = {
@@ -37,27 +33,6 @@ _EXPORT_FILE_NAMES = {
     "geolocation": "*geolocation_dataset.csv",
 }
 
-MAX_WHOLE_FILE_BYTES = 64 * 1024**2
-# Rejoining takes two shuffles, so it only pays for a file that would hold up one task for minutes.
-MAX_SINGLE_TASK_BYTES = 8 * 1024**3
-
-
-class Reader(Enum):
-    """The cheapest way to read a file correctly."""
-
-    LINES = "one record per line, so tasks can share the file"
-    RECORDS = "quoted line breaks, so one task streams the file"
-    WHOLE = "quoted line breaks and both LF and CRLF, where Spark's reader would settle on one"
-    REJOINED = "too large for either of those, so tasks share the lines and rejoin the records"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """What must be known about a file before it is read."""
-
-    header: tuple[str, ...]
-    reader: Reader
-
 
 def table_locations(spark: SparkSession, base_path: str, table: str) -> list[str]:
     """The table's CSV data: a folder ``<table>``, else ``<table>.csv``, else its export file."""
@@ -68,138 +43,115 @@ def table_locations(spark: SparkSession, base_path: str, table: str) -> list[str
     return []
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-
+def _read_lines(spark: SparkSession, table: str, locations: list[str]) -> DataFrame:
+    """Lines with their ``place`` and their effect on quoting. A file lands when it is modified.
 
-def _position() -> Column:
-    """Sorts the rows of a file as they stand in it, even if several tasks read the file."""
-    return F.array("_metadata.file_block_start", F.monotonically_increasing_id())
-
-
-def _without_marks(line: Column) -> Column:
-    """The line without a byte-order mark before it and the CR of a CRLF after it."""
-    line = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _unpaired_quote(line: Column) -> Column:
-    """1 for a line that opens or closes a quoted field with line breaks, else 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
-
-
-def _describe_files(lines: DataFrame) -> DataFrame:
-    """Per file with any text: its ``file_path``, ``header`` line and the name of its ``reader``."""
-    value, line = F.col("value"), F.col("line")
-    traits = lines.select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        _position().alias("position"),
-        _without_marks(value).alias("line"),
-        value.endswith("\r").alias("ends_in_crlf"),
-    ).withColumns(
-        {
-            "unpaired": _unpaired_quote(line),
-            # The line reader would cut at a lone CR and drop a record made of spaces.
-            "fragile": line.contains("\r") | ((line < "!") & line.rlike(r"\A[\x00-\x20]+\z")),
-            "stray_quote": (_unpaired_quote(line) == 1) & line.rlike('[^,"]"[^,"]'),
-        }
-    )
-    is_well_quoted = ~F.bool_or("stray_quote") & (F.sum("unpaired") % 2 == 0)
-    # A set of at most two flags. It also makes Spark hash this aggregation, not sort the lines.
-    is_mixed = F.size(F.collect_set("ends_in_crlf")) == 2
-    size = F.max("file_size")
-    reader = (
-        F.when((F.sum("unpaired") == 0) & ~F.bool_or("fragile"), Reader.LINES.name)
-        .when(is_mixed & (size <= MAX_WHOLE_FILE_BYTES), Reader.WHOLE.name)
-        .when((is_mixed | (size > MAX_SINGLE_TASK_BYTES)) & is_well_quoted, Reader.REJOINED.name)
-        .otherwise(Reader.RECORDS.name)
-    )
-    header = first_known(F.nullif(line, F.lit("")), "position")
-    return traits.groupBy("file_path").agg(header.alias("header"), reader.alias("reader")).dropna()
-
-
-def find_layouts(spark: SparkSession, locations: list[str]) -> dict[Layout, list[str]]:
-    """Group the non-empty files by layout. Only the file listing leaves the executors."""
-    layouts: dict[Layout, list[str]] = {}
-    for file in sorted(_describe_files(_read_lines(spark, locations)).collect()):
-        layout = Layout(tuple(next(csv.reader([file.header]))), Reader[file.reader])
-        layouts.setdefault(layout, []).append(filesystem.escape_glob(unquote(file.file_path)))
-    return layouts
-
-
-def read_records(spark: SparkSession, table: str, layouts: Mapping[Layout, list[str]]) -> DataFrame:
-    """The records of all files, each with its file's header. A file lands when it is modified."""
-    origin = [
+    A line either ``settles`` whether quotes are open at its end, ``flips`` what held at its
+    start, or leaves that as it was.
+    """
+    lines = spark.read.text(locations, lineSep="\n", recursiveFileLookup=True)
+    line, block_start = F.col("value"), F.col("_metadata.file_block_start")
+    return lines.select(
         F.lit(table).alias("table_name"),
         F.xxhash64("_metadata.file_path").alias("file_id"),
         to_wall_clock("_metadata.file_modification_time").alias("landed_at"),
-    ]
-    parts = [
-        _read_with_spark(spark, paths, origin, layout)
-        for layout, paths in layouts.items()
-        if layout.reader in (Reader.LINES, Reader.RECORDS)
-    ]
-    for reader, read in ((Reader.WHOLE, _read_whole_files), (Reader.REJOINED, _read_rejoined)):
-        paths = [path for layout in layouts if layout.reader is reader for path in layouts[layout]]
-        if paths:
-            parts.append(read(spark, paths, origin))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _read_with_spark(
-    spark: SparkSession, paths: list[str], origin: list[Column], layout: Layout
-) -> DataFrame:
-    columns = [f"_c{position}" for position in range(len(layout.header))]
-    # Spark warns of every file whose header differs from the schema, but needs distinct names.
-    is_usable = len({name.lower() for name in layout.header} - {"", "_metadata"}) == len(columns)
-    fields = [StructField(name, StringType()) for name in (layout.header if is_usable else columns)]
-    multi_line = layout.reader is Reader.RECORDS
-    rows = spark.read.csv(paths, StructType(fields), header=True, escape='"', multiLine=multi_line)
-    return rows.toDF(*columns).select(
-        *origin,
-        F.lit(list(layout.header)).alias("header"),
-        _position().alias("record_no"),
-        F.array(*columns).alias("fields"),
+        F.xxhash64("_metadata.file_path", block_start).alias("block"),
+        F.struct(block_start, F.monotonically_increasing_id().alias("line")).alias("place"),
+        line.alias("text"),
+        closes_quote(line).alias("closes"),
+        ends_in_quotes(line, starts_in_quotes=False).alias("opens"),
+        ends_in_quotes(line, starts_in_quotes=True).alias("stays_open"),
+    ).selectExpr(
+        "* EXCEPT (stays_open)",
+        "if(opens = stays_open, opens, NULL) AS settles",
+        "opens AND NOT stays_open AS flips",
     )
 
 
-def _read_whole_files(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
-    files = spark.read.text(paths, wholetext=True).select(*origin, F.col("value").alias("csv_text"))
-    return csv_text.split_records(files).withColumn("record_no", F.array(F.lit(0), "record_no"))
-
-
-def _read_rejoined(spark: SparkSession, paths: list[str], origin: list[Column]) -> DataFrame:
-    """Read lines in parallel and put together the records that span several of them.
-
-    Lines with an unpaired quote come in twos: the first and the last line of such a record. So
-    the number of them before a line tells whether it is part of one, and of which.
-    """
-    lines = _read_lines(spark, paths).select(*origin, _position().alias("record_no"), "value")
-    unpaired = _unpaired_quote(F.col("value"))
-    counted = with_preceding_sum(lines, "before", unpaired, ["record_no"], ["file_id"])
-    is_piece = (unpaired == 1) | (F.col("before") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct("record_no", "value")))["value"]
-    rejoined = (
-        counted.where(is_piece)
-        .groupBy("table_name", "file_id", "landed_at", F.expr("before div 2").alias("before"))
-        .agg(F.min("record_no").alias("record_no"), F.array_join(pieces, "\n").alias("value"))
+def _with_quoting(pieces: DataFrame, within: str, at_start: Column) -> DataFrame:
+    """Add ``in_quotes`` to lines or blocks: whether a field is open where the piece begins."""
+    so_far = Window.partitionBy(within).orderBy("place")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    parity = F.count_if("flips").over(so_far) % 2 == 1
+    settled = F.last(F.col("settles") != F.col("parity"), ignorenulls=True).over(earlier)
+    in_quotes = F.coalesce(settled, at_start) != (F.col("parity") != F.col("flips"))
+    return pieces.withColumn("parity", parity).withColumn("in_quotes", in_quotes)
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Per block, whether it starts in quotes, and its file's header and last closing quote."""
+    summaries = [
+        "min(place) AS place",
+        "min(place) FILTER (WHERE text NOT IN ('', '\\r')) AS first_text",
+        "max(place) FILTER (WHERE closes) AS last_close",
+        "bool_or(opens) AS opens",
+        "max(struct(place.line, settles)) FILTER (WHERE settles IS NOT NULL) AS settled",
+        "collect_list(place.line) FILTER (WHERE flips) AS flipping",
+    ]
+    is_odd = F.expr("size(filter(flipping, line -> line > coalesce(settled.line, -1))) % 2 = 1")
+    effect = {
+        "settles": F.col("settled.settles") != is_odd,
+        "flips": F.col("settled").isNull() & is_odd,
+    }
+    blocks = lines.groupBy("file_id", "block").agg(*map(F.expr, summaries))
+    file = Window.partitionBy("file_id")
+    return _with_quoting(blocks.withColumns(effect), "file_id", F.lit(False)).select(
+        "block",
+        F.col("in_quotes").alias("block_in_quotes"),
+        (F.col("in_quotes") | F.col("opens")).alias("has_breaks"),
+        F.min("first_text").over(file).alias("header_place"),
+        F.max("last_close").over(file).alias("last_close"),
     )
 
-    def without_empty_lines(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("value", _without_marks(F.col("value"))).where("value != ''")
 
-    # One row per file, so about as small as the list of paths.
-    headers = (
-        without_empty_lines(counted.where(F.col("record_no")[0] == 0))
-        .groupBy("file_id")
-        .agg(F.min("record_no").alias("header_no"), F.min_by("value", "record_no").alias("header"))
-        .withColumn("header", csv_text.split_fields(F.col("header")))
-    )
+def _join_pieces(pieces: DataFrame, within: str) -> DataFrame:
+    """Append each piece that begins in quotes to the one before it."""
+    starts = F.count_if(~F.col("in_quotes")).over(Window.partitionBy(within).orderBy("place"))
+    parts = F.collect_list(F.struct("place", "text", "is_header", "in_quotes", "goes_on"))
     return (
-        without_empty_lines(counted.where(~is_piece).unionByName(rejoined))
-        .join(F.broadcast(headers), "file_id")
-        .where(F.col("record_no") != F.col("header_no"))
-        .withColumn("fields", csv_text.split_fields(F.col("value")))
-        .drop("value", "before", "header_no")
+        pieces.withColumn("record", starts)
+        .groupBy(*dict.fromkeys([*ORIGIN, within]), "record")
+        .agg(F.sort_array(parts).alias("parts"))
+        .selectExpr(
+            *ORIGIN,
+            *[f"parts[0].{name} AS {name}" for name in ("place", "is_header", "in_quotes")],
+            "element_at(parts, -1).goes_on AS goes_on",
+            "array_join(parts.text, '\\n') AS text",
+        )
     )
+
+
+def _records_with_breaks(lines: DataFrame) -> DataFrame:
+    """Join lines within their block, and then the few pieces at the edges of blocks."""
+    ends_open = F.coalesce("settles", F.col("in_quotes") != F.col("flips"))
+    quoting = {
+        "in_quotes": F.col("in_quotes") & F.expr("(place <= last_close) IS TRUE"),
+        "goes_on": ends_open & F.expr("(place < last_close) IS TRUE"),
+    }
+    lines = _with_quoting(lines, "block", F.col("block_in_quotes")).withColumns(quoting)
+    pieces = materialize(_join_pieces(lines, "block"), "csv-pieces")
+    is_cut = F.col("in_quotes") | F.col("goes_on")
+    return pieces.where(~is_cut).union(_join_pieces(pieces.where(is_cut), "file_id"))
+
+
+def read_files(
+    spark: SparkSession, locations: Mapping[str, list[str]]
+) -> tuple[DataFrame, DataFrame]:
+    """The headers and the records of the files of each table. The files are read once."""
+    tables = [_read_lines(spark, table, places) for table, places in locations.items()]
+    lines = materialize(reduce(DataFrame.union, tables), "csv-lines")
+    blocks = materialize(_describe_blocks(lines), "csv-blocks")
+    lines = lookup(lines, blocks, "block").withColumn("is_header", F.expr("place <=> header_place"))
+
+    columns = [*ORIGIN, "place", "is_header", "text"]
+    records = lines.where("NOT has_breaks").select(*columns)
+    if not blocks.where("has_breaks").isEmpty():
+        records = records.union(_records_with_breaks(lines.where("has_breaks")).select(*columns))
+    text = F.expr("if(endswith(text, '\\r'), left(text, length(text) - 1), text)")
+    records = records.withColumn("text", text).where("text != ''")
+
+    fields = split_fields(F.col("text"))
+    headers = materialize(records.where("is_header").select(*ORIGIN, fields.alias("header")), "csv")
+    body = lookup(records.where("NOT is_header"), headers.select("file_id", "header"), "file_id")
+    record_no = F.col("place").alias("record_no")
+    return headers, body.select(*ORIGIN, "header", record_no, fields.alias("fields"))

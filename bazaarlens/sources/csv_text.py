@@ -1,19 +1,44 @@
-"""Split CSV files that are held as text, one file per row, into headers and records."""
+"""The CSV grammar, as column expressions over a whole file, a record or a line.
+
+A quote opens a field only at the field's start, and only if a later quote closes it. Any other
+quote is plain text. Records end in LF or CRLF, in any mixture.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORIGIN = ("table_name", "file_id", "landed_at")
+
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+
+
+def _matches(line: Column, pattern: str) -> Column:
+    return line.contains('"') & line.rlike(rf"\A{pattern}")
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a quoted field that is open at the start of the line ends in it."""
+    return _matches(line, f'{_QUOTED}"')
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is open at the end of the line."""
+    if starts_in_quotes:
+        return ~closes_quote(line) | _matches(line, f'{_QUOTED}"[^,]*+,{_LEFT_OPEN}')
+    return _matches(line, _LEFT_OPEN)
 
 
 def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    parts = rf'(?s)\A(?:"({_QUOTED})")?+(.*)'
+    quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(quoted, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
@@ -30,17 +55,16 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def split_headers(files: DataFrame) -> DataFrame:
-    """One row per file: ``table_name`` and ``header``, the array of its column names."""
-    return _with_header(files).select("table_name", "header")
+    """For files held as ``csv_text``, one per row: ``header``, the array of its column names."""
+    return _with_header(files).select(*ORIGIN, "header")
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record, with the ``header`` of its file and its own ``fields``. No shuffle."""
     records = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD)), "")
-    origin = ["table_name", "file_id", "landed_at", "header"]
     return (
         _with_header(files)
-        .select(*origin, F.posexplode(records).alias("record_no", "record"))
+        .select(*ORIGIN, "header", F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .select(*origin, "record_no", split_fields(F.col("record")).alias("fields"))
+        .select(*ORIGIN, "header", "record_no", split_fields(F.col("record")).alias("fields"))
     )

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -9,12 +10,10 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from bazaarlens.operators.inference import infer_column_types
 from bazaarlens.plans import ingestion, reports
+from bazaarlens.runtime.scratch import materialize
 from bazaarlens.schemas import BATCH_TABLES
 from bazaarlens.sources import csv_folder
 from bazaarlens.sources.csv_exports import CsvExports, read_csv_table
@@ -42,12 +41,20 @@ def in_files(spark, folder, texts):
     return CsvExports.from_files(spark, {"t": [str(folder)]})
 
 
-def in_huge_files(spark, folder, texts):
-    with mock.patch.multiple(csv_folder, MAX_WHOLE_FILE_BYTES=0, MAX_SINGLE_TASK_BYTES=0):
+def in_tiny_blocks(spark, folder, texts):
+    """Files that are cut between tasks as huge ones are."""
+    blocks = {"spark.sql.files.maxPartitionBytes": str(max(5, sum(map(len, texts)) // 16))}
+    read_lines = csv_folder._read_lines
+
+    def read_in_blocks(*arguments):
+        with session_settings(spark, blocks):
+            return materialize(read_lines(*arguments), "test")
+
+    with mock.patch.object(csv_folder, "_read_lines", read_in_blocks):
         return in_files(spark, folder, texts)
 
 
-every_source = pytest.mark.parametrize("source", [in_landing_table, in_files, in_huge_files])
+every_source = pytest.mark.parametrize("source", [in_landing_table, in_files, in_tiny_blocks])
 
 
 def parse(text):
@@ -57,25 +64,27 @@ def parse(text):
     return header, [{k: v for k, v in zip(header, record) if v} for record in records]
 
 
-@st.composite
-def csv_texts(draw):
-    field = st.text('ab ,"\\\n\r#é\U0001f600', max_size=5)
-    header = draw(st.lists(st.sampled_from(["x", "y", "z", "w,"]), min_size=1, unique=True))
-    line_end = draw(st.sampled_from(["\n", "\r\n"]))
-    text = io.StringIO()
-    quoting = draw(st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
-    writer.writerows([header, *draw(st.lists(st.lists(field, max_size=5), max_size=6))])
-    body = text.getvalue().removesuffix(draw(st.sampled_from(["", line_end])))
-    return draw(st.sampled_from(["", "\ufeff"])) + body
+def random_csv(draw: random.Random, records: int) -> str:
+    """Quoted and plain fields, stray quotes, text after a closing quote and mixed line ends."""
+
+    def field():
+        plain = "".join(draw.choices('ab "\\#é\U0001f600', k=draw.randrange(4))).lstrip('"')
+        quoted = "".join(draw.choices(["a", ",", '""', "\n", "\r\n", "\r"], k=draw.randrange(6)))
+        return draw.choice([plain, f'"{quoted}"', f'"{quoted}"{plain}'])
+
+    lines = [draw.sample(["x", '"y"', "z", '"w,\n"'], draw.randint(1, 4))]
+    lines += [[field() for _ in range(draw.randrange(5))] for _ in range(records)]
+    text = "".join(draw.choice(["\n", "\r\n"]) + ",".join(line) for line in lines)
+    start = draw.choice(["", "\ufeff", "\n", "\ufeff\r\n"])
+    return start + text.lstrip() + draw.choice(["", "\n", "\r\n", "\r"])
 
 
 @every_source
-@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(texts=st.lists(csv_texts(), min_size=12, max_size=12))
-def test_any_file_reads_as_python_reads_it(spark, tmp_path_factory, source, texts):
-    names = ["x", "y", "z", "w,"]
-    exports = source(spark, tmp_path_factory.mktemp("csv"), texts)
+@pytest.mark.parametrize("files, records", [(1, 12), (2, 25), (60, 8), (1, 3000)])
+def test_any_file_reads_as_python_reads_it(spark, tmp_path, source, files, records):
+    draw, names = random.Random(records), ["x", "y", "z", "w,\n"]
+    texts = [random_csv(draw, records) for _ in range(files)]
+    exports = source(spark, tmp_path, texts)
     expected = [tuple(map(record.get, names)) for text in texts for record in parse(text)[1]]
     assert Counter(rows(exports.select("t", dict.fromkeys(names, "string")))) == Counter(expected)
 
@@ -120,43 +129,40 @@ def test_one_misfit_in_any_file_decides_the_type(spark, tmp_path, source):
     ]
 
 
-def test_a_file_without_declared_columns_gets_inferred_types(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("at,id,note\n2023-01-01 10:00:00,1,x\n,2,3\n")
+def test_a_file_without_declared_columns_gets_inferred_types_in_header_order(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("when,id,note\n2023-01-01 10:00:00,1,x\n,2,3\n")
     sales = read_csv_table(spark, str(tmp_path / "sales.csv"))
-    assert sales.dtypes == [("at", "timestamp_ntz"), ("id", "int"), ("note", "string")]
+    assert sales.dtypes == [("when", "timestamp_ntz"), ("id", "int"), ("note", "string")]
     assert rows(sales) == [(datetime(2023, 1, 1, 10), 1, "x"), (None, 2, "3")]
 
 
-def test_a_large_file_is_split_and_only_needed_columns_are_parsed(spark, tmp_path):
-    lines = "".join(f'"x, {number}",{number}\n' for number in range(5000))
-    (tmp_path / "big.csv").write_text("note,id\n" + lines)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        ids = read_csv_table(spark, str(tmp_path), {"id": "int"}).select("id")
-        assert ids.rdd.getNumPartitions() > 5
-        assert "ReadSchema: struct<id:string>" in physical_plan(ids)
-        assert sorted_rows(ids) == [(number,) for number in range(5000)]
+def test_a_file_without_quoted_breaks_is_split_and_not_shuffled(spark, tmp_path):
+    text = "note,id\n" + "".join(f'"x, {number}",{number}\n' for number in range(5000))
+    exports = in_tiny_blocks(spark, tmp_path, [text])
+    assert exports.records.select("record_no.file_block_start").distinct().count() >= 16
+    ids = exports.select("t", {"id": "int"})
+    assert "hashpartitioning" not in physical_plan(ids)
+    assert sorted_rows(ids) == [(number,) for number in range(5000)]
 
 
-def test_records_with_line_breaks_survive_being_cut_between_tasks(spark, tmp_path):
-    records = [(number, 'a "b",\n\n' * (number % 4) ** 5 + "end") for number in range(200)]
-    text = io.StringIO()
-    csv.writer(text).writerows([("id", "comment"), *records])
-    small_tasks = {
-        "spark.sql.files.maxPartitionBytes": "1500",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, small_tasks):
-        comments = in_huge_files(spark, tmp_path, [text.getvalue()]).table("t", {"id": "int"})
-        assert comments.select(F.spark_partition_id()).distinct().count() > 4
-        assert sorted_rows(comments) == records
+@every_source
+def test_stray_and_unclosed_quotes_do_not_swallow_the_following_records(spark, tmp_path, source):
+    texts = [
+        'id,name\r\n1,pipe 5"\n2,bolt\n3,nut\n4,nail 7"\n',
+        'id,name\r\n5,5" pipe\n6,"a\nb"\n7,nut\n8,z\r\n',
+        'id,name\n9,"c\nd","open\n10,""\n11,e""\n',
+        'id,name\n12,"never closed\n13,f',
+        "",
+    ]
+    names = ['pipe 5"', "bolt", "nut", 'nail 7"', '5" pipe', "a\nb", "nut", "z"]
+    names += ["c\nd", None, 'e""', '"never closed', "f"]
+    loaded = source(spark, tmp_path, texts).table("t", {"id": "int"})
+    assert sorted_rows(loaded) == list(enumerate(names, 1))
 
 
-@every_source
-def test_a_stray_quote_does_not_swallow_the_following_records(spark, tmp_path, source):
-    text = 'id,name\n1,5" pipe\n2,"a\nb"\n3,7" nail\n'
-    exports = source(spark, tmp_path, [text])
-    expected = [(1, '5" pipe'), (2, "a\nb"), (3, '7" nail')]
-    assert sorted_rows(exports.table("t", {"id": "int"})) == expected
+def test_there_is_no_limit_to_header_names(spark, tmp_path):
+    names = [f"c{number}" for number in range(12_000)]
+    assert in_landing_table(spark, tmp_path, [",".join(names)]).column_names == {"t": names}
 
 
 def has_value(text, kind):
@@ -198,6 +204,13 @@ def test_header_only_files_count_and_unknown_tables_do_not(spark, tmp_path):
     assert sorted_rows(report) == [("sellers", column, 0, 0) for column in columns]
 
 
+def test_an_extra_column_that_differs_in_case_can_be_queried_and_stored(spark, tmp_path):
+    files = [{"table_name": "sellers", "csv_text": "seller_id,Seller_ID,seller_id_2\na,b,c"}]
+    ingestion.load_csv_tables(spark, write_tables(tmp_path, csv_files=files), f"{tmp_path}/out")
+    loaded = spark.sql("SELECT seller_id, Seller_ID_3, seller_id_2 FROM sellers")
+    assert rows(loaded) == [("a", "b", "c")]
+
+
 def test_reports_run_on_csv_exports_as_on_parquet(spark, tmp_path):
     data_dir = sample_dir("sf0.001")
     files = {"shop_orders": "shop_orders.csv", "order_reviews": "my_order_reviews_dataset.csv"}
