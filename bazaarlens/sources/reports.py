@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.concurrency import run_concurrently
@@ -16,6 +17,12 @@ BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
+def _without_exponent(number: Column) -> Column:
+    """A double as text. Spark would write those from ten million on as ``1.0E7``."""
+    digits = F.regexp_replace(number.cast("decimal(38,10)").cast("string"), r"(?<!\.)0+$", "")
+    return F.when(F.abs(number).between(1e7, 1e27), digits).otherwise(number.cast("string"))
+
+
 def write_report(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write ``report`` to the folder ``<output_dir>/<name>`` and return it as read back.
 
@@ -27,7 +34,10 @@ def write_report(report: DataFrame, output_dir: str | None, name: str) -> DataFr
     path = filesystem.join(output_dir or scratch_folder(spark, "reports"), name)
     filesystem.check_replaceable(spark, path)
     first, *others = report.columns
-    report.toDF(BYTE_ORDER_MARK + first, *others).write.csv(
+    numbered = report.toDF(*[f"c{position}" for position in range(len(report.columns))])
+    doubles = [column for column, kind in numbered.dtypes if kind == "double"]
+    spelled = numbered.withColumns({column: _without_exponent(F.col(column)) for column in doubles})
+    spelled.toDF(BYTE_ORDER_MARK + first, *others).write.csv(
         path,
         mode="overwrite",
         emptyValue="",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.plans import baseline, ingestion, publishing
-from bazaarlens.runtime.scratch import materialize, shared_folder
+from bazaarlens.runtime.scratch import materialize, shared_folder, temporary_tables
 from bazaarlens.sources.reports import write_report, write_reports
 from bazaarlens.sources.stored_table import StoredTable
 from tests.support import rows, sample_dir, sorted_rows, write_tables
@@ -25,6 +25,14 @@ def test_every_report_file_has_a_mark_and_a_header_and_text_survives(spark, tmp_
     assert all(file.read_bytes().startswith(b"\xef\xbb\xbfname,revenue\n") for file in files)
 
 
+def test_large_amounts_are_written_without_an_exponent(spark, tmp_path):
+    spellings = ["12345678.91", "-10000000.0", "98765432109876.5", "0.5", "NaN", "1.0E300"]
+    report = spark.createDataFrame([(float(text),) for text in spellings], "revenue double")
+    write_report(report.coalesce(1), str(tmp_path), "sales")
+    [file] = (tmp_path / "sales").glob("*.csv")
+    assert file.read_text().splitlines()[1:] == spellings
+
+
 def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     (tmp_path / "sales").mkdir()
     (tmp_path / "sales" / "notes.txt").write_text("keep me")
@@ -132,6 +140,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(shared)
 
 
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with temporary_tables(spark, "test") as store:
+        file = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
