@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.aggregates import decimal_mean, rounded_ratio
 from bazaarlens.functions.delivery import is_delivered, is_late
 from bazaarlens.functions.money import repeated, sum_amount, sum_cents, to_amount
-from bazaarlens.operators.joins import hot_keys, lookup
+from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.windows import above_mean
 from bazaarlens.runtime.scratch import materialize
 
@@ -29,61 +29,49 @@ def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> Da
     )
 
 
-def _bundle_reviews(reviews: DataFrame, hot_orders: list[str]) -> DataFrame:
-    """Reduce reviews to rows from which a seller's distinct review ids can be added up.
-
-    One id can be on several orders. It is counted in the ``home_ids`` of just one of them, its
-    ``home``, which is a hot order if it has one. Each order becomes one row of counts, plus one
-    row per ``guest_id`` that it has but is not home to. So a hot order stays a single row.
-    """
-    reviews = reviews.select("order_id", "review_id", "review_score").dropna(subset="order_id")
-    links = reviews.select("order_id", "review_id").dropna()
-    order_id = F.col("order_id")
-    hot_order_id = F.when(order_id.isin(hot_orders), order_id)
-    ids = links.groupBy("review_id").agg(
-        F.coalesce(F.min(hot_order_id), F.min(order_id)).alias("home"),
-        (F.min(order_id) != F.max(order_id)).alias("is_shared"),
-    )
-    ids = materialize(ids, "review-ids")
-    counts = (
-        reviews.unionByName(ids.withColumnRenamed("home", "order_id"), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.count_if(F.col("is_shared").isNull()).alias("review_rows"),
-            F.sum("review_score").alias("score_total"),
-            F.count("review_score").alias("score_count"),
-            F.count("is_shared").alias("home_ids"),
-            F.when(F.bool_or("is_shared"), order_id).alias("home"),
-        )
+def _reviewed_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per seller and reviewed order, with its price and the totals of its reviews."""
+    per_order = reviews.groupBy("order_id").agg(
+        F.count("*").alias("review_rows"),
+        F.sum("review_score").alias("score_total"),
+        F.count("review_score").alias("score_count"),
     )
-    guests = (
-        lookup(links, ids.where("is_shared"), "review_id", "inner")
-        .where(order_id != F.col("home"))
-        .select("order_id", "home", F.col("review_id").alias("guest_id"))
-        .distinct()
+    return (
+        lookup(items, per_order, "order_id", "inner")
+        .groupBy("seller_id", *per_order.columns)
+        .agg(sum_cents("price").alias("cents"))
+        # A null seller is a seller too, so joins use a key that is never null.
+        .withColumn("seller", F.concat_ws(":", F.lit(""), "seller_id"))
     )
-    return counts.unionByName(guests, allowMissingColumns=True)
 
 
-def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller, the totals over all pairs of its orders and their reviews, without the pairs."""
-    hot_orders = hot_keys(items.select("order_id").union(reviews.select("order_id")), "order_id")
-    sums = [F.sum(name).alias(name) for name in ("cents", "score_total", "score_count")]
+def _distinct_review_ids(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per ``seller``, the distinct review ids of its orders, without pairing sellers with ids.
+
+    An id that is on several orders has its ``home`` in the one with the most sellers. An order
+    counts the ids that it is home to in one row. Its other ids are merged into one row for each
+    set of orders that they are on, which a checksum of that set identifies.
+    """
+    crowds = sales.groupBy("order_id").agg(F.count("*").alias("sellers"))
+    reviews = reviews.select("order_id", "review_id").dropna()
+    links = lookup(reviews, crowds, "order_id", "inner").distinct()
+    checksum = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)]
+    ids = links.groupBy("review_id").agg(
+        F.max(F.struct("sellers", "order_id"))["order_id"].alias("home"),
+        F.struct(*checksum).alias("order_set"),
+    )
+    guest_set = F.when(F.col("order_id") != F.col("home"), F.col("order_set")).alias("guest_set")
+    housed = lookup(links, ids, "review_id", "inner", keys_from=reviews)
+    bundles = housed.groupBy("order_id", "home", guest_set).count()
     return (
-        items.groupBy("seller_id", "order_id")
-        .agg(sum_cents("price").alias("cents"))
-        .join(_bundle_reviews(reviews, hot_orders), "order_id")
-        .withColumn("cents", repeated("cents", "review_rows"))
-        .groupBy("seller_id", "home")
-        .agg(
-            *sums,
-            F.count("review_rows").alias("orders"),
-            # A seller of the home order has all its ids already; any other only has the guests.
-            F.coalesce(F.sum("home_ids"), F.count_distinct("guest_id")).alias("ids"),
-        )
-        .groupBy("seller_id")
-        .agg(*sums, F.sum("orders").alias("order_count"), F.sum("ids").alias("review_count"))
-        .withColumn("avg_review", rounded_ratio(F.col("score_total"), F.col("score_count")))
+        sales.join(bundles, "order_id")
+        .select("seller", "home", "guest_set", "count")
+        .distinct()
+        .groupBy("seller", "home")
+        # A seller of the home order has all its ids already; any other only has the guests.
+        .agg(F.expr("coalesce(max(if(guest_set IS NULL, count, NULL)), sum(count)) AS ids"))
+        .groupBy("seller")
+        .agg(F.sum("ids").alias("review_count"))
     )
 
 
@@ -95,11 +83,19 @@ def high_revenue_low_rating_sellers(
     Revenue is weighted by reviews: an order with three review rows counts three times and an
     unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
     """
-    totals = materialize(_reviewed_seller_totals(items, reviews), "seller-totals")
+    sales = materialize(_reviewed_sales(items, reviews), "reviewed-sales")
+    totals = sales.groupBy("seller", "seller_id").agg(
+        F.count("*").alias("order_count"),
+        F.sum(repeated("cents", "review_rows")).alias("cents"),
+        rounded_ratio(F.sum("score_total"), F.sum("score_count")).alias("avg_review"),
+    )
+    at_risk = materialize(above_mean(totals, "cents").where(F.col("avg_review") < below), "sellers")
+    their_sales = lookup(sales, at_risk.select("seller"), "seller", "inner")
     revenue = to_amount("cents").alias("revenue")
     return (
-        above_mean(totals, "cents")
-        .where((F.col("avg_review") < below) & (F.col("review_count") >= min_reviews))
+        at_risk.join(_distinct_review_ids(their_sales, reviews), "seller", "left")
+        .fillna({"review_count": 0})
+        .where(F.col("review_count") >= min_reviews)
         .select("seller_id", "order_count", revenue, "review_count", "avg_review")
         .orderBy(F.desc("revenue"), "seller_id")
     )
