@@ -11,6 +11,7 @@ from bazaarlens.functions.money import sum_amount, sum_cents, to_amount
 from bazaarlens.functions.times import month_label, month_start
 from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.windows import previous, share_of_total
+from bazaarlens.runtime.scratch import materialize
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -90,7 +91,8 @@ def product_monthly_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def top_product_trends(orders: DataFrame, items: DataFrame, n: int = 5) -> DataFrame:
     """The monthly series of the ``n`` products with the highest revenue, with a short label."""
-    months = _product_months(orders, items.where(F.col("product_id").isNotNull()))
+    sold = items.where(F.col("product_id").isNotNull())
+    months = materialize(_product_months(orders, sold), "product-months")
     leaders = (
         months.groupBy("product_id")
         .agg(sum_or_zero("cents").alias("total_cents"))

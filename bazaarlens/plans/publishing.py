@@ -25,6 +25,13 @@ _CONTROL_COLUMNS = {
     "review_by_delivery_speed": "total_orders",
 }
 
+_SHARED_COLUMNS = {
+    "shop_orders": ("order_id", "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE),
+    "shop_customers": ("customer_id", "customer_unique_id", "customer_state"),
+    "order_items": ("order_id", "product_id", "seller_id", "price"),
+    "order_reviews": ("order_id", "review_id", "review_score"),
+}
+
 LEADING_SELLERS_SQL = """
 SELECT leader.seller_state, leader.seller_id, seller.seller_city, leader.revenue, state.late_rate
 FROM top_sellers_by_state AS leader
@@ -37,12 +44,14 @@ WHERE leader.ranking = 1
 def _business_reports(
     tables: Tables, share: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each of the ten reports. ``share`` is applied to their common steps."""
-    essentials = ("order_id", "customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
-    orders = share(tables.orders.select(*essentials))
+    """A builder for each of the ten reports. ``share`` is applied to what several of them read."""
+    loads = {
+        name: partial(share, tables.typed(name).select(*columns))
+        for name, columns in _SHARED_COLUMNS.items()
+    }
+    orders, people, items, reviews = run_concurrently(tables.spark, loads).values()
     paid = share(revenue.paid_orders(orders, tables.payments).drop("order_id", DELIVERY, ESTIMATE))
-    spending = share(customers.person_spending(paid, tables.customers))
-    items, reviews, people = tables.items, tables.reviews, tables.customers
+    spending = share(customers.person_spending(paid, people))
     reports = [
         partial(revenue.monthly_revenue_growth, paid),
         partial(catalog.category_revenue_share, items, tables.products, tables.translation),
@@ -63,7 +72,7 @@ def business_report_suite(
 ) -> DataFrame:
     """Write the ten business reports as CSV, each to its own folder, from one load of the tables.
 
-    Order times are parsed once and payments are summed once; the reports then run side by side.
+    Each table is read and typed once, and payments are summed once; the reports run side by side.
     Returns each report's row count and control total as read back, to check a delivery against.
     """
     output_dir = output_dir or scratch_folder(spark, "reports")
