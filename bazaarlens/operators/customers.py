@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.functions.money import to_amount
+from bazaarlens.functions.aggregates import percentage
+from bazaarlens.functions.delivery import PURCHASE
+from bazaarlens.functions.money import sum_cents, to_amount
+from bazaarlens.functions.times import month_label, month_start
+from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.windows import above_mean, share_of_total
 
 PERSON = "customer_unique_id"
@@ -49,3 +53,39 @@ def segment_mix(segments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("customer_count"))
         .withColumn("percentage", share_of_total("customer_count", places=1))
     )
+
+
+def customer_cohort_retention(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """People by the month of their first purchase, and how many of them buy in each later month.
+
+    Every status counts, paid or not. Orders are reduced to one row per person and month first, so
+    no window is longer than the calendar, even for a reseller.
+    """
+    paid = payments.groupBy("order_id").agg(sum_cents("payment_value").alias("cents"))
+    dated = orders.select("order_id", "customer_id", month_start(PURCHASE).alias("month")).dropna()
+    people = customers.select("customer_id", PERSON).dropna()
+    bought = lookup(dated.join(paid, "order_id", "left"), people, "customer_id", "inner", orders)
+    months_since = F.expr("12 * (year(month) - year(first)) + month(month) - month(first)")
+    return (
+        bought.groupBy(PERSON, "month")
+        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
+        .withColumn("first", F.min("month").over(Window.partitionBy(PERSON)))
+        .groupBy(month_label("first").alias("cohort_month"), months_since.alias("months_since"))
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.sum("orders").alias("order_count"),
+            to_amount(F.sum("cents")).alias("revenue"),
+        )
+        .select(
+            "cohort_month",
+            "months_since",
+            F.max("active_customers").over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+            "active_customers",
+            "order_count",
+            "revenue",
+        )
+        .withColumn("retention_rate", percentage("active_customers", "cohort_size"))
+        .orderBy("cohort_month", "months_since")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import percentage
+from bazaarlens.operators.joins import lookup
 from bazaarlens.runtime.scratch import materialize
 
 
@@ -72,3 +73,16 @@ def with_preceding_sum(
         .withColumn(into, F.col("_offset") + sum_before(range_key, order_by))
         .select(*rows.columns, into)
     )
+
+
+def lower_medians(
+    rows: DataFrame, groups: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
+    """The exact lower median of ``value`` in groups of any size; ``weight`` counts a row again."""
+    total_weight = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.groupBy(*groups, value).agg(total_weight.alias("_rows"))
+    ranked = with_preceding_sum(counts, "_below", F.col("_rows"), [value], groups)
+    ranked = materialize(ranked.withColumn("_group", F.to_json(F.struct(*groups))), "ranks")
+    totals = ranked.groupBy("_group").agg(F.sum("_rows").alias("_total"))
+    lower_half = lookup(ranked, totals, "_group", "inner").where("2 * _below < _total")
+    return lower_half.groupBy(*groups).agg(F.max(value).alias(value))

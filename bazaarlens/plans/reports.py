@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaarlens.operators import catalog, customers, delivery, revenue, sellers
+from bazaarlens.operators import baskets, catalog, customers, delivery, distance, revenue, sellers
 from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming.events import order_events
 from bazaarlens.streaming.transport import read_messages
@@ -91,6 +91,11 @@ def top_product_trends(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return catalog.top_product_trends(tables.orders, tables.items, n)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share two orders or more, with confidence and lift, to recommend."""
+    return baskets.products_bought_together(Tables(spark, data_dir).items)
+
+
 def above_average_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who have spent more than the mean person."""
     return customers.above_average_customers(_spending(spark, data_dir))
@@ -115,6 +120,12 @@ def segment_mix(
     return customers.segment_mix(customer_segments(spark, data_dir, vip, regular))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in every later month, and for how much."""
+    tables = Tables(spark, data_dir)
+    return customers.customer_cohort_retention(tables.orders, tables.customers, tables.payments)
+
+
 def top_sellers_by_state(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The sellers with the highest item revenue in each state, three by default."""
     tables = Tables(spark, data_dir)
@@ -163,6 +174,15 @@ def route_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100) -> DataFrame:
+    """Freight and delivery time by the distance between an item's seller and its customer."""
+    tables = Tables(spark, data_dir)
+    places = distance.zip_places(tables.typed("geolocation"))
+    return distance.delivery_by_distance(
+        places, tables.sellers, tables.customers, tables.orders, tables.items, band_km
+    )
+
+
 def delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days by customer state."""
     tables = Tables(spark, data_dir)

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.cli import jobs
-from bazaarlens.operators import carts, sellers
+from bazaarlens.operators import baskets, carts, sellers
 from bazaarlens.operators.joins import hot_keys, lookup
 from bazaarlens.operators.windows import with_preceding_sum
-from bazaarlens.plans import features, reports
+from bazaarlens.plans import features, publishing, reports
 from bazaarlens.runtime.sizing import spread_for_parsing
+from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming import events
 from bazaarlens.streaming.transport import read_messages
 from tests.support import physical_plan, rows, sample_dir, session_settings, sorted_rows
@@ -97,6 +98,51 @@ def test_an_order_with_many_sellers_and_reviews_is_not_expanded_into_pairs(spark
     assert rows(report) == [("0", 2, 2.0 * (size + 1), size, 3.0)]
 
 
+def test_two_orders_with_the_same_sellers_and_reviews_are_not_expanded_either(spark):
+    size = 100_000
+    ids = spark.range(size).withColumn("order_id", F.explode(F.lit(["a", "b"])))
+    items = ids.selectExpr("order_id", "string(id) AS seller_id", "if(id = 0, 1D, 2D) AS price")
+    reviews = ids.selectExpr("order_id", "string(id) AS review_id", "3D AS review_score")
+    report = sellers.high_revenue_low_rating_sellers(items, reviews).drop("seller_id")
+    assert rows(report.groupBy(*report.columns).count()) == [(2, 4.0 * size, size, 3.0, size - 1)]
+
+
+def test_huge_baskets_make_only_the_pairs_that_they_share(spark):
+    def basket(order_id, start, end):
+        products = spark.range(start, end)
+        return products.selectExpr(f"'{order_id}' AS order_id", "string(id) AS product_id")
+
+    items = basket("a", 0, 100_000).union(basket("b", 99_700, 200_000)).union(basket("c", 0, 2))
+    pairs = baskets.products_bought_together(items)
+    assert rows(pairs.groupBy("pair_orders", "lift").count()) == [(2, 1.5, 300 * 299 // 2 + 1)]
+
+
+@pytest.mark.parametrize(
+    "job, names",
+    [
+        (reports.top_product_trends, ["order_items"]),
+        (publishing.business_report_suite, ["order_items", "order_reviews", "shop_orders"]),
+    ],
+)
+def test_the_large_tables_are_read_once(spark, monkeypatch, job, names):
+    data_dir, read = sample_dir("sf0.001"), Tables.declared
+    sizes = {name: read(Tables(spark, data_dir), name).count() for name in names}
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in names}
+
+    def counted(tables, name):
+        def count(batches):
+            for batch in batches:
+                rows_read[name].add(len(batch))
+                yield batch
+
+        source = read(tables, name)
+        return source.mapInArrow(count, source.schema) if name in names else source
+
+    monkeypatch.setattr(Tables, "declared", counted)
+    job(spark, data_dir).collect()
+    assert {name: counter.value for name, counter in rows_read.items()} == sizes
+
+
 def test_a_very_long_cart_keeps_every_line_in_order(spark):
     numbers = range(-carts.LINES_PER_BLOCK - 5, 5 * carts.LINES_PER_BLOCK)
     lines = spark.range(numbers.start, numbers.stop).repartition(7).selectExpr(
