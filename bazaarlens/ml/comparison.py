@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.ml.evaluation import classification_metrics, mark_best, roc_auc
 from bazaarlens.ml.training import (
+    MAX_TRAIN_ROWS,
     candidate_classifiers,
     fit_pipelines,
     with_prediction,
@@ -73,7 +74,8 @@ def compare_models(
     test: DataFrame,
     classifiers: Mapping[str, Estimator] | None = None,
     features: FeatureSet = ALL_FEATURES,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> Comparison:
     """Fit ``classifiers``, by default the four candidates, on ``train`` and score ``test``."""
-    models = fit_pipelines(train, classifiers or candidate_classifiers(), features)
+    models = fit_pipelines(train, classifiers or candidate_classifiers(), features, max_train_rows)
     return Comparison(models, _score_with_each(models, test))

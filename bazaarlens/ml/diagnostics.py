@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import rounded_mean
@@ -65,3 +65,10 @@ def sample_predictions(predictions: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` predictions with the lowest order ids, beside the features that explain them."""
     outcome = ("order_id", "review_score", "label", "prediction")
     return predictions.select(*outcome, *EXPLANATORY_FEATURES).orderBy("order_id").limit(n)
+
+
+def samples_per_model(predictions: DataFrame, n: int = 10) -> DataFrame:
+    """Each ``model``'s rows with the ``n`` lowest order ids; cut before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("model").orderBy("order_id"))
+    lowest = predictions.withColumn("place", place).where(F.col("place") <= n)
+    return lowest.drop("place").orderBy("model", "order_id")

@@ -2,49 +2,73 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.operators.windows import with_preceding_sum
+from bazaarlens.ml.category_indexer import CategoryIndexer
+from bazaarlens.ml.vectors import FeatureSet
+from bazaarlens.operators.windows import lower_medians
 from bazaarlens.runtime.scratch import materialize
 
 
-def _as_table(spark: SparkSession, terms: Mapping[str, float]) -> DataFrame:
-    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
-    return spark.createDataFrame(pa.table([list(terms), list(terms.values())], schema=schema))
-
-
-def _lower_medians(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The exact lower median of each feature that has a value."""
-    values = (
-        cells.unpivot("count", list(features), "feature", "value")
-        .dropna()
-        .groupBy("feature", "value")
-        .agg(F.sum("count").alias("count"))
-    )
-    ranked = with_preceding_sum(values, "below", F.col("count"), ["value"], ["feature"])
-    totals = ranked.groupBy("feature").agg(F.sum("count").alias("total"))
-    lower_half = ranked.join(totals, "feature").where(2 * F.col("below") < F.col("total"))
-    return dict(lower_half.groupBy("feature").max("value").collect())
-
-
-def _deviations(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """The population deviation of each feature that varies, under weights that add up to 1."""
-    weight = F.col("weight")
-    variances = [
-        F.when(
-            F.min(value) < F.max(value), F.sum(weight * value * value) - F.sum(weight * value) ** 2
-        )
-        for value in map(F.col, features)
+@dataclass(frozen=True)
+class EffectModel:
+    """A fitted pipeline, and the ``medians`` that it measures its numeric features from."""
+
+    pipeline: PipelineModel
+    medians: Mapping[str, float]
+
+
+def _medians(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    values = cells.unpivot("count", list(features), "feature", "value").dropna()
+    found = lower_medians(values, ["feature"], "value", F.col("count")).collect()
+    return dict.fromkeys(features, 0.0) | dict(found)
+
+
+def fit_effect_model(
+    train: DataFrame, features: FeatureSet, strength: float = 0.05
+) -> EffectModel | None:
+    """The optimum of the logistic loss on balanced classes; None unless both labels occur.
+
+    Nulls take the exact lower median, each category of train has an indicator, and the L2 penalty
+    of ``strength`` applies to standardised features. A feature that does not vary has no effect.
+    Rows with equal values are merged into one weighted cell first, so day counts and flags need
+    only a few thousand cells however many orders there are.
+    """
+    columns = [*features.numeric, *features.categorical]
+    cells = materialize(train.groupBy("label", *columns).count(), "effect-cells")
+    labels = cells.groupBy("label").agg(F.sum("count"), F.sum(F.pow("count", 2))).collect()
+    if len(labels) < 2:
+        return None
+
+    medians = _medians(cells, features.numeric)
+    # Measured from its median, a constant is exactly 0, with no rounding noise to standardise.
+    centred = [f"zeroifnull(`{name}` - {medians[name]!r}D) AS `{name}_centred`" for name in medians]
+    stages = [SQLTransformer(statement=f"SELECT *, {', '.join(centred)} FROM __THIS__")]
+    inputs = [f"{name}_centred" for name in features.numeric]
+    if features.categorical:
+        indexer = CategoryIndexer.learn(cells, features.categorical)
+        stages += [indexer, indexer.one_hot_encoder()]
+        inputs += stages[-1].getOutputCols()
+
+    # MLlib standardises by the sample variance. This factor turns it into the population's.
+    population = 1 - sum(squares / (2 * orders) ** 2 for _, orders, squares in labels)
+    stages += [
+        VectorAssembler(inputCols=inputs, outputCol="features"),
+        LogisticRegression(
+            weightCol="weight", regParam=strength * population, maxIter=500, tol=1e-12
+        ),
     ]
-    pairs = zip(features, cells.agg(*variances).first(), strict=True)
-    return {name: math.sqrt(variance) for name, variance in pairs if variance}
+    label_size = F.coalesce(*[F.when(F.col("label") == label, size) for label, size, _ in labels])
+    weighted = cells.withColumn("weight", F.col("count") / label_size / 2)
+    return EffectModel(Pipeline(stages=stages).fit(weighted), medians)
 
 
 def effect_coefficients(
@@ -52,34 +76,14 @@ def effect_coefficients(
 ) -> DataFrame:
     """The intercept and each feature's effect on the log-odds of label 1, in its own units.
 
-    Classes are balanced, nulls take the exact lower median, and the L2 penalty of ``strength``
-    applies to standardised features. A feature that does not vary gets 0. There are no rows
-    unless both labels occur. Rows with equal values are merged into one weighted cell first, so
-    day counts and flags need only a few thousand cells however many orders there are.
+    The model is that of ``fit_effect_model``. There are no rows unless both labels occur.
     """
-    spark = train.sparkSession
-    cells = materialize(train.groupBy("label", *features).count(), "effect-cells")
-    label_counts = dict(cells.groupBy("label").sum("count").collect())
-    if len(label_counts) < 2:
-        return _as_table(spark, {})
-
-    medians = dict.fromkeys(features, 0.0) | _lower_medians(cells, features)
-    label_count = F.when(F.col("label") == 1, label_counts[1]).otherwise(label_counts[0])
-    # Measuring from the median keeps the one-pass variance accurate; the intercept moves back.
-    cells = cells.select(
-        "label",
-        (F.col("count") / label_count / 2).alias("weight"),
-        *[F.zeroifnull(F.col(name) - medians[name]).alias(name) for name in features],
-    )
-    deviations = _deviations(cells, features)
-
-    terms = dict.fromkeys([*features, "intercept"], 0.0)
-    if deviations:
-        standardised = F.array(*[F.col(name) / scale for name, scale in deviations.items()])
-        model = LogisticRegression(
-            weightCol="weight", regParam=strength, standardization=False, maxIter=500, tol=1e-12
-        ).fit(cells.withColumn("features", array_to_vector(standardised)))
-        for name, coefficient in zip(deviations, model.coefficients, strict=True):
-            terms[name] = float(coefficient) / deviations[name]
-        terms["intercept"] = model.intercept - sum(terms[name] * medians[name] for name in features)
-    return _as_table(spark, terms)
+    terms = {}
+    if model := fit_effect_model(train, FeatureSet(tuple(features), ()), strength):
+        regression = model.pipeline.stages[-1]
+        terms = dict(zip(features, regression.coefficients.toArray().tolist(), strict=True))
+        shift = sum(terms[name] * model.medians[name] for name in features)
+        terms["intercept"] = regression.intercept - shift
+    schema = pa.schema({"term": pa.string(), "coefficient": pa.float64()})
+    table = pa.table([list(terms), list(terms.values())], schema=schema)
+    return train.sparkSession.createDataFrame(table)

@@ -11,12 +11,12 @@ from bazaarlens.operators.windows import with_preceding_sum
 LABELS = (0, 1)
 
 
-def confusion_matrix(predictions: DataFrame) -> DataFrame:
+def confusion_matrix(predictions: DataFrame, *by: str) -> DataFrame:
     """Orders per ``label`` and ``prediction``, sorted; empty cells are absent."""
     return (
-        predictions.groupBy("label", "prediction")
+        predictions.groupBy(*by, "label", "prediction")
         .agg(F.count("*").alias("order_count"))
-        .orderBy("label", "prediction")
+        .orderBy(*by, "label", "prediction")
     )
 
 

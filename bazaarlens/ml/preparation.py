@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,22 +104,32 @@ def index_categories(rows: DataFrame, columns: Sequence[str], is_train: Column)
     return codes.withColumn("category_index", F.col("category_index").cast("int"))
 
 
+def seen_categories(codes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """The stored ``codes`` of the categories that train has, and their number for each feature."""
+    seen = materialize(codes.where(F.col("train_count") > 0).drop("train_count"), "category-codes")
+    return seen, dict.fromkeys(columns, 0) | dict(seen.groupBy("feature").count().collect())
+
+
+def with_category_indexes(rows: DataFrame, seen: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Add ``<feature>_index``: the code in ``seen``, or else the feature's number of codes."""
+    indexed = rows
+    for name in sizes:
+        codes = seen.where(F.col("feature") == name).select(
+            F.col("category").alias(name), F.col("category_index").alias(f"{name}_index")
+        )
+        indexed = lookup(indexed, codes, name, keys_from=rows)
+    unseen = {f"{name}_index": size for name, size in sizes.items()}
+    return indexed.fillna(unseen).select(*rows.columns, *unseen)
+
+
 def one_hot_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``width`` of the one-hot vector and ``hot_slots``, its set positions.
 
     Each feature has a block with one slot per train category in ``codes`` and one for all others.
     """
-    seen = materialize(codes.where(F.col("train_count") > 0), "category-codes")
-    seen_counts = dict(seen.groupBy("feature").count().collect())
-    encoded, slots, width = rows, [], 0
-    for name in columns:
-        feature_codes = seen.where(F.col("feature") == name).select(
-            F.col("category").alias(name), F.col("category_index").alias(f"{name}_index")
-        )
-        encoded = lookup(encoded, feature_codes, name, keys_from=rows)
-        unseen_index = seen_counts.get(name, 0)
-        slots.append(width + F.coalesce(f"{name}_index", F.lit(unseen_index)))
-        width += unseen_index + 1
-    return encoded.select(
+    seen, sizes = seen_categories(codes, columns)
+    *starts, width = accumulate((size + 1 for size in sizes.values()), initial=0)
+    slots = [start + F.col(f"{name}_index") for name, start in zip(sizes, starts, strict=True)]
+    return with_category_indexes(rows, seen, sizes).select(
         *rows.columns, F.lit(width).alias("width"), F.array(*slots).alias("hot_slots")
     )

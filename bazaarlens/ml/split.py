@@ -10,14 +10,23 @@ from bazaarlens.operators.windows import share_of_total
 SEED = 42
 
 
+def _hash_digits(key: str, seed: int, first_digit: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
+    return F.conv(F.substring(digest, first_digit, 8), 16, 10).cast("bigint")
+
+
 def in_train(key: str = "order_id", train_percent: int = 80, seed: int = SEED) -> Column:
     """Whether a row is for training, from a hash of its key.
 
     Unlike ``randomSplit``, a row keeps its side when the data grows or is partitioned
     differently, and when a lost task is run again.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100 < train_percent
+    return _hash_digits(key, seed, 1) % 100 < train_percent
+
+
+def fold_number(folds: int, key: str = "order_id", seed: int = SEED) -> Column:
+    """A row's fold for cross-validation, from other digits of the hash than decide ``in_train``."""
+    return _hash_digits(key, seed, 9) % folds
 
 
 def train_test_split(rows: DataFrame, **options) -> tuple[DataFrame, DataFrame]:

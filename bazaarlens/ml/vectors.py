@@ -1,32 +1,18 @@
-"""Feature preparation as MLlib stages that are saved with a model and load in any Spark."""
+"""Feature preparation as pipeline stages, which are saved with a model."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    FeatureHasher,
-    OneHotEncoder,
-    SQLTransformer,
-    StandardScaler,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.ml.preparation import category_counts, learn_medians
+from bazaarlens.ml.category_indexer import CategoryIndexer
+from bazaarlens.ml.preparation import learn_medians
 from bazaarlens.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from bazaarlens.runtime.concurrency import run_concurrently
-
-logger = logging.getLogger(__name__)
-
-# A model carries its categories to every task, so their number needs a bound.
-MAX_CATEGORY_SLOTS = 65_536
 
 
 @dataclass(frozen=True)
@@ -64,59 +50,32 @@ def _median_fill(train: DataFrame, columns: Sequence[str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__")
 
 
-def _category_encoding(
-    train: DataFrame, columns: Sequence[str], max_slots: int
-) -> tuple[list, list[str]]:
-    """The stages that encode ``columns``, and the vector columns that they add."""
-    counts = category_counts(train, columns, F.lit(True)).dropna().limit(max_slots + 1).collect()
-    if len(counts) > max_slots:
-        logger.warning("over %d categories: hashing them instead of one slot each", max_slots)
-        hasher = FeatureHasher(
-            inputCols=list(columns), outputCol="categories_encoded", numFeatures=max_slots
-        )
-        return [hasher], [hasher.getOutputCol()]
-
-    counts.sort(key=lambda row: (-row.train_count, row.category))
-    indexers = [
-        StringIndexerModel.from_labels(
-            [row.category for row in counts if row.feature == name], name, f"{name}_index", "keep"
-        )
-        for name in columns
+def fit_vectors(
+    indexed: DataFrame, features: FeatureSet, indexer: CategoryIndexer
+) -> PipelineModel:
+    """Learn the steps that follow ``indexer`` from train rows that it has been applied to."""
+    encoder = indexer.one_hot_encoder()
+    inputs = [f"{name}_imputed" for name in features.numeric] + encoder.getOutputCols()
+    stages = [
+        _median_fill(indexed, features.numeric),
+        encoder,
+        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
     ]
-    encoder = OneHotEncoder(
-        inputCols=[indexer.getOutputCol() for indexer in indexers],
-        outputCols=[f"{name}_encoded" for name in columns],
-        dropLast=False,
-    )
-    return [*indexers, encoder], encoder.getOutputCols()
+    if indexed.isEmpty():
+        # The scaler needs a row. A single one teaches it what no rows do: nothing varies.
+        zeros = dict.fromkeys([*features.numeric, *encoder.getInputCols()], F.lit(0.0))
+        indexed = indexed.sparkSession.range(1).withColumns(zeros)
+    return Pipeline(stages=stages).fit(indexed)
 
 
-def fit_preparation(
-    train: DataFrame, features: FeatureSet = ALL_FEATURES, max_slots: int = MAX_CATEGORY_SLOTS
-) -> PipelineModel:
+def fit_preparation(train: DataFrame, features: FeatureSet = ALL_FEATURES) -> PipelineModel:
     """Learn the steps that turn feature rows into ``raw_features`` and scaled ``features``.
 
-    The vector holds the median-filled numbers, then one one-hot block per categorical feature
-    whose last slot is for unseen values. Beyond ``max_slots`` categories, all of them are hashed
-    into that many slots instead. Scaling divides by the sample standard deviation without
-    centring, which keeps the vectors sparse.
+    The vector holds the median-filled numbers, then one one-hot block per categorical feature,
+    with a slot for each train value, however many, and a last one for unseen values. Scaling
+    divides by the sample standard deviation without centring, which keeps the vectors sparse.
     """
-    learned = run_concurrently(
-        train.sparkSession,
-        {
-            "fill": partial(_median_fill, train, features.numeric),
-            "encoding": partial(_category_encoding, train, features.categorical, max_slots),
-        },
-    )
-    encoding, blocks = learned["encoding"]
-    imputed = [f"{name}_imputed" for name in features.numeric]
-    stages = [
-        learned["fill"],
-        *encoding,
-        VectorAssembler(inputCols=imputed + blocks, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-    ]
-    if train.isEmpty():
-        # The scaler needs a row. One row of nulls teaches it what no rows do: nothing varies.
-        train = train.agg(*[F.first(name).alias(name) for name in train.columns])
-    return Pipeline(stages=stages).fit(train)
+    indexer = CategoryIndexer.learn(train, features.categorical)
+    vectors = fit_vectors(indexer.transform(train), features, indexer)
+    return PipelineModel([indexer, *vectors.stages])

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.ml import diagnostics, evaluation, split, training
-from bazaarlens.ml.comparison import Comparison, compare_models
+from bazaarlens.ml.comparison import compare_models
 from bazaarlens.ml.effects import effect_coefficients
+from bazaarlens.ml.importance import feature_importances, ranked_importances
+from bazaarlens.ml.tuning import cross_validate
 from bazaarlens.ml.vectors import ALL_FEATURES, CHECKOUT_FEATURES, FeatureSet
 from bazaarlens.operators.features import reviewed_orders, with_delivery_features, with_summaries
 from bazaarlens.operators.profiling import null_profile
@@ -24,7 +26,7 @@ from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.concurrency import run_concurrently
 from bazaarlens.runtime.scratch import materialize, scratch_folder
 from bazaarlens.sources.reports import write_report, write_reports
-from bazaarlens.sources.tables import Tables
+from bazaarlens.sources.tables import Tables, register_views, write_table
 
 
 def _stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,6 @@ def _train_and_score(
     return scored.select("order_id", "label", "probability", "prediction")
 
 
-def _compare(orders: DataFrame) -> Comparison:
-    return compare_models(*split.train_test_split(orders))
-
-
 def train_logistic_regression(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -120,32 +118,104 @@ def score_orders_with_saved_model(
 
 def confusion_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label-by-prediction grid of each of the four classifiers on the test orders."""
-    comparison = _compare(_stored_training_table(spark, data_dir))
+    comparison = compare_models(*split.train_test_split(_stored_training_table(spark, data_dir)))
     return evaluation.confusion_pivot(comparison.predictions, "model")
 
 
+def _unscored(orders: DataFrame) -> DataFrame:
+    """No rows, in the shape of scored orders."""
+    scores = {"model": "", "is_best": False, "probability": 0.0, "prediction": 0.0}
+    return orders.limit(0).withColumns({name: F.lit(value) for name, value in scores.items()})
+
+
+def _test_predictions(spark: SparkSession, data_dir: str, max_train_rows: int) -> DataFrame:
+    """The test orders as scored by each ``model``; without any, nothing is trained."""
+    train, test = split.train_test_split(_stored_training_table(spark, data_dir))
+    if test.isEmpty():
+        return _unscored(test)
+    comparison = compare_models(train, test, max_train_rows=max_train_rows)
+    return comparison.predictions.withColumn("is_best", F.col("model") == comparison.best_name)
+
+
 def sample_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 200
 ) -> DataFrame:
     """Write and return test predictions of the best classifier with explanatory features."""
-    comparison = _compare(_stored_training_table(spark, data_dir))
-    sample = diagnostics.sample_predictions(comparison.best_predictions, n)
+    best = _test_predictions(spark, data_dir, training.MAX_TRAIN_ROWS).where("is_best")
+    sample = diagnostics.sample_predictions(best, n)
     write_report(sample, output_dir, "sample_predictions")
     return sample
 
 
+def model_predictions_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = training.MAX_TRAIN_ROWS,
+) -> DataFrame:
+    """From one training run, store what each of the four classifiers says of every test order.
+
+    ``output_dir`` gets the table ``predictions``, which is returned, and CSV reports with each
+    model's confusion matrix and ten of its predictions. The winner's rows are registered for SQL as
+    ``best_predictions``. The classifiers see about ``max_train_rows`` train orders at most.
+    """
+    output_dir = output_dir or scratch_folder(spark, "predictions-job")
+    scores = ["model", "order_id", "is_best", "probability", "prediction", "review_score", "label"]
+    predictions = _test_predictions(spark, data_dir, max_train_rows)
+    stored = write_table(
+        predictions.select(*scores, *diagnostics.EXPLANATORY_FEATURES),
+        filesystem.join(output_dir, "predictions"),
+    )
+    reports = {
+        "confusion_matrices": evaluation.confusion_matrix(stored, "model"),
+        "model_samples": diagnostics.samples_per_model(stored),
+    }
+    write_reports(reports, output_dir)
+    register_views({"best_predictions": stored.where("is_best")})
+    return stored
+
+
+def tune_satisfaction_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 3
+) -> DataFrame:
+    """Choose among six classifiers by cross-validation, which leaves the test score unflattered.
+
+    Returns each candidate's ROC AUC on each fold, and the winner's on test. ``output_dir`` gets
+    that as CSV, and the winner, fitted on all train orders, in ``best_model``.
+    """
+    output_dir = output_dir or scratch_folder(spark, "tuning")
+    train, test = split.train_test_split(_stored_training_table(spark, data_dir))
+    tuning = cross_validate(train, test, folds=folds)
+    write_report(tuning.report, output_dir, "cross_validation")
+    if tuning.winner:
+        training.save_model(spark, tuning.winner, filesystem.join(output_dir, "best_model"))
+    return tuning.report
+
+
+def satisfaction_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 features by how much the random forest relies on them; none without both labels."""
+    train, _ = split.train_test_split(_stored_training_table(spark, data_dir))
+    if train.select("label").distinct().count() < 2:
+        return ranked_importances(spark, {})
+    forest = training.fit_pipeline(train, training.random_forest())
+    return ranked_importances(spark, feature_importances(forest))
+
+
 def satisfaction_model_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_train_rows: int = training.MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Train and compare the four classifiers, explain the best and save it.
 
     ``output_dir`` gets CSV reports on the training data, the metrics of all models, the winner's
     sample predictions, confusion matrix and diagnostics, and the winner itself in ``best_model``.
-    Returns the metrics.
+    Returns the metrics. The classifiers see about ``max_train_rows`` train orders at most.
     """
     output_dir = output_dir or scratch_folder(spark, "model-job")
     orders = _stored_training_table(spark, data_dir)
-    comparison = _compare(orders)
+    comparison = compare_models(*split.train_test_split(orders), max_train_rows=max_train_rows)
     best = comparison.best_predictions
 
     sides = split.with_split(orders)
