@@ -47,11 +47,6 @@ def format_time(time: Column | str) -> Column:
     return F.substring(as_column(time).cast("string"), 1, 19)
 
 
-def to_instant(time: Column | str) -> Column:
-    """A time without zone as a UTC instant, to the second. Watermarks only accept instants."""
-    return F.timestamp_seconds(seconds_between(_epoch(), time))
-
-
 def to_wall_clock(instant: Column | str) -> Column:
     """The UTC clock reading of an instant, without zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaarlens.functions.delivery import PURCHASE
+from bazaarlens.functions.parsing import parse_time
 from bazaarlens.operators import carts
+from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import scratch_folder
 from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming.events import order_events
-from bazaarlens.streaming.transport import publish, read_messages
+from bazaarlens.streaming.job import StreamJob, StreamSettings
+from bazaarlens.streaming.metrics import BOARD_COLUMNS
+from bazaarlens.streaming.transport import Topic, publish
+
+# The Vietnamese column headings of the storefront's order board.
+BOARD_NAMES = (
+    "Thoi_Gian_Dat_Hang,Ma_Don_Hang,San_Pham,Thanh_Pho,Phuong_Thuc_Thanh_Toan,So_Luong,"
+    "Tong_Doanh_Thu"
+)
 
 
 def cart_totals(spark: SparkSession, data_dir: str, unit_freight: float = 12.5) -> DataFrame:
@@ -32,8 +43,43 @@ def publish_checkout_orders(
 ) -> DataFrame:
     """Send one JSON order event per checked-out cart to a Kafka topic or a folder.
 
-    Returns all events that ``destination`` then holds, as a consumer would decode them.
+    Returns the events of this run as a consumer would decode them.
+    """
+    destination = destination or scratch_folder(spark, "published-orders")
+    return order_events(publish(build_order_events(spark, data_dir), destination))
+
+
+def checkout_live_board(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    settings: StreamSettings | None = None,
+    archive_dir: str | None = None,
+    display_names: str = BOARD_NAMES,
+    send: bool = True,
+) -> DataFrame:
+    """Publish the checkouts, consume and archive them, and keep the 10-second order board.
+
+    The board is by time of purchase. ``display_names`` lists, with commas, what to call its window
+    end, order ids, category, city, payment type, order count and revenue. To resume a stopped
+    consumer, give the same ``destination`` and ``settings`` and do not ``send`` the orders again.
     """
+    names = display_names.split(",")
+    if len(set(names)) != len(BOARD_COLUMNS):
+        raise ValueError(f"display_names needs one distinct name for each of {BOARD_COLUMNS}")
     destination = destination or scratch_folder(spark, "published-orders")
-    publish(build_order_events(spark, data_dir), destination)
-    return order_events(read_messages(spark, destination))
+    is_topic = Topic.parse(destination) is not None
+    if not is_topic:
+        filesystem.make_folder(spark, destination)
+
+    job = StreamJob(spark, destination, settings)
+    orders = order_events(job.messages)
+    job.append("archive", orders, "json", archive_dir)
+    board = job.board("board", orders, parse_time(PURCHASE), names=dict(zip(BOARD_COLUMNS, names)))
+    if send:
+        if is_topic:
+            # A new subscription starts at the latest offset, which has to be noted beforehand.
+            job.catch_up()
+        publish(build_order_events(spark, data_dir), destination)
+    job.run()
+    return board.read()

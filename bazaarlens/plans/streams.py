@@ -11,14 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaarlens.functions.delivery import PURCHASE
 from bazaarlens.functions.money import WIDE_CENTS
+from bazaarlens.functions.parsing import parse_time
+from bazaarlens.ml import training
+from bazaarlens.ml.effects import fit_effect_model
+from bazaarlens.ml.split import in_train
+from bazaarlens.plans.features import training_table
 from bazaarlens.runtime.scratch import cached, scratch_folder
 from bazaarlens.schemas import ORDER_EVENT
 from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming import events, metrics, transport
 from bazaarlens.streaming.job import StreamJob, StreamSettings
-from bazaarlens.streaming.sinks import RunningTotals, write_batch
-from bazaarlens.streaming.state import with_open_windows
+from bazaarlens.streaming.scoring import EVENT_FEATURES, SCORE_COLUMNS, event_features
+from bazaarlens.streaming.sinks import RunningTotals, read_batches, write_batch
 
 _ARRIVAL_HOUR = {"received_date": "date", "hour_start": "timestamp_ntz"}
 
@@ -32,13 +38,12 @@ def order_stream_job(
     """Archive every order message as JSON and keep 10-second metrics on its time of arrival.
 
     The two queries run side by side. The metrics hold every window since the start with its order
-    ids, by category, city and payment type; for long runs use ``stream_event_time_metrics``.
+    ids, by category, city and payment type. A batch rewrites only the hours that it falls in.
     """
     job = StreamJob(spark, source, settings)
     decoded = events.decode_messages(job.messages)
-    windows = metrics.windowed_order_metrics(decoded, "received_at")
     job.append("archive", decoded.select(*ORDER_EVENT), "json", archive_dir)
-    table = job.snapshot("metrics", metrics.order_metrics_report(windows))
+    table = job.board("metrics", decoded, "received_at")
     job.run()
     return table.read()
 
@@ -91,8 +96,7 @@ def stream_processing_time_metrics(
     """
     job = StreamJob(spark, source, settings)
     stamped = metrics.stamp_processing_time(events.order_events(job.messages))
-    windows = metrics.windowed_order_metrics(stamped, "processing_time", list_orders=list_orders)
-    table = job.snapshot("clock_metrics", metrics.order_metrics_report(windows))
+    table = job.board("clock_metrics", stamped, "processing_time", list_orders)
     job.run()
     return metrics.add_up_windows(table.read())
 
@@ -105,18 +109,17 @@ def stream_event_time_metrics(
 ) -> DataFrame:
     """10-second metrics on purchase time with bounded state, for runs of any length.
 
-    Finished windows are appended to ``windows`` and leave the state. Messages whose purchase time
-    is invalid or further than the tolerance from their arrival go to ``set_aside``. The result
-    includes the windows that are still open.
+    Every batch writes its windows to the table ``windows`` and keeps nothing in memory, so a
+    message counts in whatever order it is read. Messages whose purchase time is invalid or further
+    than the tolerance from their arrival go to ``set_aside``.
     """
     job = StreamJob(spark, source, settings)
     decoded = events.decode_messages(job.messages)
-    windows = metrics.event_time_metrics(decoded, tolerance_minutes)
-    untimely = decoded.where(~metrics.is_timely(tolerance_minutes))
-    finished = job.append("windows", metrics.order_metrics_report(windows))
-    job.append("set_aside", untimely.select(job.messages.columns))
+    is_timely = metrics.is_timely(tolerance_minutes)
+    table = job.board("windows", decoded.where(is_timely), parse_time(PURCHASE), list_orders=False)
+    job.append("set_aside", decoded.where(~is_timely).select(job.messages.columns))
     job.run()
-    return with_open_windows(finished.read(), job.checkpoint("windows"))
+    return table.read()
 
 
 def stream_daily_totals_upsert(
@@ -196,14 +199,51 @@ def stream_message_quality(
     return counts.read().drop("received_date")
 
 
+def stream_score_orders(
+    spark: SparkSession,
+    source: str,
+    settings: StreamSettings | None = None,
+    tables_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score each live order for satisfaction, from what its message tells, into ``scores``.
+
+    If ``model_dir``, by default ``model`` in the output, holds no model yet, one is fitted on the
+    train orders in ``tables_dir``, by default the source, and saved there. A resumed job therefore
+    goes on with the same model. Nothing is scored unless train has both labels.
+    """
+    job, tables_dir = StreamJob(spark, source, settings), tables_dir or source
+    model_dir, scores_dir = model_dir or job.folder("model"), job.folder("scores")
+    if not training.has_model(spark, model_dir):
+        train = training_table(spark, tables_dir).where(in_train())
+        fitted = fit_effect_model(train, EVENT_FEATURES)
+        if fitted is None:
+            return read_batches(spark, scores_dir, SCORE_COLUMNS)
+        training.save_model(spark, fitted.pipeline, model_dir)
+    model = training.load_model(model_dir)
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            orders = event_features(batch, Tables(batch.sparkSession, tables_dir).translation)
+            scores = training.score_orders(model, orders).select(*SCORE_COLUMNS)
+            write_batch(scores, scores_dir, batch_id)
+
+    job.for_each_batch("scores", events.decode_messages(job.messages).drop("payload"), score_batch)
+    job.run()
+    return read_batches(spark, scores_dir, SCORE_COLUMNS)
+
+
 def broker_order_transport(
-    spark: SparkSession, data_dir: str, topic: str | None = None
+    spark: SparkSession, data_dir: str, topic: str | None = None, resend_history: bool = False
 ) -> DataFrame:
     """Check a topic end to end: subscribe at its latest offset, publish, return what arrived.
 
     The events come from the readable messages in ``data_dir``. ``topic`` is a ``kafka://``
-    location; without one, a new folder takes its place.
+    location; without one, a new folder takes its place. Consumers of a live topic would count all
+    those orders again, so a topic has to be confirmed with ``resend_history``.
     """
+    if topic and not resend_history:
+        raise ValueError(f"this sends every past order to {topic}; confirm with resend_history")
     topic = topic or scratch_folder(spark, "topic")
     outgoing = events.decode_messages(transport.read_messages(spark, data_dir)).where("readable")
     job = StreamJob(spark, topic, StreamSettings())

@@ -15,11 +15,12 @@ _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _SEEDED = "_SEEDED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table with one writer, partitioned by a date column.
+    """A Parquet table with one writer, partitioned by a date or by a plain label of a time.
 
     Spark swaps partitions one at a time, so a crash in between could lose rows. New contents are
     therefore written in full to a staging folder first, from which the swap can be repeated.
@@ -54,12 +55,20 @@ class StoredTable:
             if not filesystem.exists(self.spark, filesystem.join(stage, _PUBLISHED)):
                 self._publish(stage)
 
+    def is_blank(self) -> bool:
+        """Whether nothing has ever been written to the table or read from it."""
+        return not filesystem.exists(self.spark, self.path)
+
     def partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``changes`` fall in; the others are not read."""
+        """The current rows of the partitions that ``changes`` fall in; no other is even listed.
+
+        The names of those partitions are collected, as they are by Spark when it replaces them.
+        """
         # As text, because ancient dates do not survive the trip through Python and back.
-        date = F.coalesce(F.col(self.partition).cast("string"), F.lit(""))
-        touched = [row[0] for row in changes.select(date).distinct().collect()]
-        return self.read().where(date.isin(touched))
+        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
+        names = [f"{self.partition}={row[0]}" for row in changes.select(value).distinct().collect()]
+        folders = [filesystem.join(self.path, name) for name in names]
+        return self._read(self.path, [f for f in folders if filesystem.exists(self.spark, f)])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the partitions that they fall in."""
@@ -72,8 +81,10 @@ class StoredTable:
             hadoop_filesystem, hadoop_path = filesystem.resolve(self.spark, own_path)
             hadoop_filesystem.delete(hadoop_path, True)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def _read(self, path: str, partitions: list[str] | None = None) -> DataFrame:
+        folders = [path] if partitions is None else partitions
+        reader = self.spark.read.schema(self.schema).option("basePath", path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _publish(self, stage: str) -> None:
         self._overwrite_partitions(self._read(stage))

@@ -25,13 +25,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     amount that is not a JSON number is null and leaves the other fields intact.
     """
     # On its own, from_json ignores trailing garbage and cannot tell "{}" from a broken payload.
-    # Placed in an array before a closing null, the payload has to be one complete object.
+    # Placed in an array before a seal, the payload has to be one complete object. The seal holds
+    # the payload's own hash, so the payload cannot bring it along.
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"order_id":"'), seal, F.lit('"}]'))
     objects = F.from_json(wrapped, f"array<struct<{ddl(ORDER_EVENT)}>>", _STANDARD_JSON)
     # Filters are not pushed through a generator, so later conditions do not parse the JSON again.
     parsed = messages.withColumn("objects", F.explode(F.array(objects)))
-    event = F.expr("if(size(objects) = 2 AND objects[1] IS NULL, objects[0], NULL)")
+    event = F.when(F.get("objects", 1)["order_id"] == seal, F.get("objects", 0))
     return parsed.withColumn("event", event).select(
         *messages.columns, F.col("event").isNotNull().alias("readable"), "event.*"
     )

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import scratch_folder
+from bazaarlens.streaming.metrics import windowed_order_metrics
 from bazaarlens.streaming.runner import TRIGGER_INTERVAL, run_streams
-from bazaarlens.streaming.sinks import Archive, Snapshot
+from bazaarlens.streaming.sinks import Archive, WindowBoard
 from bazaarlens.streaming.transport import subscribe
 
 
@@ -68,11 +70,20 @@ class StreamJob:
         self._writers[name] = archive.writer()
         return archive
 
-    def snapshot(self, name: str, aggregate: DataFrame) -> Snapshot:
-        """Add an output that emits the whole of ``aggregate`` after every batch."""
-        snapshot = Snapshot(aggregate, self.folder(name), self._settings.console_rows)
-        self._writers[name] = snapshot.writer()
-        return snapshot
+    def board(
+        self,
+        name: str,
+        events: DataFrame,
+        time: Column | str,
+        list_orders: bool = True,
+        names: Mapping[str, str] | None = None,
+    ) -> WindowBoard:
+        """Add an output that keeps the 10-second metrics of ``events`` on ``time``."""
+        windows = partial(windowed_order_metrics, time=time, list_orders=list_orders)
+        console_rows = self._settings.console_rows
+        board = WindowBoard(windows(events), self.folder(name), names or {}, console_rows)
+        self.for_each_batch(name, events, lambda batch, number: board.add(windows(batch), number))
+        return board
 
     def for_each_batch(
         self, name: str, rows: DataFrame, action: Callable[[DataFrame, int], None]
@@ -80,6 +91,10 @@ class StreamJob:
         """Add an output that calls ``action`` with each batch, which may be a replay."""
         self._writers[name] = rows.writeStream.foreachBatch(action)
 
+    def catch_up(self) -> None:
+        """Work off the messages that are there and return, even if the job is to keep running."""
+        run_streams(self._spark, self._writers, self._checkpoint_dir, interval=None)
+
     def run(self) -> None:
         """Run all outputs from where they stopped. A failure of any one is raised."""
         interval = self._settings.interval if self._settings.follow else None

@@ -11,12 +11,13 @@ from bazaarlens.functions.delivery import PURCHASE
 from bazaarlens.functions.money import WIDE_CENTS, to_amount, to_cents
 from bazaarlens.functions.parsing import parse_time
 from bazaarlens.functions.text import or_unknown
-from bazaarlens.functions.times import hour_start, to_instant, to_wall_clock
+from bazaarlens.functions.times import hour_start, to_wall_clock
 from bazaarlens.operators.catalog import CATEGORY, ENGLISH_CATEGORY
 from bazaarlens.operators.joins import lookup
 from bazaarlens.schemas import LIST_SEPARATOR
 
 DIMENSIONS = (CATEGORY, "customer_city", "payment_type")
+BOARD_COLUMNS = ("window_end", "order_ids", *DIMENSIONS, "total_orders", "total_revenue")
 WINDOW = "10 seconds"
 
 
@@ -37,27 +38,28 @@ def stamp_processing_time(events: DataFrame) -> DataFrame:
 
 
 def windowed_order_metrics(
-    events: DataFrame, time: str, width: str = WINDOW, list_orders: bool = True
+    events: DataFrame, time: Column | str, width: str = WINDOW, list_orders: bool = True
 ) -> DataFrame:
-    """Orders and revenue per tumbling window of ``time``, category list, city and payment type.
+    """Orders and exact revenue per tumbling window of ``time``, category list, city and payment.
 
-    With ``list_orders`` a row also lists its order ids, so it grows with the busiest window.
+    ``time`` has no zone. With ``list_orders`` a row also lists its order ids, so it grows with the
+    busiest window.
     """
     ids = [F.sort_array(F.collect_list("order_id")).alias("order_ids")] if list_orders else []
-    return events.groupBy(F.window(time, width), *DIMENSIONS).agg(*_totals(), *ids)
+    windows = events.groupBy(F.window(time, width), *DIMENSIONS).agg(*_totals(), *ids)
+    return windows.selectExpr(
+        "window.end AS window_end",
+        *["order_ids"] * list_orders,
+        *DIMENSIONS,
+        "total_orders",
+        "cast(revenue_cents * 0.01 AS decimal(38,2)) AS total_revenue",
+    )
 
 
 def order_metrics_report(windows: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
-    """The windowed metrics for display, by the end of their window; ``names`` renames columns."""
-    end = F.col("window.end")
-    if windows.select(end).dtypes[0][1] == "timestamp":
-        end = to_wall_clock(end)
-    ids = [name for name in windows.columns if name == "order_ids"]
-    return (
-        with_revenue(windows)
-        .select(end.alias("window_end"), *ids, *DIMENSIONS, "total_orders", "total_revenue")
-        .withColumnsRenamed(dict(names or {}))
-    )
+    """The windowed metrics for display; ``names`` renames columns."""
+    report = windows.withColumn("total_revenue", F.col("total_revenue").cast("double"))
+    return report.toDF(*[(names or {}).get(column, column) for column in report.columns])
 
 
 def add_up_windows(report: DataFrame) -> DataFrame:
@@ -76,23 +78,6 @@ def is_timely(tolerance_minutes: int) -> Column:
     return F.coalesce(gap <= F.make_dt_interval(mins=F.lit(tolerance_minutes)), F.lit(False))
 
 
-def event_time_metrics(
-    decoded: DataFrame, tolerance_minutes: int, width: str = WINDOW
-) -> DataFrame:
-    """Windowed metrics on purchase time, with a watermark that lets finished windows go.
-
-    Only timely messages count, which stops a wrong clock from dragging the watermark ahead. One
-    can be a tolerance early and the next a tolerance late, so the watermark trails by two. As
-    long as messages are read in order of arrival, it never drops a timely one.
-    """
-    timely = (
-        decoded.where(is_timely(tolerance_minutes))
-        .withColumn("purchased_at", to_instant(parse_time(PURCHASE)))
-        .withWatermark("purchased_at", f"{2 * tolerance_minutes} minutes")
-    )
-    return windowed_order_metrics(timely, "purchased_at", width, list_orders=False)
-
-
 def daily_totals(events: DataFrame) -> DataFrame:
     """Orders and revenue per purchase date, city and payment type; a bad time is a null date."""
     purchase_date = parse_time(PURCHASE).cast("date").alias("purchase_date")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -13,8 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.session import is_local
 
-logger = logging.getLogger(__name__)
-
 TRIGGER_INTERVAL = "5 seconds"
 
 _POLL_SECONDS = 0.1
@@ -69,34 +66,15 @@ def running(
         yield queries
 
 
-def _warn_of_dropped_rows(query: StreamingQuery, checked: int) -> int:
-    """Log what the watermark discarded after batch ``checked``, and return the latest batch."""
-    latest = query.lastProgress
-    if latest is None or latest.batchId <= checked:
-        return checked
-    for progress in query.recentProgress:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if dropped and progress.batchId > checked:
-            logger.warning(
-                "batch %d had messages behind the watermark, which were not counted;"
-                " the source is not being read in order of arrival",
-                progress.batchId,
-            )
-    return latest.batchId
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended, but raise as soon as any one of them fails."""
-    checked = dict.fromkeys(queries, -1)
-    while checked:
+    waiting = list(queries)
+    while waiting:
         # Sleeping here, not in the JVM, lets Ctrl-C stop the queries cleanly.
         time.sleep(_POLL_SECONDS)
-        for query in list(checked):
-            has_ended = not query.isActive
-            checked[query] = _warn_of_dropped_rows(query, checked[query])
-            if has_ended:
-                query.awaitTermination()
-                del checked[query]
+        for query in [query for query in waiting if not query.isActive]:
+            query.awaitTermination()
+            waiting.remove(query)
 
 
 def run_streams(

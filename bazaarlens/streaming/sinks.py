@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,11 +14,7 @@ from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import cached
 from bazaarlens.schemas import Columns, ddl
 from bazaarlens.sources.stored_table import StoredTable
-
-
-def _read_back(rows: DataFrame, path: str, file_format: str) -> DataFrame:
-    filesystem.make_folder(rows.sparkSession, path)
-    return rows.sparkSession.read.load(path, file_format, rows.schema)
+from bazaarlens.streaming.metrics import DIMENSIONS, order_metrics_report
 
 
 def _batch_name(batch: DataFrame, batch_id: int) -> str:
@@ -32,6 +29,12 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.parquet(partition, mode="overwrite")
 
 
+def read_batches(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """All that ``write_batch`` has written to ``path``, which may be nothing yet."""
+    filesystem.make_folder(spark, path)
+    return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+
+
 @dataclass(frozen=True)
 class Archive:
     """Appends the rows of a stream to files. Spark's log in the folder lists each batch once."""
@@ -49,62 +52,80 @@ class Archive:
         return self.rows.writeStream.format(self.file_format).option("path", self.path)
 
     def read(self) -> DataFrame:
-        return _read_back(self.rows, self.path, self.file_format)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """Replaces a Parquet folder with the whole result of an aggregation after every batch.
-
-    Executors write the table. With ``console_rows``, that many rows are also printed in full.
-    """
-
-    rows: DataFrame
-    path: str
-    console_rows: int = 0
-
-    def writer(self) -> DataStreamWriter:
-        filesystem.check_replaceable(self.rows.sparkSession, self.path)
-        return self.rows.writeStream.outputMode("complete").foreachBatch(self._emit)
-
-    def read(self) -> DataFrame:
-        return _read_back(self.rows, self.path, "parquet")
-
-    def _emit(self, table: DataFrame, batch_id: int) -> None:
-        table.write.parquet(self.path, mode="overwrite")
-        if self.console_rows:
-            self.read().show(self.console_rows, truncate=False)
+        filesystem.make_folder(self.rows.sparkSession, self.path)
+        return self.rows.sparkSession.read.load(self.path, self.file_format, self.rows.schema)
 
 
 class RunningTotals:
-    """A stored table of sums that each micro-batch adds to, exactly once.
+    """A stored table of sums and sorted lists that each micro-batch adds to, exactly once.
 
-    The table is the only state, so a message can update its row however late it comes. Rows
-    carry the batch that last wrote their partition, which is how a replay is recognised.
-    The first of the ``keys`` is the date that the table is partitioned by.
+    The table is the only state, so a message can update its row however late it comes, and a batch
+    reads and rewrites only the partitions that it falls in. Rows carry the batch that last wrote
+    their partition, which is how a replay is recognised. The first of the ``keys`` is the date or
+    hour that the table is partitioned by.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Columns, measures: Columns) -> None:
         self._keys = list(keys)
-        self._measures = list(measures)
-        schema = StructType.fromDDL(ddl({**keys, **measures, "written_by": "string"}))
+        self._measures = measures
+        columns = {**keys, **measures, "written_by": "string"}
+        schema = StructType.fromDDL(", ".join(f"`{name}` {columns[name]}" for name in columns))
         self._table = StoredTable(spark, path, schema, partition=self._keys[0])
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
-        """From ``foreachBatch``: add one batch's sums to the table."""
+        """From ``foreachBatch``: add one batch's rows, one for each key, to the table."""
         this_batch = F.lit(_batch_name(increments, batch_id))
         self._table.recover()
+        if self._table.is_blank():
+            self._table.replace_partitions(increments.withColumn("written_by", this_batch))
+            return
         with cached(increments):
             stored = self._table.partitions_of(increments)
             if not stored.where(F.col("written_by") == this_batch).isEmpty():
                 return
-            sums = [F.sum(name).alias(name) for name in self._measures]
             self._table.replace_partitions(
                 stored.drop("written_by")
                 .unionByName(increments)
                 .groupBy(*self._keys)
-                .agg(*sums, this_batch.alias("written_by"))
+                .agg(*map(self._total, self._measures), this_batch.alias("written_by"))
             )
 
     def read(self) -> DataFrame:
         return self._table.read().drop("written_by")
+
+    def _total(self, measure: str) -> Column:
+        if self._measures[measure].startswith("array"):
+            return F.sort_array(F.flatten(F.collect_list(measure))).alias(measure)
+        return F.sum(measure).alias(measure)
+
+
+class WindowBoard:
+    """All windows of ``windowed_order_metrics`` so far, stored by the hour of their end.
+
+    The table is whole after every batch, and its columns carry the display ``names``. With
+    ``console_rows``, that many of the latest rows are also printed, untruncated.
+    """
+
+    def __init__(
+        self, windows: DataFrame, path: str, names: Mapping[str, str], console_rows: int = 0
+    ) -> None:
+        self._names = {column: names.get(column, column) for column in windows.columns}
+        self._console_rows = console_rows
+        keys, measures = {"window_hour": "string"}, {}
+        for column, kind in windows.dtypes:
+            is_key = column in ("window_end", *DIMENSIONS)
+            (keys if is_key else measures)[self._names[column]] = kind
+        self._totals = RunningTotals(windows.sparkSession, path, keys, measures)
+
+    def add(self, windows: DataFrame, batch_id: int) -> None:
+        """From ``foreachBatch``: add the windows of one batch."""
+        hour = F.expr("replace(left(string(window_end), 13), ' ', 'T') AS window_hour")
+        shown = [F.col(column).alias(name) for column, name in self._names.items()]
+        self._totals.add(windows.select(hour, *shown), batch_id)
+        if self._console_rows:
+            latest_first = self.read().orderBy(F.desc(self._names["window_end"]))
+            latest_first.show(self._console_rows, truncate=False)
+
+    def read(self) -> DataFrame:
+        windows = self._totals.read().select(*self._names.values()).toDF(*self._names)
+        return order_metrics_report(windows, self._names)

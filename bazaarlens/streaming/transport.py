@@ -11,6 +11,8 @@ Every reader yields ``message_id``, ``received_at`` (UTC, without zone) and ``pa
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
@@ -28,6 +30,8 @@ DEFAULT_TOPIC = "orders_topic"
 MESSAGE_LOG = "order_messages.parquet"
 
 _OFFSET_BITS = 48
+_RUN_HEADER = "publish-run"
+_CLOCK_SKEW_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -107,10 +111,41 @@ def subscribe(spark: SparkSession, location: str, batch_limit: int | None = None
     return _open(spark, location, streaming=True, options=options)
 
 
-def publish(events: DataFrame, location: str) -> None:
-    """Send each event as one UTF-8 JSON message without a key."""
-    writer = events.select(event_json().alias("value")).write.mode("append")
-    if topic := Topic.parse(location):
-        writer.format("kafka").options(**topic.sink_options()).save()
-    else:
-        writer.text(location)
+def kafka_records(events: DataFrame, run_id: str) -> DataFrame:
+    """Events as Kafka records without a key, with a header that names the run that sent them."""
+    header = F.struct(F.lit(_RUN_HEADER).alias("key"), F.lit(run_id.encode()).alias("value"))
+    return events.select(event_json().alias("value"), F.array(header).alias("headers"))
+
+
+def sent_by(records: DataFrame, run_id: str) -> DataFrame:
+    """The Kafka records that carry the header of that run."""
+    return records.where(F.array_contains("headers.value", F.lit(run_id.encode())))
+
+
+def _publish_to_topic(events: DataFrame, topic: Topic) -> DataFrame:
+    run_id, began = uuid.uuid4().hex, int(1000 * (time.time() - _CLOCK_SKEW_SECONDS))
+    kafka_records(events, run_id).write.format("kafka").options(**topic.sink_options()).save()
+    options = topic.source_options(streaming=False) | {
+        "startingTimestamp": str(began),
+        "startingOffsetsByTimestampStrategy": "latest",
+        "includeHeaders": "true",
+    }
+    recent = events.sparkSession.read.format("kafka").options(**options).load()
+    return from_kafka_records(sent_by(recent, run_id))
+
+
+def _publish_to_folder(events: DataFrame, folder: str) -> DataFrame:
+    spark, pattern = events.sparkSession, filesystem.join(filesystem.escape_glob(folder), "part-*")
+    earlier = set(filesystem.glob(spark, pattern))
+    events.select(event_json()).write.mode("append").text(folder)
+    added = [file for file in filesystem.glob(spark, pattern) if file not in earlier]
+    return _from_lines(spark.read.text([filesystem.escape_glob(file) for file in added]))
+
+
+def publish(events: DataFrame, location: str) -> DataFrame:
+    """Send each event as one UTF-8 JSON message without a key, and return just those messages.
+
+    They are read back from ``location``. A folder allows one publisher at a time.
+    """
+    topic = Topic.parse(location)
+    return _publish_to_topic(events, topic) if topic else _publish_to_folder(events, location)

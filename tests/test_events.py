@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from bazaarlens.operators import carts
+from bazaarlens.plans import streams
 from bazaarlens.schemas import ORDER_EVENT
 from bazaarlens.streaming import events, metrics, transport
 from tests.support import rows, sorted_rows, table
@@ -27,6 +28,8 @@ def test_anything_but_one_complete_json_object_is_unreadable(spark):
         b'{"order_id": "a", "price": 1',
         b'{"order_id": "a"} trailing',
         b'{"order_id": "a"}]',
+        b'{"order_id": "a"},null] junk',
+        b'{"order_id": "a"},{"order_id": "0"}] junk',
         b'{"order_id": "a"}{"order_id": "b"}',
         b'{"order_id": "a"},{"order_id": "b"}',
         b"{'order_id': 'a'}",
@@ -108,6 +111,20 @@ def test_a_published_message_has_all_ten_fields_in_order(cart, tmp_path):
     ]
 
 
+def test_publishing_returns_only_its_own_messages(cart, tmp_path):
+    order = carts.build_order_events(carts.checkout_carts(cart))
+    sent = [transport.publish(order.limit(count), str(tmp_path)) for count in (1, 1, 0)]
+    assert [messages.count() for messages in sent] == [1, 1, 0]
+    assert transport.read_messages(cart.sparkSession, str(tmp_path)).count() == 2
+    records = transport.kafka_records(order, "first").union(transport.kafka_records(order, "next"))
+    assert transport.sent_by(records, "next").count() == 1
+
+
+def test_a_topic_is_not_sent_all_past_orders_unasked(spark):
+    with pytest.raises(ValueError, match="resend_history"):
+        streams.broker_order_transport(spark, "tables", "kafka://made-up:9092/orders")
+
+
 def test_a_topic_location_becomes_connector_options():
     # The broker names are made up; nothing connects to them.
     topic = transport.Topic.parse("kafka://one:9092,two:9092/orders?kafka.security.protocol=SSL")

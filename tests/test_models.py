@@ -1,16 +1,25 @@
 """The trained models, judged on held-out orders."""
 
+import hashlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlens.ml import split, training
 from bazaarlens.ml.effects import effect_coefficients
-from bazaarlens.plans import baseline, features, models, preparation
+from bazaarlens.ml.vectors import FeatureSet
+from bazaarlens.plans import baseline, features, models, preparation, streams
 from bazaarlens.schemas import BATCH_TABLES
-from tests.support import brute_force_auc, rows, sample_dir, write_tables
+from bazaarlens.sources.tables import Tables
+from bazaarlens.streaming.events import decode_messages
+from bazaarlens.streaming.job import StreamSettings
+from bazaarlens.streaming.scoring import EVENT_FEATURES
+from bazaarlens.streaming.transport import read_messages
+from tests.support import brute_force_auc, deliver, rows, sample_dir, sorted_rows, write_tables
 
 
 def held_out_auc(predictions):
@@ -162,6 +171,99 @@ def test_the_sample_shows_the_first_test_orders_before_imputation(spark):
     assert set(rows(sample, "prediction")) <= {(0.0,), (1.0,)}
 
 
+def test_without_test_orders_there_are_no_predictions_and_without_labels_no_choice(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    for job, width in [
+        (models.sample_predictions, 14),
+        (models.model_predictions_job, 17),
+        (models.tune_satisfaction_model, 9),
+        (models.satisfaction_feature_importance, 3),
+        (streams.stream_score_orders, 6),
+    ]:
+        result = job(spark, data_dir)
+        assert (len(result.columns), rows(result)) == (width, [])
+
+
+def planted_orders(spark, count, partitions):
+    return spark.range(count, numPartitions=partitions).selectExpr(
+        "string(id) AS order_id",
+        "double(pmod(hash(id), 50)) AS x",
+        "string(id % 7) AS kind",
+        "double(pmod(hash(id), 50) + id % 7 > pmod(xxhash64(id), 45)) AS label",
+    )
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    forest, results = training.random_forest(numTrees=5), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        orders = planted_orders(spark, 5 * training.MIN_ROWS_PER_TASK, cores)
+        model = training.fit_pipeline(orders, forest, FeatureSet(("x",), ("kind",)))
+        results.append(probabilities(training.score_orders(model, orders)))
+    assert results[0] == results[1]
+
+
+def test_a_bound_on_train_rows_spares_the_classifier_but_not_the_preparation(spark):
+    orders = planted_orders(spark, 2000, 2).withColumn("kind", F.col("order_id"))
+    classifiers, chosen = {"model": training.logistic_regression()}, FeatureSet(("x",), ("kind",))
+    model = training.fit_pipelines(orders, classifiers, chosen, max_train_rows=200)["model"]
+    coefficients = model.stages[-1].coefficients
+    assert len(coefficients) == 2002 and 150 < coefficients.numNonzeros() < 250
+
+
+def test_one_run_gives_every_models_predictions_grid_and_sample(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    predictions = models.model_predictions_job(spark, data_dir, str(tmp_path))
+    _, test = split.train_test_split(features.training_table(spark, data_dir))
+    facts = ["order_id", *predictions.columns[5:]]
+    expected_facts, f1_scores = sorted_rows(test, *facts), {}
+    grids, samples = (
+        spark.read.csv(str(tmp_path / name), header=True, inferSchema=True)
+        for name in ("confusion_matrices", "model_samples")
+    )
+    for name in training.candidate_classifiers():
+        own = predictions.where(F.col("model") == name)
+        assert sorted_rows(own, *facts) == expected_facts and held_out_auc(own) > 0.62
+        cells = Counter(rows(own, "label", "prediction"))
+        assert {row[1:3]: row[3] for row in rows(grids) if row[0] == name} == cells
+        sample = rows(samples.where(F.col("model") == name), "order_id", "probability")
+        assert sorted(sample) == sorted_rows(own, "order_id", "probability")[:10]
+        errors = cells[0, 1] + cells[1, 0]
+        f1_scores[name] = sum(
+            (cells[n, 0] + cells[n, 1]) * cells[n, n] / (2 * cells[n, n] + errors) for n in (0, 1)
+        )
+    best = spark.sql("SELECT model, count(*) FROM best_predictions GROUP BY model")
+    assert rows(best) == [(max(f1_scores, key=f1_scores.get), len(expected_facts))]
+
+
+def test_cross_validation_chooses_on_train_and_saves_its_winner(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    report = models.tune_satisfaction_model(spark, data_dir, str(tmp_path)).collect()
+    train, test = split.train_test_split(features.training_table(spark, data_dir))
+    digests = [hashlib.md5(f"42:{key}".encode()).hexdigest() for (key,) in rows(train, "order_id")]
+    folds = Counter(int(digest[8:16], 16) % 3 for digest in digests)
+    assert Counter(row[2:5] for row in report) == {
+        (fold, len(digests) - size, size): 6 for fold, size in folds.items()
+    }
+    best = [row for row in report if row.is_best]
+    assert best == [row for row in report if row.test_roc_auc is not None] and len(best) == 3
+    means = [row.mean_roc_auc for row in report]
+    assert np.mean([row.roc_auc for row in best]) == pytest.approx(max(means))
+    assert min(means) > 0.55 and max(means) > 0.7
+    scored = training.score_orders(training.load_model(str(tmp_path / "best_model")), test)
+    assert 0.7 < held_out_auc(scored) == pytest.approx(best[0].test_roc_auc)
+
+
+def test_the_forest_relies_on_delivery_and_not_on_the_calendar(spark):
+    ranked = rows(models.satisfaction_feature_importance(spark, sample_dir("sf0.01")))
+    shares = {name: share for name, share, _ in ranked}
+    assert [row[2] for row in ranked] == list(range(1, 33))
+    assert list(shares.values()) == sorted(shares.values(), reverse=True)
+    assert sum(shares.values()) == pytest.approx(1) and shares["product_category_name_english"] > 0
+    assert sum(shares[name] for name in shares if "delivery" in name) > 0.3
+    assert sum(shares[name] for name in shares if name.startswith("purchase")) < 0.1
+
+
 def newton_optimum(labels, values):
     """Coefficients and intercept of the balanced, penalised logistic loss."""
     for column in values.T:
@@ -189,6 +291,40 @@ def test_delivery_effects_are_the_optimum(spark, sample):
     assert terms == pytest.approx(expected, rel=1e-4)
 
 
+def test_live_orders_get_the_optimal_score_once_also_after_a_stop(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    train, _ = split.train_test_split(features.training_table(spark, data_dir))
+    train = rows(train, "label", *EVENT_FEATURES.numeric, *EVENT_FEATURES.categorical)
+    categories = sorted({(place, row[4 + place]) for row in train for place in (0, 1)})
+
+    def vector(values):
+        return [*values[:3], *[values[3 + place] == name for place, name in categories]]
+
+    design = np.array([vector(row[1:]) for row in train], dtype=float)
+    fills = np.nanquantile(design, 0.5, axis=0, method="lower")
+    *slopes, intercept = newton_optimum(np.array([row[0] for row in train]), design)
+
+    english = dict(rows(Tables(spark, data_dir).translation))
+    expected = []
+    events = decode_messages(read_messages(spark, data_dir)).dropna(subset="order_id")
+    for event in events.collect():
+        entries = (event.product_category_name or "").split(", ")
+        name = next((english[entry] for entry in entries if english.get(entry) is not None), None)
+        texts = [t if (t or "").strip(" ") else "Unknown" for t in (event.payment_type, name)]
+        products = None if event.product_id is None else len(set(event.product_id.split(", ")))
+        values = np.array(vector([event.price, event.freight_value, products, *texts]), dtype=float)
+        odds = np.where(np.isnan(values), fills, values) @ slopes + intercept
+        probability = pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-4)
+        ids = event.message_id, event.order_id
+        expected.append((*ids, products, texts[1], probability, odds > 0))
+
+    log = pq.read_table(f"{data_dir}/order_messages.parquet")
+    settings = StreamSettings(str(tmp_path / "output"))
+    for part in (log[:100], log[100:]):
+        scores = streams.stream_score_orders(spark, deliver(tmp_path, part), settings, data_dir)
+    assert sorted_rows(scores) == sorted(expected)
+
+
 def test_features_that_do_not_vary_have_no_effect(spark):
     pairs = [(0.0, 1.0), (0.0, 4.0), (1.0, 2.0), (1.0, None), (1.0, 7.0)]
     train = spark.createDataFrame(

@@ -1,16 +1,17 @@
 """Real streaming queries: several batches, restarts, replays and failures."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bazaarlens.plans import reports, streams
+from bazaarlens.plans import checkout, reports, streams
 from bazaarlens.plans.sql import statements
 from bazaarlens.streaming import events, metrics, runner, transport
 from bazaarlens.streaming.job import StreamSettings
-from bazaarlens.streaming.sinks import Snapshot
+from bazaarlens.streaming.sinks import WindowBoard
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -81,27 +82,53 @@ def test_a_stream_without_messages_gives_an_empty_result(spark, tmp_path, name):
     assert rows(getattr(streams, name)(spark, str(tmp_path / "inbox"), **options)) == []
 
 
-def test_finished_windows_leave_the_state_and_untimely_messages_are_kept(spark, tmp_path):
+def test_messages_in_reverse_order_are_all_counted_or_set_aside_without_state(spark, tmp_path):
+    deliveries = [
+        [(1, "13:00:00", "13:00:00")],
+        [(2, "12:00:00", "12:10:00"), (3, "12:00:00", "23:00:00"), (4, "12:00:00", "noon")],
+        [(5, "12:00:00", "11:50:00"), (6, "12:00:00", "11:49:59")],
+        [(7, "11:45:00", "11:50:09"), (8, "09:00:00", "09:00:00")],
+    ]
+    for delivery in deliveries:
+        times = [(number, f"2024-01-01 {at}", f"2024-01-01 {on}") for number, at, on in delivery]
+        deliver(
+            tmp_path,
+            [message(n, at, order_id="a", order_purchase_timestamp=on) for n, at, on in times],
+        )
+    settings = StreamSettings(output_dir=str(tmp_path / "output"), batch_limit=1)
+    windows = streams.stream_event_time_metrics(spark, str(tmp_path), settings)
+    counts = {str(row.window_end.time()): row.total_orders for row in windows.collect()}
+    assert counts == {"09:00:10": 1, "11:50:10": 2, "12:10:10": 1, "13:00:10": 1}
+    set_aside = spark.read.parquet(str(tmp_path / "output/set_aside"))
+    assert sorted_rows(set_aside, "message_id") == [(3,), (4,), (6,)]
+    assert not (tmp_path / "output/checkpoints/windows/state").exists()
+
+
+def test_a_batch_rewrites_only_the_hours_that_it_falls_in(spark, tmp_path):
     settings = StreamSettings(output_dir=str(tmp_path / "output"))
-
-    def arrive(*times):
-        messages = [
-            message(number, f"2024-01-01 {at}", order_purchase_timestamp=f"2024-01-01 {bought}")
-            for number, at, bought in times
-        ]
-        result = streams.stream_event_time_metrics(spark, deliver(tmp_path, messages), settings)
-        return [str(end.time()) for (end,) in sorted_rows(result, "window_end")]
-
-    def written(name):
-        return spark.read.parquet(str(tmp_path / "output" / name))
-
-    arrive((1, "12:00:00", "12:10:00"), (2, "12:00:00", "23:00:00"), (3, "12:00:00", "noon"))
-    window_ends = arrive((4, "12:00:00", "11:50:00"), (5, "12:00:00", "11:49:59"))
-    assert window_ends == ["11:50:10", "12:10:10"]
-    assert arrive((6, "13:00:00", "13:00:00")) == ["11:50:10", "12:10:10", "13:00:10"]
-    assert written("windows").count() == 2
-    assert spark.read.load(str(tmp_path / "output/checkpoints/windows"), "statestore").count() == 1
-    assert sorted_rows(written("set_aside"), "message_id") == [(2,), (3,), (5,)]
+    first = [message(n, f"2024-01-01 0{n}:30:00", order_id="b", payment_value=0.1) for n in (1, 2)]
+    streams.order_stream_job(spark, deliver(tmp_path, first), settings)
+    old_hour = tmp_path / "output/metrics/window_hour=2024-01-01T01"
+    files = set(old_hour.iterdir())
+    later = [message(3, "2024-01-01 02:30:09", order_id="a", payment_value=0.2)]
+    table = streams.order_stream_job(spark, deliver(tmp_path, later), settings)
+    assert sorted_rows(table, "order_ids", "total_revenue") == [(["a", "b"], 0.3), (["b"], 0.1)]
+    assert set(old_hour.iterdir()) == files
+
+
+def test_the_board_carries_its_display_names_and_resumes_without_counting_again(spark, tmp_path):
+    data_dir, output = sample_dir("sf0.001"), tmp_path / "output"
+    names = "until,orders,goods,city,paid_by,count,takings"
+    options = {"destination": str(tmp_path / "topic"), "settings": StreamSettings(str(output))}
+    run = partial(checkout.checkout_live_board, spark, data_dir, **options, display_names=names)
+    board = sorted_rows(run())
+    forget_last_commits(output)
+    again = run(send=False)
+    assert again.columns == names.split(",") and sorted_rows(again) == board
+    assert set(again.columns) < set(spark.read.parquet(str(output / "board")).columns)
+    sent = sorted(row.order_id for row in checkout.build_order_events(spark, data_dir).collect())
+    assert sorted(order_id for row in board for order_id in row[1]) == sent
+    assert spark.read.text(str(output / "archive")).count() == len(sent)
 
 
 def test_a_resend_is_recognised_a_year_later_but_a_colliding_id_is_kept(spark, tmp_path):
@@ -156,14 +183,6 @@ def test_absurd_amounts_and_dates_do_not_stop_a_stream(spark, tmp_path):
     ]
 
 
-def test_messages_lost_to_reading_out_of_order_are_reported(spark, tmp_path, caplog):
-    settings = StreamSettings(output_dir=str(tmp_path / "output"))
-    for time in ("2024-01-02 00:00:00", "2024-01-01 00:00:00"):
-        inbox = deliver(tmp_path, [message(0, time, order_purchase_timestamp=time)])
-        streams.stream_event_time_metrics(spark, inbox, settings)
-    assert caplog.text.count("behind the watermark") == 1
-
-
 def test_an_archive_is_not_continued_without_its_checkpoint(spark, tmp_path):
     inbox = deliver(tmp_path, [message(1, "2024-01-01")])
     streams.order_stream_job(spark, inbox, archive_dir=str(tmp_path / "archive"))
@@ -181,9 +200,10 @@ def test_a_timed_trigger_prints_the_whole_table_as_messages_arrive(spark, tmp_pa
     long_id = "order-" + "x" * 60
     inbox = deliver(tmp_path / "inbox", [message(1, "2024-01-01 00:00:00", order_id=long_id)])
     decoded = events.decode_messages(transport.subscribe(spark, inbox))
-    report = metrics.order_metrics_report(metrics.windowed_order_metrics(decoded, "received_at"))
-    table = Snapshot(report, str(tmp_path / "metrics"), console_rows=10)
-    with runner.running(spark, {"m": table.writer()}, str(tmp_path), "200 milliseconds") as [query]:
+    windows = partial(metrics.windowed_order_metrics, time="received_at")
+    table = WindowBoard(windows(decoded), str(tmp_path / "metrics"), {}, console_rows=10)
+    writer = decoded.writeStream.foreachBatch(lambda rows, number: table.add(windows(rows), number))
+    with runner.running(spark, {"m": writer}, str(tmp_path), "200 milliseconds") as [query]:
         query.processAllAvailable()
         deliver(tmp_path / "inbox", [message(2, "2024-01-01 00:01:00", order_id="b")])
         query.processAllAvailable()
