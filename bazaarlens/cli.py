@@ -1,4 +1,4 @@
-"""Run a marketplace analytics job and print or save its result."""
+"""Run a job and print or save its result."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import argparse
 import dataclasses
 import inspect
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -91,7 +92,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's own parameters."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("input", help="folder of tables; for streams also kafka://host:port/topic")
@@ -102,10 +103,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="bazaarlens", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
+        command.set_defaults(function=job)
         _add_options(command, job)
     return parser
 
@@ -120,7 +122,7 @@ def _save(result: DataFrame, folder: str, name: str, file_format: str) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job on ``spark`` and deliver its result."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     result = job(spark, arguments.input, **_read_options(arguments, job))
     if arguments.save:
         _save(result, arguments.save, arguments.job, arguments.format)
@@ -128,9 +130,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Parse the command line and run the job in a session of its own. Failures are raised."""
-    parser = build_parser()
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
     if arguments.save and arguments.save == getattr(arguments, "output_dir", None):
         parser.error("--save must differ from --output-dir, which the result is read from")
