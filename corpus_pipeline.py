@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaarlens import cli
 from bazaarlens.llm.bpe import encode_documents, load_vocabulary
 from bazaarlens.llm.corpus import read_corpus_table, token_digests
 from bazaarlens.llm.exact_dedup import drop_exact_duplicates
@@ -61,3 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
