@@ -1,3 +1,3 @@
 """Marketplace analytics on PySpark: reports, data quality, satisfaction models, order streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
