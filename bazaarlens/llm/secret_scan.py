@@ -48,10 +48,10 @@ GENERIC_RULES = (
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
     SecretRule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{24,}"),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{24,}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i):\x20bearer\x20([A-Za-z0-9+/_.=~-]{20,})", group=1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@]+)(?=@)", group=1, min_length=4),
