@@ -98,7 +98,7 @@ class MergeTable:
         return sound
 
     def merge_short_words(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Exact encoding in rounds, in each of which every word makes its best merge."""
+        """Exact encoding in passes, in each of which every word makes its best merge."""
         placed = np.full(len(symbols), NO_TOKEN)
         tokens, place = symbols.copy(), np.arange(len(symbols))
         while len(tokens):
@@ -117,7 +117,7 @@ class MergeTable:
         return placed
 
     def merge_long_word(self, symbols: np.ndarray) -> list[int]:
-        """Exact encoding of one word with a heap, since rounds would take quadratic time."""
+        """Exact encoding of one word with a heap, since passes would take quadratic time."""
         placed = symbols.tolist()
         end = len(placed)
         following, preceding = list(range(1, end + 1)), list(range(-1, end))

@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
-The number of rounds grows with the logarithm of a component's size, and no step adds links. A node
+The number of steps grows with the logarithm of a component's size, and no step adds links. A node
 with many neighbours is reduced by partial aggregation and joined with a salt.
 """
 

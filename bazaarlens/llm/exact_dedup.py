@@ -24,7 +24,7 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _refine(docs: DataFrame, row: Column, prefix_chars: int) -> DataFrame:
-    """``row``, whether its text is still ``suspect`` after both cheap rounds, and then its hash."""
+    """``row``, whether its text is still ``suspect`` after both cheap tests, and then its hash."""
     length = F.octet_length(whole_text())
     outline = F.xxhash64(length, F.substring(whole_text(), 1, prefix_chars)).alias("outline")
     with temporary_tables(docs.sparkSession, "outlines") as store:
@@ -43,7 +43,7 @@ def mark_exact_duplicates(
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``carry`` columns.
 
     No text is shuffled. A repeated row counts again in ``group_size``, and its copies get the same
-    verdict. An empty table gives no rows, and columns that are not carried are ignored.
+    result. An empty table gives no rows, and columns that are not carried are ignored.
     """
     hashed = materialize(_refine(docs, F.struct("doc_id", *carry), prefix_chars), "digests")
     doc_id = F.col("row.doc_id")

@@ -79,7 +79,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A document that fails a fixed rule, as null and empty texts do, has no distance. A null ``lang``
     or ``source`` is a group of its own, and a group of three or fewer has no outliers. Repeated
-    rows count again and get the same verdict. Ids play no part; further columns are ignored.
+    rows count again and get the same result. Ids play no part; further columns are ignored.
     """
     return _verdicts(docs, rules).select("key.document.doc_id", "*").drop("key")
 
