@@ -7,6 +7,8 @@ model there, complete with its preparation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -24,13 +26,16 @@ from bazaarlens.operators.profiling import null_profile
 from bazaarlens.plans.features import order_features, order_review_summary, training_table
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.concurrency import run_concurrently
-from bazaarlens.runtime.scratch import materialize, scratch_folder
+from bazaarlens.runtime.scratch import materialize, scratch_folder, temporary_tables
 from bazaarlens.sources.reports import write_report, write_reports
 from bazaarlens.sources.tables import Tables, register_views, write_table
 
 
-def _stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(training_table(spark, data_dir), "training-table")
+@contextmanager
+def _train_and_test(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both sides of the training table, which is stored for the length of a block."""
+    with temporary_tables(spark, "training-table") as store:
+        yield split.train_test_split(store(training_table(spark, data_dir)))
 
 
 def _train_and_score(
@@ -40,12 +45,13 @@ def _train_and_score(
     classifier: Estimator,
     features: FeatureSet = ALL_FEATURES,
 ) -> DataFrame:
-    train, test = split.train_test_split(_stored_training_table(spark, data_dir))
-    model = training.fit_pipeline(train, classifier, features)
-    if model_dir:
-        training.save_model(spark, model, model_dir)
-    scored = training.score_orders(model, test)
-    return scored.select("order_id", "label", "probability", "prediction")
+    with _train_and_test(spark, data_dir) as (train, test):
+        model = training.fit_pipeline(train, classifier, features)
+        if model_dir:
+            training.save_model(spark, model, model_dir)
+        scored = training.score_orders(model, test)
+        scores = scored.select("order_id", "label", "probability", "prediction")
+        return materialize(scores, "predictions")
 
 
 def train_logistic_regression(
@@ -118,8 +124,8 @@ def score_orders_with_saved_model(
 
 def confusion_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label-by-prediction grid of each of the four classifiers on the test orders."""
-    comparison = compare_models(*split.train_test_split(_stored_training_table(spark, data_dir)))
-    return evaluation.confusion_pivot(comparison.predictions, "model")
+    with _train_and_test(spark, data_dir) as (train, test):
+        return evaluation.confusion_pivot(compare_models(train, test).predictions, "model")
 
 
 def _unscored(orders: DataFrame) -> DataFrame:
@@ -130,10 +136,10 @@ def _unscored(orders: DataFrame) -> DataFrame:
 
 def _test_predictions(spark: SparkSession, data_dir: str, max_train_rows: int) -> DataFrame:
     """The test orders as scored by each ``model``; without any, nothing is trained."""
-    train, test = split.train_test_split(_stored_training_table(spark, data_dir))
-    if test.isEmpty():
-        return _unscored(test)
-    comparison = compare_models(train, test, max_train_rows=max_train_rows)
+    with _train_and_test(spark, data_dir) as (train, test):
+        if test.isEmpty():
+            return materialize(_unscored(test), "predictions")
+        comparison = compare_models(train, test, max_train_rows=max_train_rows)
     return comparison.predictions.withColumn("is_best", F.col("model") == comparison.best_name)
 
 
@@ -184,8 +190,8 @@ def tune_satisfaction_model(
     that as CSV, and the winner, fitted on all train orders, in ``best_model``.
     """
     output_dir = output_dir or scratch_folder(spark, "tuning")
-    train, test = split.train_test_split(_stored_training_table(spark, data_dir))
-    tuning = cross_validate(train, test, folds=folds)
+    with _train_and_test(spark, data_dir) as (train, test):
+        tuning = cross_validate(train, test, folds=folds)
     write_report(tuning.report, output_dir, "cross_validation")
     if tuning.winner:
         training.save_model(spark, tuning.winner, filesystem.join(output_dir, "best_model"))
@@ -194,13 +200,25 @@ def tune_satisfaction_model(
 
 def satisfaction_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 features by how much the random forest relies on them; none without both labels."""
-    train, _ = split.train_test_split(_stored_training_table(spark, data_dir))
-    if train.select("label").distinct().count() < 2:
-        return ranked_importances(spark, {})
-    forest = training.fit_pipeline(train, training.random_forest())
+    with _train_and_test(spark, data_dir) as (train, _):
+        if train.select("label").distinct().count() < 2:
+            return ranked_importances(spark, {})
+        forest = training.fit_pipeline(train, training.random_forest())
     return ranked_importances(spark, feature_importances(forest))
 
 
+def _report_on_training_data(orders: DataFrame, output_dir: str) -> dict[str, int]:
+    """Write the missing values and label balance, and return the rows on each side of the split."""
+    sides = split.with_split(orders)
+    reports = {
+        "missing_values": null_profile({"training_table": orders}),
+        "label_balance": split.label_distribution(orders),
+        "label_balance_by_split": split.label_distribution(sides, "split"),
+    }
+    write_reports(reports, output_dir)
+    return dict(sides.groupBy("split").count().collect())
+
+
 def satisfaction_model_job(
     spark: SparkSession,
     data_dir: str,
@@ -214,12 +232,14 @@ def satisfaction_model_job(
     Returns the metrics. The classifiers see about ``max_train_rows`` train orders at most.
     """
     output_dir = output_dir or scratch_folder(spark, "model-job")
-    orders = _stored_training_table(spark, data_dir)
-    comparison = compare_models(*split.train_test_split(orders), max_train_rows=max_train_rows)
-    best = comparison.best_predictions
+    with _train_and_test(spark, data_dir) as (train, test):
+        steps = {
+            "models": partial(compare_models, train, test, max_train_rows=max_train_rows),
+            "data": partial(_report_on_training_data, train.union(test), output_dir),
+        }
+        comparison, sizes = run_concurrently(spark, steps).values()
 
-    sides = split.with_split(orders)
-    sizes = dict(sides.groupBy("split").count().collect())
+    best = comparison.best_predictions
     metrics = comparison.metrics.select(
         "model",
         F.lit(sizes["train"]).cast("bigint").alias("train_rows"),
@@ -227,9 +247,6 @@ def satisfaction_model_job(
         *comparison.metrics.drop("model").columns,
     )
     reports = {
-        "missing_values": null_profile({"training_table": orders}),
-        "label_balance": split.label_distribution(orders),
-        "label_balance_by_split": split.label_distribution(sides, "split"),
         "model_metrics": metrics,
         "sample_predictions": diagnostics.sample_predictions(best),
         "confusion_matrix": evaluation.confusion_matrix(best),

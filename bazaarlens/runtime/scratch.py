@@ -25,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bazaarlens-"))
+    own_folder = tempfile.mkdtemp(prefix="bazaarlens-")
+    _remove_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -34,6 +36,11 @@ def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     hadoop_filesystem.deleteOnExit(hadoop_path)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    hadoop_filesystem, hadoop_path = filesystem.resolve(spark, own_folder)
+    hadoop_filesystem.delete(hadoop_path, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, uniquely named folder that lasts until the application ends."""
     folder = filesystem.join(shared_folder(spark), f"bazaarlens-{purpose}-{uuid.uuid4().hex}")
@@ -64,19 +71,21 @@ def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     try:
         yield lambda rows: _write_and_read(rows, filesystem.join(folder, uuid.uuid4().hex))
     finally:
-        hadoop_filesystem, own_folder = filesystem.resolve(spark, folder)
-        hadoop_filesystem.delete(own_folder, True)
+        _remove(spark, folder)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` for the length of a block, keeping their partitions and their order."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     stored = rows.checkpoint()
-    _remove_at_exit(spark, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
-    return stored
+    try:
+        yield stored
+    finally:
+        _remove(spark, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
 
 
 @contextmanager
