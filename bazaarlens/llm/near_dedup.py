@@ -8,9 +8,10 @@
    nodes within the signature radius are compared on their full sets unless they are connected
    already. Only a spanning forest leaves the task, never all pairs.
 4. In neighbourhoods of several blocks, the nodes left outside the largest component are then
-   compared with all other blocks, unless too many of their shingles are unique to reach the
-   threshold. So a huge group of near copies, or of texts with one shared passage, takes linear
-   time, and still no pair within the radius is passed over.
+   compared with all other blocks, unless their component shares too few shingles with the others
+   to reach the threshold. So a huge group of near copies, or of texts with one shared passage,
+   takes linear time, and still no pair within the radius is passed over. Only many texts that all
+   come close to the threshold without reaching it take quadratic time, spread over bounded tasks.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness, store: Store) -> DataF
     members = store(
         lookup(store(suspects(keys, shared, "key")), shared, "key", "inner")
         .groupBy("pivot", "node")
-        .agg(load.alias("load"))
+        .agg(load.alias("load"), F.min("n_shingles").alias("n_shingles"))
     )
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
     return lookup(members, store(sizes.where("blocks > 1")), "pivot").fillna({"blocks": 1})
@@ -128,21 +129,21 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _linkable(crowded: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``crowded`` without the nodes that share too few shingles with all the others together."""
-    sets = sets.join(crowded, "node", "left_semi").withColumn("text", F.xxhash64("digest"))
-    unique = (
-        sets.select("node", "text", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.min("text").alias("text"), F.count("*").alias("n"))
-        .where("n = 1")
-        .groupBy("node", "text")
-        .agg(F.count("*").alias("unique"))
+    """``crowded`` without the nodes whose component shares too few shingles with all the others."""
+    held = (
+        sets.join(crowded.select("node", "component").distinct().hint("shuffle_hash"), "node")
+        .select("component", F.explode("shingles").alias("shingle"))
+        .distinct()
     )
-    size = F.col("n_shingles")
-    hopeful = sets.join(unique, ["node", "text"], "left").where(
-        likeness.reached(size - F.zeroifnull("unique"), size)
+    only_holder = F.when(F.count("*") == 1, F.min("component")).alias("component")
+    own = held.groupBy("shingle").agg(only_holder).dropna().selectExpr("component", "-1 AS shared")
+    shared = (
+        own.union(held.select("component", F.lit(1)))
+        .groupBy("component")
+        .agg(F.sum("shared").alias("shared"))
     )
-    return crowded.join(hopeful, "node", "left_semi")
+    bounded = lookup(crowded, shared, "component", "inner")
+    return bounded.where(likeness.reached(F.col("shared"), F.col("n_shingles")))
 
 
 def _across_blocks(members: DataFrame, store: Store) -> DataFrame:
@@ -171,12 +172,11 @@ def _components(docs: DataFrame, nodes: DataFrame, likeness: Likeness, store: St
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return components
-    remaining = store(
-        _linkable(crowded, sets, likeness)
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    further = store(_links(_across_blocks(remaining, store), sets, likeness))
+    crowded = crowded.join(components, "node", "left")
+    crowded = store(crowded.withColumn("component", F.coalesce("component", "node")))
+    remaining = store(_linkable(crowded, suspects(sets, crowded, "node"), likeness))
+    remaining_sets = suspects(sets, remaining, "node")
+    further = store(_links(_across_blocks(remaining, store), remaining_sets, likeness))
     if further.isEmpty():
         return components
     return connected_components(components.union(further), store)
