@@ -1,13 +1,14 @@
 """Score quality by compression: good text packs better with a dictionary made from good text.
 
-One Zstandard dictionary is trained on good and one on bad documents. A text's advantage is
-(bad size - good size) / (bad size + good size). Platt scaling turns that into a probability, fitted
-on labelled documents that the dictionaries have not seen.
+One Zstandard dictionary is trained on good and one on bad documents. A text's advantage is its size
+with the bad dictionary minus its size with the good one, over its own size. Isotonic regression
+turns that into a probability, fitted on labelled documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,31 +24,17 @@ from bazaarlens.llm.sampling import sample_per_label
 from bazaarlens.runtime.scratch import temporary_tables
 
 LEVEL = 3
-_RIDGE = 1e-4
+# This much of a score follows the advantage itself, so that scores on one step still rank texts.
+_TILT = 0.001
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Two dictionaries, and the log-odds of good quality as a line in the advantage."""
+    """Two dictionaries, and the corners of the curve from advantage to probability."""
 
     good: bytes
     bad: bytes
-    intercept: float = 0.0
-    slope: float = 0.0
-
-
-def _advantages(docs: DataFrame, model: CompressionModel, key: str = "doc_id") -> DataFrame:
-    def compare(texts: pa.Array) -> list[pa.Array]:
-        cut_texts = [_blocks(content) for content in texts.cast(pa.binary()).to_pylist()]
-
-        def sizes(dictionary: bytes) -> np.ndarray:
-            packer = compressor(dictionary, LEVEL, write_dict_id=False, write_content_size=False)
-            return np.array([sum(map(len, map(packer.compress, blocks))) for blocks in cut_texts])
-
-        good, bad = sizes(model.good), sizes(model.bad)
-        return [pa.array((bad - good) / np.maximum(bad + good, 1), pa.float64())]
-
-    return map_texts(docs, compare, {"advantage": "double"}, key)
+    curve: Sequence[tuple[float, float]] = ()
 
 
 def _blocks(content: bytes) -> list[bytes]:
@@ -57,30 +44,40 @@ def _blocks(content: bytes) -> list[bytes]:
     return [content[start:end] for start, end in pairwise([0, *cuts])]
 
 
-def platt_scaling(
+def _scores(docs: DataFrame, model: CompressionModel, key: str) -> DataFrame:
+    corners = np.transpose(model.curve or [(0.0, 0.5)])
+
+    def compare(texts: pa.Array) -> list[pa.Array]:
+        contents = texts.cast(pa.binary()).to_pylist()
+
+        def sizes(dictionary: bytes) -> np.ndarray:
+            pack = compressor(dictionary, LEVEL, write_dict_id=False).compress
+            return np.array([sum(len(pack(block)) for block in _blocks(text)) for text in contents])
+
+        advantage = (sizes(model.bad) - sizes(model.good)) / [len(text) or 1 for text in contents]
+        score = (1 - _TILT) * np.interp(advantage, *corners) + _TILT * (1 + np.tanh(advantage)) / 2
+        return [pa.array(advantage), pa.array(score)]
+
+    return map_texts(docs, compare, {"advantage": "double", "score": "double"}, key)
+
+
+def isotonic_curve(
     values: np.ndarray, labels: np.ndarray, weights: np.ndarray
-) -> tuple[float, float]:
-    """Intercept and slope of a weighted logistic fit, with targets just short of 0 and 1."""
+) -> list[tuple[float, float]]:
+    """Both ends of each step of the best rising fit, by pooling adjacent violators.
+
+    Labels are moved just inside 0 and 1, the further the fewer there are of them.
+    """
     good = labels.sum()
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
-    inputs = np.column_stack([np.ones(len(values)), values])
-
-    def loss(line: np.ndarray) -> float:
-        odds = inputs @ line
-        return weights @ (np.logaddexp(0, odds) - targets * odds) + _RIDGE * line @ line / 2
-
-    line = np.zeros(2)
-    for _ in range(100):
-        fitted = np.exp(-np.logaddexp(0, -inputs @ line))
-        gradient = inputs.T @ (weights * (fitted - targets)) + _RIDGE * line
-        curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs + _RIDGE * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        while loss(line - step) > loss(line):
-            step /= 2
-        line -= step
-        if np.abs(step).max() < 1e-9:
-            break
-    return float(line[0]), float(line[1])
+    steps = []
+    for point in np.lexsort([-targets, values]):
+        start, total, weight = values[point], targets[point] * weights[point], weights[point]
+        while steps and steps[-1][2] / steps[-1][3] >= total / weight - 1e-12:
+            start, _, earlier_total, earlier_weight = steps.pop()
+            total, weight = total + earlier_total, weight + earlier_weight
+        steps.append((start, values[point], total, weight))
+    return [(float(end), float(total / weight)) for *ends, total, weight in steps for end in ends]
 
 
 def fit_quality_classifier(
@@ -91,7 +88,7 @@ def fit_quality_classifier(
     At most ``max_rows_per_class`` documents of each class are used: half for the dictionary and
     half, weighted back to the class sizes, for calibration. Copies of a text fall in the same half.
     Other qualities, null ids and labels without a document are ignored; repeated rows count once.
-    Without labels every score is a half, and with one class all lean towards it.
+    Without labels every score is a half, and with one class all are near it.
     """
     labelled = (
         labels.where(F.col("quality").isin(0, 1))
@@ -110,13 +107,12 @@ def fit_quality_classifier(
             bad=train_dictionary(contents.where("NOT label").select("text")),
         )
         unseen = sample.where(~for_dictionary).withColumn("class", F.struct("label", "label_rows"))
-        measured = _advantages(unseen, model, "class").select("class.*", "advantage")
+        measured = _scores(unseen, model, "class").select("class.*", "advantage")
         points = np.array(sorted(measured.collect()), dtype=float).reshape(-1, 3)
 
     is_good, class_size, advantage = points[:, 0] == 1, points[:, 1], points[:, 2]
     weights = class_size / np.where(is_good, is_good.sum(), (~is_good).sum())
-    weights *= len(weights) / max(weights.sum(), 1)
-    return CompressionModel(model.good, model.bad, *platt_scaling(advantage, is_good, weights))
+    return CompressionModel(model.good, model.bad, isotonic_curve(advantage, is_good, weights))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
@@ -125,5 +121,4 @@ def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     Only the text is read, all of it. A null or empty one has no advantage either way and gets the
     score for that. Repeated rows and rows without an id are scored like any other.
     """
-    log_odds = model.intercept + model.slope * F.col("advantage")
-    return _advantages(docs, model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    return _scores(docs, model, "doc_id")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bazaarlens.llm.jobs import quality_scores
-from bazaarlens.llm.quality_classifier import fit_quality_classifier, platt_scaling, score_quality
+from bazaarlens.llm.quality_classifier import fit_quality_classifier, isotonic_curve, score_quality
 from bazaarlens.llm.sampling import sample_per_label
 from bazaarlens.runtime.scratch import temporary_tables
 from tests.llm import support
@@ -31,14 +31,15 @@ def test_held_out_accuracy_and_that_held_out_labels_teach_nothing(spark, tmp_pat
     assert sorted(quality_scores(spark, altered).collect()) == scored
 
 
-def test_platt_scaling_recovers_a_known_curve_from_a_rebalanced_sample():
+def test_calibration_recovers_a_known_curve_from_a_rebalanced_sample():
     draw = np.random.default_rng(0)
     values = draw.normal(size=40_000)
     labels = draw.random(len(values)) < 1 / (1 + np.exp(-(2 + 3 * values)))
     sampled = ~labels | (draw.random(len(values)) < 0.25)
     weights = np.where(labels, 4.0, 1.0)
-    line = platt_scaling(values[sampled], labels[sampled], weights[sampled])
-    assert line == pytest.approx((2, 3), abs=0.15)
+    corners = np.transpose(isotonic_curve(values[sampled], labels[sampled], weights[sampled]))
+    at = np.linspace(-2, 2, 9)
+    assert np.interp(at, *corners) == pytest.approx(1 / (1 + np.exp(-(2 + 3 * at))), abs=0.06)
 
 
 def test_odd_rows_and_the_end_of_a_long_text_counts(spark):
