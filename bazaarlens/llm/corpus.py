@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.runtime import filesystem
-from bazaarlens.runtime.sizing import spread_for_parsing
+from bazaarlens.runtime.sizing import MAX_BYTES_PER_TASK, estimated_bytes, spread_for_parsing
 
 ID_COLUMNS = {"documents": "doc_id", "labels": "doc_id", "pages": "page_id"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet``, dealt out to all cores if it is a single small file."""
+    """The table ``<name>.parquet``, dealt out to all cores if it is a few small files."""
     stored = spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
+    if estimated_bytes(stored) > MAX_BYTES_PER_TASK:
+        return stored
     return spread_for_parsing(stored, stored, ID_COLUMNS[name])
 
 
