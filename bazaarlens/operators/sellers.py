@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import decimal_mean, rounded_ratio
@@ -12,6 +12,9 @@ from bazaarlens.operators.joins import lookup
 from bazaarlens.operators.windows import above_mean
 from bazaarlens.runtime.scratch import materialize
 
+# Up to this many reviews per sale, pairing them is the cheaper way to the same exact count.
+MAX_PAIRS_PER_SALE = 3
+
 
 def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` sellers with the highest item revenue in each state; ties go to the lower id.
@@ -29,8 +32,13 @@ def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> Da
     )
 
 
-def _reviewed_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per seller and reviewed order, with its price and the totals of its reviews."""
+def _seller_key() -> Column:
+    """A null seller is a seller too, so joins use a key that is never null."""
+    return F.concat_ws(":", F.lit(""), "seller_id").alias("seller")
+
+
+def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller, the totals over all ``pairs`` of an order and a review, without forming them."""
     per_order = reviews.groupBy("order_id").agg(
         F.count("*").alias("review_rows"),
         F.sum("review_score").alias("score_total"),
@@ -40,12 +48,22 @@ def _reviewed_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
         lookup(items, per_order, "order_id", "inner")
         .groupBy("seller_id", *per_order.columns)
         .agg(sum_cents("price").alias("cents"))
-        # A null seller is a seller too, so joins use a key that is never null.
-        .withColumn("seller", F.concat_ws(":", F.lit(""), "seller_id"))
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum(F.col("review_rows").cast("double")).alias("pairs"),
+            F.sum(repeated("cents", "review_rows")).alias("cents"),
+            rounded_ratio(F.sum("score_total"), F.sum("score_count")).alias("avg_review"),
+        )
     )
 
 
-def _distinct_review_ids(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+def _count_ids_directly(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    pairs = sales.join(reviews, "order_id")
+    return pairs.groupBy("seller").agg(F.count_distinct("review_id").alias("review_count"))
+
+
+def _count_ids_in_bundles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per ``seller``, the distinct review ids of its orders, without pairing sellers with ids.
 
     An id that is on several orders has its ``home`` in the one with the most sellers. An order
@@ -83,17 +101,18 @@ def high_revenue_low_rating_sellers(
     Revenue is weighted by reviews: an order with three review rows counts three times and an
     unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
     """
-    sales = materialize(_reviewed_sales(items, reviews), "reviewed-sales")
-    totals = sales.groupBy("seller", "seller_id").agg(
-        F.count("*").alias("order_count"),
-        F.sum(repeated("cents", "review_rows")).alias("cents"),
-        rounded_ratio(F.sum("score_total"), F.sum("score_count")).alias("avg_review"),
-    )
-    at_risk = materialize(above_mean(totals, "cents").where(F.col("avg_review") < below), "sellers")
-    their_sales = lookup(sales, at_risk.select("seller"), "seller", "inner")
+    sizes = Observation()
+    fans_out = F.sum("pairs") > MAX_PAIRS_PER_SALE * F.sum("order_count")
+    totals = _reviewed_seller_totals(items, reviews).observe(sizes, fans_out.alias("fans_out"))
+    totals = materialize(totals, "seller-totals").select("*", _seller_key())
+    at_risk = above_mean(totals, "cents").where(F.col("avg_review") < below)
+
+    sold = items.select(_seller_key(), "order_id")
+    sales = lookup(sold, at_risk.select("seller"), "seller", "inner").distinct()
+    count_ids = _count_ids_in_bundles if sizes.get["fans_out"] else _count_ids_directly
     revenue = to_amount("cents").alias("revenue")
     return (
-        at_risk.join(_distinct_review_ids(their_sales, reviews), "seller", "left")
+        at_risk.join(count_ids(sales, reviews), "seller", "left")
         .fillna({"review_count": 0})
         .where(F.col("review_count") >= min_reviews)
         .select("seller_id", "order_count", revenue, "review_count", "avg_review")

@@ -11,11 +11,19 @@ from bazaarlens.operators import baskets, carts, sellers
 from bazaarlens.operators.joins import hot_keys, lookup
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.plans import features, publishing, reports
+from bazaarlens.plans.sql import statements
 from bazaarlens.runtime.sizing import spread_for_parsing
 from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming import events
 from bazaarlens.streaming.transport import read_messages
-from tests.support import physical_plan, rows, sample_dir, session_settings, sorted_rows
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    rows,
+    sample_dir,
+    session_settings,
+    sorted_rows,
+)
 
 FACT_ROWS = 120_000
 
@@ -107,6 +115,12 @@ def test_two_orders_with_the_same_sellers_and_reviews_are_not_expanded_either(sp
     assert rows(report.groupBy(*report.columns).count()) == [(2, 4.0 * size, size, 3.0, size - 1)]
 
 
+def test_bundled_review_ids_give_the_same_report(spark, monkeypatch, data_dir):
+    monkeypatch.setattr(sellers, "MAX_PAIRS_PER_SALE", 0)
+    name = "high_revenue_low_rating_sellers"
+    assert_matches_sql(jobs()[name](spark, data_dir), statements()[name], data_dir)
+
+
 def test_huge_baskets_make_only_the_pairs_that_they_share(spark):
     def basket(order_id, start, end):
         products = spark.range(start, end)
