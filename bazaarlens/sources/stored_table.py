@@ -42,7 +42,7 @@ class StoredTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents. There is nothing to lose yet, so no staging."""
-        filesystem.check_replaceable(self.spark, self.path, prefixes=[f"{self.partition}="])
+        filesystem.check_replaceable(self.spark, self.path, [f"{self.partition}=", _STAGING])
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         filesystem.touch(self.spark, filesystem.join(self.path, _SEEDED))
@@ -55,10 +55,6 @@ class StoredTable:
             if not filesystem.exists(self.spark, filesystem.join(stage, _PUBLISHED)):
                 self._publish(stage)
 
-    def is_blank(self) -> bool:
-        """Whether nothing has ever been written to the table or read from it."""
-        return not filesystem.exists(self.spark, self.path)
-
     def partitions_of(self, changes: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``changes`` fall in; no other is even listed.
 

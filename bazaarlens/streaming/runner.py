@@ -25,6 +25,9 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A small batch can still span many partitions of a table, whose files are best written side by side.
+_BATCH_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
@@ -52,7 +55,7 @@ def running(
     work off the messages that are there and end.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = _STATE_DEFAULTS | _BATCH_DEFAULTS
     if is_local(spark):
         # One machine cannot commit Spark's default of 200 state stores within a trigger interval.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

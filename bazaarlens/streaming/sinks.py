@@ -76,8 +76,8 @@ class RunningTotals:
         """From ``foreachBatch``: add one batch's rows, one for each key, to the table."""
         this_batch = F.lit(_batch_name(increments, batch_id))
         self._table.recover()
-        if self._table.is_blank():
-            self._table.replace_partitions(increments.withColumn("written_by", this_batch))
+        if self._is_first(this_batch):
+            self._table.seed(increments.withColumn("written_by", this_batch))
             return
         with cached(increments):
             stored = self._table.partitions_of(increments)
@@ -93,6 +93,11 @@ class RunningTotals:
     def read(self) -> DataFrame:
         return self._table.read().drop("written_by")
 
+    def _is_first(self, this_batch: Column) -> bool:
+        if self._table.is_seeded():
+            return False
+        return self._table.read().where(F.col("written_by") != this_batch).isEmpty()
+
     def _total(self, measure: str) -> Column:
         if self._measures[measure].startswith("array"):
             return F.sort_array(F.flatten(F.collect_list(measure))).alias(measure)
