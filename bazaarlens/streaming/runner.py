@@ -25,7 +25,7 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A small batch can still span many partitions of a table, whose files are best written side by side.
+# A small batch can span many partitions of a table, whose files are best written side by side.
 _BATCH_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
