@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import decimal_mean, rounded_ratio
@@ -48,7 +48,7 @@ def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
         lookup(items, per_order, "order_id", "inner")
         .groupBy("seller_id", *per_order.columns)
         .agg(sum_cents("price").alias("cents"))
-        .groupBy("seller_id")
+        .groupBy("seller_id", _seller_key())
         .agg(
             F.count("*").alias("order_count"),
             F.sum(F.col("review_rows").cast("double")).alias("pairs"),
@@ -101,15 +101,13 @@ def high_revenue_low_rating_sellers(
     Revenue is weighted by reviews: an order with three review rows counts three times and an
     unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
     """
-    sizes = Observation()
-    fans_out = F.sum("pairs") > MAX_PAIRS_PER_SALE * F.sum("order_count")
-    totals = _reviewed_seller_totals(items, reviews).observe(sizes, fans_out.alias("fans_out"))
-    totals = materialize(totals, "seller-totals").select("*", _seller_key())
+    totals = materialize(_reviewed_seller_totals(items, reviews), "seller-totals")
+    fans_out = totals.agg(F.sum("pairs") > MAX_PAIRS_PER_SALE * F.sum("order_count")).first()[0]
     at_risk = above_mean(totals, "cents").where(F.col("avg_review") < below)
 
     sold = items.select(_seller_key(), "order_id")
     sales = lookup(sold, at_risk.select("seller"), "seller", "inner").distinct()
-    count_ids = _count_ids_in_bundles if sizes.get["fans_out"] else _count_ids_directly
+    count_ids = _count_ids_in_bundles if fans_out else _count_ids_directly
     revenue = to_amount("cents").alias("revenue")
     return (
         at_risk.join(count_ids(sales, reviews), "seller", "left")
