@@ -97,8 +97,11 @@ def _own_block(blocks: str) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame, likeness: Likeness, store: Store) -> DataFrame:
-    """Each ``pivot`` and ``node`` of a shared bucket, the node's ``load`` as a share of a block,
-    and the number of ``blocks`` in the neighbourhood."""
+    """Each ``pivot`` and ``node`` of a shared bucket, with its ``load`` as a share of a block.
+
+    ``blocks`` is the size of the neighbourhood and, if there are several, ``fewest_shingles`` that
+    of its smallest set.
+    """
     keys = likeness.layout.index_keys(nodes.select("node", "n_shingles", "signature"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
     shared = store(buckets.where("nodes > 1").drop("nodes"))
@@ -109,7 +112,9 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness, store: Store) -> DataF
         .groupBy("pivot", "node")
         .agg(load.alias("load"), F.min("n_shingles").alias("n_shingles"))
     )
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = members.groupBy("pivot").agg(
+        F.ceil(F.sum("load")).alias("blocks"), F.min("n_shingles").alias("fewest_shingles")
+    )
     return lookup(members, store(sizes.where("blocks > 1")), "pivot").fillna({"blocks": 1})
 
 
@@ -129,7 +134,11 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _linkable(crowded: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``crowded`` without the nodes whose component shares too few shingles with all the others."""
+    """``crowded`` without the nodes that provably have no link to another component.
+
+    Such a link can only rest on the shingles that the node's component shares with any other. At
+    best the partner has all of those, and is no larger than the neighbourhood's smallest set.
+    """
     held = (
         sets.join(crowded.select("node", "component").distinct().hint("shuffle_hash"), "node")
         .select("component", F.explode("shingles").alias("shingle"))
@@ -142,8 +151,9 @@ def _linkable(crowded: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFr
         .groupBy("component")
         .agg(F.sum("shared").alias("shared"))
     )
-    bounded = lookup(crowded, shared, "component", "inner")
-    return bounded.where(likeness.reached(F.col("shared"), F.col("n_shingles")))
+    overlap = F.least("shared", "n_shingles")
+    union = F.col("n_shingles") + F.greatest("fewest_shingles", overlap) - overlap
+    return lookup(crowded, shared, "component", "inner").where(likeness.reached(overlap, union))
 
 
 def _across_blocks(members: DataFrame, store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from bazaarlens.llm import near_dedup
 from bazaarlens.llm.components import connected_components
 from bazaarlens.llm.definitions import NEAR_DUPLICATES
 from bazaarlens.llm.jobs import near_duplicates
@@ -61,6 +62,27 @@ def test_families_chains_and_shared_passages_in_blocks_of_any_size(spark, percen
     assert sorted_rows(grouped) == groups_by_brute_force(texts, percent)
 
 
+def test_a_large_family_and_a_common_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    def with_own_edits(number):
+        words = support.prose(1, 140).split()
+        for place in random.Random(number).sample(range(10, 130, 10), 1 + 2 * (number % 2)):
+            words[place] = f"edit{number}"
+        return " ".join(words)
+
+    def counted(members, store):
+        placed = across_blocks(members, store)
+        compared.append(placed.count())
+        return placed
+
+    across_blocks, compared = near_dedup._across_blocks, []
+    monkeypatch.setattr(near_dedup, "_across_blocks", counted)
+    texts = [support.prose(1, 140), *map(with_own_edits, range(300))]
+    texts += [f"{support.prose(2, 100)} {support.prose(10 + n, 30)}" for n in range(200)]
+    docs = support.frame(spark, support.numbered(texts))
+    grouped = group_near_duplicates(docs, Likeness(0.85, block_nodes=16))
+    assert sorted_rows(grouped) == groups_by_brute_force(texts, 85) and compared == [0]
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     words = [f"w{n}" for n in range(104)]
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
