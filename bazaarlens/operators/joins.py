@@ -6,6 +6,8 @@ where every row has to be kept: items of a best-selling product, or orders of on
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +18,58 @@ MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that hold over ``1 / MAX_HOT_KEYS`` of a sample. There cannot be more than that."""
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """For each of ``keys``, the values that hold over ``1 / MAX_HOT_KEYS`` of one shared sample.
+
+    No key can have more than ``MAX_HOT_KEYS`` of those.
+    """
+    counted = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in keys])
     counts = (
-        rows.select(key)
+        rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .groupingSets([[], *[[key] for key in keys]], *keys)
+        .agg(F.count("*").alias("rows"), counted.alias("counted"))
         .where(F.col("rows") > MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + MAX_HOT_KEYS)
+        .orderBy(F.desc("rows"))
+        .take(1 + len(keys) * MAX_HOT_KEYS)
+    )
+    # The largest count is that of the whole sample.
+    hot = [count for count in counts if count.rows * MAX_HOT_KEYS > counts[0].rows]
+    return {key: [count[key] for count in hot if count.counted == key] for key in keys}
+
+
+def _salted_join(rows: DataFrame, dimension: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    if not hot:
+        return rows.join(dimension, key, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    # The input partition spreads even identical rows, and is the same when a task is retried.
+    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        rows.withColumn("_salt", salt)
+        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .drop("_salt")
     )
-    return [count[key] for count in counts[1:] if count.rows * MAX_HOT_KEYS > counts[0].rows]
+
+
+def lookup_each(
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` in each of ``dimensions``, given by key, with one sample for all hot keys."""
+    if how not in ("left", "inner"):
+        raise ValueError(f"lookup supports left and inner joins, not {how}")
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot = hot_keys(rows if keys_from is None else keys_from, *large) if large else {}
+    for key, dimension in dimensions.items():
+        if key in large:
+            rows = _salted_join(rows, dimension, key, how, hot[key])
+        else:
+            rows = rows.join(F.broadcast(dimension), key, how)
+    return rows
 
 
 def lookup(
@@ -44,21 +86,4 @@ def lookup(
     shapes the plan, never the result. If ``rows`` is costly to compute, name the table that its
     keys come from in ``keys_from``.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"lookup supports left and inner joins, not {how}")
-    if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(rows if keys_from is None else keys_from, key)
-    if not hot:
-        return rows.join(dimension, key, how)
-
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    return lookup_each(rows, {key: dimension}, how, keys_from)

@@ -9,7 +9,7 @@ from bazaarlens.functions.aggregates import decimal_mean, first_known
 from bazaarlens.functions.money import mean_amount, sum_amount
 from bazaarlens.operators.catalog import CATEGORY, ENGLISH_CATEGORY
 from bazaarlens.operators.cleaning import normalize_numerics
-from bazaarlens.operators.joins import lookup
+from bazaarlens.operators.joins import lookup, lookup_each
 
 _LISTING_MEASURES = (
     "product_name_lenght",
@@ -51,8 +51,8 @@ def review_score_distribution(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _with_seller_state(items: DataFrame, sellers: DataFrame) -> DataFrame:
-    return lookup(items, sellers.select("seller_id", "seller_state"), "seller_id")
+def _states(sellers: DataFrame) -> DataFrame:
+    return sellers.select("seller_id", "seller_state")
 
 
 def enrich_order_items(
@@ -67,7 +67,7 @@ def enrich_order_items(
     listings = listings.select(
         "product_id", CATEGORY, *_LISTING_MEASURES, (length * height * width).alias(_VOLUME)
     )
-    enriched = lookup(_with_seller_state(items, sellers), listings, "product_id", keys_from=items)
+    enriched = lookup_each(items, {"seller_id": _states(sellers), "product_id": listings})
     return lookup(enriched, translation.select(CATEGORY, ENGLISH_CATEGORY), CATEGORY)
 
 
@@ -83,7 +83,7 @@ def order_item_totals(items: DataFrame, sellers: DataFrame | None = None) -> Dat
         sum_amount("freight_value").alias("freight_value_total"),
     ]
     if sellers is not None:
-        items = _with_seller_state(items, sellers)
+        items = lookup(items, _states(sellers), "seller_id")
         measures.append(_first_seller_state())
     return items.groupBy("order_id").agg(*measures)
 

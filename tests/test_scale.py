@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.cli import jobs
 from bazaarlens.operators import baskets, carts, sellers
-from bazaarlens.operators.joins import hot_keys, lookup
+from bazaarlens.operators.joins import hot_keys, lookup, lookup_each
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.plans import features, publishing, reports
 from bazaarlens.plans.sql import statements
@@ -52,7 +52,26 @@ def dimension(spark):
 
 
 def test_only_hot_keys_are_found(facts):
-    assert set(hot_keys(facts, "key")) == {"k0", None}
+    assert set(hot_keys(facts, "key")["key"]) == {"k0", None}
+
+
+def test_several_lookups_share_one_sample_but_not_their_hot_keys(spark, no_broadcast, dimension):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sales = spark.range(FACT_ROWS).selectExpr(
+        "concat('k', if(id % 3 = 0, 0, id)) AS key", "if(id % 2 = 0, 7, id) AS shop"
+    )
+    shops = spark.range(1000).selectExpr("id AS shop", "-id AS owner")
+    assert hot_keys(sales, "key", "shop") == {"key": ["k0"], "shop": [7]}
+    joined = lookup_each(sales.mapInArrow(count, sales.schema), {"key": dimension, "shop": shops})
+    assert rows_read.value == FACT_ROWS
+    plain = sales.join(dimension, "key", "left").join(shops, "shop", "left")
+    assert sorted_rows(joined) == sorted_rows(plain)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
