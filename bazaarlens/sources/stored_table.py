@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from bazaarlens.runtime import filesystem
 
+MAX_NAMED_PARTITIONS = 1000
+
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -55,15 +57,20 @@ class StoredTable:
             if not filesystem.exists(self.spark, filesystem.join(stage, _PUBLISHED)):
                 self._publish(stage)
 
-    def partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``changes`` fall in; no other is even listed.
+    def partitions_of(self, changes: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
+        """The current rows of the partitions that ``changes`` fall in.
 
-        The names of those partitions are collected, as they are by Spark when it replaces them.
+        Up to ``max_named`` partitions are opened by name, and no other is even listed. More than
+        that are picked out of the whole table by a join, which gives the same rows.
         """
+        partition = F.col(self.partition)
+        touched = changes.select(partition.alias("_touched")).distinct()
         # As text, because ancient dates do not survive the trip through Python and back.
-        value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        names = [f"{self.partition}={row[0]}" for row in changes.select(value).distinct().collect()]
-        folders = [filesystem.join(self.path, name) for name in names]
+        value = F.coalesce(F.col("_touched").cast("string"), F.lit(_NULL_PARTITION)).alias("value")
+        named = touched.select(value).orderBy("value").take(max_named + 1)
+        if len(named) > max_named:
+            return self.read().join(touched, partition.eqNullSafe(F.col("_touched")), "left_semi")
+        folders = [filesystem.join(self.path, f"{self.partition}={row.value}") for row in named]
         return self._read(self.path, [f for f in folders if filesystem.exists(self.spark, f)])
 
     def replace_partitions(self, rows: DataFrame) -> None:

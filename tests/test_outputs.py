@@ -134,6 +134,15 @@ def test_a_crash_while_swapping_partitions_loses_nothing(spark, tmp_path, monkey
     assert merge(spark, tmp_path, []) == MERGED
 
 
+@pytest.mark.parametrize("max_named", [2, 3])
+def test_touched_partitions_are_the_same_by_name_and_by_join(spark, tmp_path, max_named):
+    days = spark.range(12).selectExpr("id", "date_from_unix_date(nullif(int(id % 4), 0)) AS day")
+    table = StoredTable(spark, str(tmp_path / "days"), days.schema, "day")
+    table.seed(days.where("id % 4 != 3"))
+    touched = table.partitions_of(days.where("id IN (0, 1, 3, 5)"), max_named)
+    assert sorted_rows(touched) == sorted_rows(days.where("id % 4 < 2"))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(spark.range(3).coalesce(1), "test").inputFiles()
     shared = shared_folder(spark).removeprefix("file:")
