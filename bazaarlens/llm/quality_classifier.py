@@ -3,13 +3,17 @@
 One Zstandard dictionary is trained on good and one on bad documents. A text's advantage is its size
 with the bad dictionary minus its size with the good one, over its own size. Isotonic regression
 turns that into a probability, fitted on labelled documents that the dictionaries have not seen.
+
+The labelled documents are split in two, and each half calibrates the dictionaries of the other.
+A score is the mean of both results, so every label serves both purposes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,46 +23,51 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.batches import map_texts
 from bazaarlens.llm.columns import whole_text
-from bazaarlens.llm.dictionaries import PIECE_BYTES, compressor, train_dictionary
+from bazaarlens.llm.dictionaries import compressor, train_dictionary
 from bazaarlens.llm.sampling import sample_per_label
+from bazaarlens.runtime.concurrency import run_concurrently
 from bazaarlens.runtime.scratch import temporary_tables
 
 LEVEL = 3
+# Room for the common words of several languages.
+DICTIONARY_BYTES = 440 * 1024
+BLOCK_BYTES = 1024
 # This much of a score follows the advantage itself, so that scores on one step still rank texts.
 _TILT = 0.001
 
 
-@dataclass(frozen=True)
-class CompressionModel:
-    """Two dictionaries, and the corners of the curve from advantage to probability."""
-
-    good: bytes
-    bad: bytes
-    curve: Sequence[tuple[float, float]] = ()
-
-
 def _blocks(content: bytes) -> list[bytes]:
     """Parts of equal length. Packed whole, a long text would soon be its own dictionary."""
-    count = math.ceil(len(content) / PIECE_BYTES)
+    count = math.ceil(len(content) / BLOCK_BYTES)
     cuts = [len(content) * number // count for number in range(1, count + 1)]
     return [content[start:end] for start, end in pairwise([0, *cuts])]
 
 
-def _scores(docs: DataFrame, model: CompressionModel, key: str) -> DataFrame:
-    corners = np.transpose(model.curve or [(0.0, 0.5)])
+@dataclass(frozen=True)
+class DictionaryPair:
+    """Two dictionaries, and the corners of the curve from advantage to probability."""
+
+    good: bytes
+    bad: bytes
+    curve: Sequence[tuple[float, float]] = ()
 
-    def compare(texts: pa.Array) -> list[pa.Array]:
+    def advantages(self, texts: pa.Array) -> np.ndarray:
+        """The bytes that the good dictionary saves over the bad one, per byte of each text."""
         contents = texts.cast(pa.binary()).to_pylist()
+        blocks = [_blocks(content) for content in contents]
 
         def sizes(dictionary: bytes) -> np.ndarray:
             pack = compressor(dictionary, LEVEL, write_dict_id=False).compress
-            return np.array([sum(len(pack(block)) for block in _blocks(text)) for text in contents])
+            return np.array([sum(len(pack(block)) for block in parts) for parts in blocks])
+
+        return (sizes(self.bad) - sizes(self.good)) / [len(content) or 1 for content in contents]
+
+    def probabilities(self, advantages: np.ndarray) -> np.ndarray:
+        """The chance that texts with these advantages are good; a half without a curve."""
+        return np.interp(advantages, *np.transpose(self.curve or [(0.0, 0.5)]))
 
-        advantage = (sizes(model.bad) - sizes(model.good)) / [len(text) or 1 for text in contents]
-        score = (1 - _TILT) * np.interp(advantage, *corners) + _TILT * (1 + np.tanh(advantage)) / 2
-        return [pa.array(advantage), pa.array(score)]
 
-    return map_texts(docs, compare, {"advantage": "double", "score": "double"}, key)
+CompressionModel = Sequence[DictionaryPair]
 
 
 def isotonic_curve(
@@ -80,15 +89,36 @@ def isotonic_curve(
     return [(float(end), float(total / weight)) for *ends, total, weight in steps for end in ends]
 
 
+def _fit_pair(teaching: DataFrame, unseen: DataFrame) -> DictionaryPair:
+    """Train dictionaries on one part of the sample and calibrate them on the other."""
+
+    def dictionary(is_good: bool) -> bytes:
+        contents = teaching.where(F.col("label") == is_good).select(F.col("text").cast("binary"))
+        return train_dictionary(contents, DICTIONARY_BYTES)
+
+    pair = DictionaryPair(good=dictionary(True), bad=dictionary(False))
+    measured = map_texts(
+        unseen.withColumn("class", F.struct("label", "label_rows")),
+        lambda texts: [pa.array(pair.advantages(texts))],
+        {"advantage": "double"},
+        key="class",
+    )
+    points = sorted(measured.select("class.*", "advantage").collect())
+    label, class_size, advantage = np.array(points, dtype=float).reshape(-1, 3).T
+    is_good = label == 1
+    weights = class_size / np.where(is_good, is_good.sum(), (~is_good).sum())
+    return replace(pair, curve=isotonic_curve(advantage, is_good, weights))
+
+
 def fit_quality_classifier(
     docs: DataFrame, labels: DataFrame, max_rows_per_class: int = 2000
 ) -> CompressionModel:
     """Learn from the documents that ``labels`` gives a ``quality`` of 1 (good) or 0 (bad).
 
-    At most ``max_rows_per_class`` documents of each class are used: half for the dictionary and
-    half, weighted back to the class sizes, for calibration. Copies of a text fall in the same half.
+    At most ``max_rows_per_class`` documents of each class are used, and for calibration they are
+    weighted back to the class sizes. Copies of a text fall in the same half of that sample.
     Other qualities, null ids and labels without a document are ignored; repeated rows count once.
-    Without labels every score is a half, and with one class all are near it.
+    Without labels every score is a half, and with one class all lean towards that class.
     """
     labelled = (
         labels.where(F.col("quality").isin(0, 1))
@@ -100,25 +130,25 @@ def fit_quality_classifier(
         chosen = sample_per_label(store(labelled), max_rows_per_class, store)
         texts = docs.select("doc_id", whole_text().alias("text"))
         sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
-        for_dictionary = F.xxhash64("text") % 2 == 0
-        contents = sample.where(for_dictionary).select("label", F.col("text").cast("binary"))
-        model = CompressionModel(
-            good=train_dictionary(contents.where("label").select("text")),
-            bad=train_dictionary(contents.where("NOT label").select("text")),
-        )
-        unseen = sample.where(~for_dictionary).withColumn("class", F.struct("label", "label_rows"))
-        measured = _scores(unseen, model, "class").select("class.*", "advantage")
-        points = np.array(sorted(measured.collect()), dtype=float).reshape(-1, 3)
-
-    is_good, class_size, advantage = points[:, 0] == 1, points[:, 1], points[:, 2]
-    weights = class_size / np.where(is_good, is_good.sum(), (~is_good).sum())
-    return CompressionModel(model.good, model.bad, isotonic_curve(advantage, is_good, weights))
+        is_even = F.xxhash64("text") % 2 == 0
+        even, odd = sample.where(is_even), sample.where(~is_even)
+        fits = {"even": partial(_fit_pair, even, odd), "odd": partial(_fit_pair, odd, even)}
+        return tuple(run_concurrently(docs.sparkSession, fits).values())
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Per row: ``doc_id``, ``advantage`` and ``score``, the probability that the text is good.
 
     Only the text is read, all of it. A null or empty one has no advantage either way and gets the
-    score for that. Repeated rows and rows without an id are scored like any other.
+    score for that. Repeated rows and rows without an id are scored like any other. An empty table
+    gives no rows, and further columns are ignored.
     """
-    return _scores(docs, model, "doc_id")
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        advantages = [pair.advantages(texts) for pair in model]
+        probabilities = [pair.probabilities(own) for pair, own in zip(model, advantages)]
+        advantage, probability = np.mean(advantages, axis=0), np.mean(probabilities, axis=0)
+        tilted = (1 - _TILT) * probability + _TILT * (1 + np.tanh(advantage)) / 2
+        return [pa.array(advantage), pa.array(tilted)]
+
+    return map_texts(docs, score, {"advantage": "double", "score": "double"})

@@ -31,6 +31,14 @@ def test_held_out_accuracy_and_that_held_out_labels_teach_nothing(spark, tmp_pat
     assert sorted(quality_scores(spark, altered).collect()) == scored
 
 
+def test_the_threshold_stops_held_out_junk_and_keeps_good_text(spark):
+    data_dir = sample_dir("sf0.1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    tested = quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
+    passing = dict(tested.groupBy("quality").avg("predicted").collect())
+    assert passing[0] <= 0.1 and passing[1] >= 0.98
+
+
 def test_calibration_recovers_a_known_curve_from_a_rebalanced_sample():
     draw = np.random.default_rng(0)
     values = draw.normal(size=40_000)
