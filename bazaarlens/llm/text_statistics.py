@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bazaarlens.llm.columns import WORD, all_matches, computed_once, count_matches
+from bazaarlens.llm.columns import WORD, computed_once, count_matches
 
 SYMBOL = "[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 WINDOW_WORDS = 5
 
+# Spelled out, because Java looks up listed characters in a table but tests ranges one by one.
+_PLAIN_RUN = rf"[{string.ascii_lowercase} \n]+"
+_OTHER_SPACE = r"[\t\n\x0B\f\r]"
+
+
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``, from a split at one character, which needs no pattern matching."""
+    return F.array_remove(F.split(F.regexp_replace(text, _OTHER_SPACE, " "), " "), "")
+
 
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
@@ -64,21 +75,23 @@ def text_statistics(text: Column) -> Column:
     windows that occur more than once, the first occurrence included.
     """
 
-    def describe(words: Column, lines: Column) -> Column:
+    def describe(parts: Column) -> Column:
+        words, lines, unusual = parts.words, parts.lines, parts.unusual
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": count_matches(text, SYMBOL),
-            "n_capitals": count_matches(text, CAPITAL),
-            "n_non_letters": count_matches(text, NON_LETTER),
+            "n_symbols": count_matches(unusual, SYMBOL),
+            "n_capitals": count_matches(unusual, CAPITAL),
+            "n_non_letters": count_matches(unusual, NON_LETTER),
             "n_lines": F.size(lines),
             "n_dup_lines": _repeats(lines),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return computed_once(
-        all_matches(text, WORD),
-        lambda words: computed_once(worded_lines, lambda lines: describe(words, lines)),
+    parts = F.struct(
+        _words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, _PLAIN_RUN, "").alias("unusual"),
     )
+    return computed_once(parts, describe)
