@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.operators.joins import lookup
+from bazaarlens.operators.joins import lookup_each
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.runtime.scratch import materialize
 
@@ -112,14 +112,14 @@ def seen_categories(codes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
 
 def with_category_indexes(rows: DataFrame, seen: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Add ``<feature>_index``: the code in ``seen``, or else the feature's number of codes."""
-    indexed = rows
-    for name in sizes:
-        codes = seen.where(F.col("feature") == name).select(
+    codes = {
+        name: seen.where(F.col("feature") == name).select(
             F.col("category").alias(name), F.col("category_index").alias(f"{name}_index")
         )
-        indexed = lookup(indexed, codes, name, keys_from=rows)
+        for name in sizes
+    }
     unseen = {f"{name}_index": size for name, size in sizes.items()}
-    return indexed.fillna(unseen).select(*rows.columns, *unseen)
+    return lookup_each(rows, codes).fillna(unseen).select(*rows.columns, *unseen)
 
 
 def one_hot_encode(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
