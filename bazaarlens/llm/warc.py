@@ -8,6 +8,7 @@ context that so small a frame lacks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import Store, temporary_tables
 
 EXTENSION = ".warc.zst"
+ARCHIVE_BYTES = 1 << 24
+RENAMES_AT_ONCE = 32
 
 RECORD_COLUMNS = (
     "page_id long, url string, record_type string, record_id string, refers_to long, "
@@ -71,38 +74,53 @@ def _dictionary(captures: DataFrame, date: str, records: int) -> bytes:
     return train_dictionary(sample.mapInArrow(render, "record binary"))
 
 
-def _frames(captures: DataFrame, date: str, dictionary: bytes, level: int) -> DataFrame:
-    """Each partition as the frames of one archive."""
+def _archives(
+    captures: DataFrame, date: str, dictionary: bytes, level: int, archive_bytes: int
+) -> DataFrame:
+    """A row per archive, which ends with the record that takes its frames to ``archive_bytes``."""
+    opening = skippable_frame(DICTIONARY_FRAME, dictionary) if dictionary else b""
+
+    def as_archive(frames: bytearray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([opening + frames], pa.binary())], ["archive"])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = compressor(dictionary, level, write_checksum=True)
-        frames = [skippable_frame(DICTIONARY_FRAME, dictionary)] if dictionary else []
+        frames = bytearray()
         for batch in slices(batches, "payload"):
-            frames += [packer.compress(render_record(date, **page)) for page in batch.to_pylist()]
-            yield pa.record_batch([pa.array(frames, pa.binary())], ["frame"])
-            frames = []
+            for page in batch.to_pylist():
+                frames += packer.compress(render_record(date, **page))
+                if len(frames) >= archive_bytes:
+                    yield as_archive(frames)
+                    frames.clear()
+        if frames:
+            yield as_archive(frames)
 
-    return captures.mapInArrow(compress, "frame binary")
+    return captures.mapInArrow(compress, "archive binary")
 
 
-def _write_frames(frames: DataFrame, folder: str) -> None:
-    """Write through Spark's text sink, which commits each file once on any Hadoop file system.
+def _write_archives(archives: DataFrame, folder: str) -> None:
+    """Write a file per row through Spark's text sink, which commits on any Hadoop file system.
 
-    That sink copies bytes as they are but insists on a separator, so it gets an empty frame.
+    That sink copies bytes as they are but insists on a line end, so it gets an empty frame. It also
+    chooses the extension. Renaming is slow on object stores, so many files are renamed at once.
     """
-    separator = skippable_frame(SKIPPABLE_FRAMES[0]).decode("ascii")
-    writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", 0)
-    writer.text(folder, compression="none", lineSep=separator)
+    ending = skippable_frame(SKIPPABLE_FRAMES[0]).decode("ascii")
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none", lineSep=ending)
 
-    spark = frames.sparkSession
+    spark = archives.sparkSession
     hadoop_filesystem, _ = filesystem.resolve(spark, folder)
     as_path = spark._jvm.org.apache.hadoop.fs.Path
-    parts = filesystem.join(filesystem.escape_glob(folder), "part-*.txt")
-    for part in filesystem.glob(spark, parts):
+
+    def rename(part: str) -> None:
         archive = part.removesuffix(".txt") + EXTENSION
         if not hadoop_filesystem.rename(as_path(part), as_path(archive)):
             raise OSError(f"cannot name the archive {archive}")
 
+    parts = filesystem.glob(spark, filesystem.join(filesystem.escape_glob(folder), "part-*.txt"))
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, parts))
+
 
 def write_warc(
     pages: DataFrame,
@@ -111,12 +129,14 @@ def write_warc(
     dictionary_records: int = 1000,
     level: int = 6,
     captured_at: datetime | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Archive ``page_id``, ``url`` and ``html`` in ``folder``, which must not exist yet.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id
     is a response and the others revisit it. The dictionary is trained on the records of about
-    ``dictionary_records`` pages. There is one file per task, and only repeated pages are shuffled.
+    ``dictionary_records`` pages. A new file begins after ``archive_bytes`` of compressed records,
+    which bounds the memory of writers and readers. Only repeated pages are shuffled.
 
     Null HTML is an empty payload and a null URL is written as ``about:invalid``. URLs are
     percent-encoded where they are not printable ASCII. A page without an id is never revisited.
@@ -128,7 +148,7 @@ def write_warc(
     dictionary = _dictionary(captures, date, dictionary_records)
     with temporary_tables(pages.sparkSession, "payload-digests") as store:
         deduplicated = _with_originals(captures, min_revisit_bytes, store)
-        _write_frames(_frames(deduplicated, date, dictionary, level), folder)
+        _write_archives(_archives(deduplicated, date, dictionary, level, archive_bytes), folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,19 @@ def test_files_are_plain_zstandard_with_a_dictionary_that_pays(spark, tmp_path):
     assert len(archive) - size < 0.8 * plain
 
 
+def test_one_task_writes_many_bounded_files_that_each_hold_the_dictionary(spark, tmp_path):
+    texts = [support.prose(seed) for seed in range(300)]
+    pages = spark.createDataFrame([(n, "u", text) for n, text in enumerate(texts)], PAGES)
+    write_warc(pages.coalesce(1), str(tmp_path / "warc"), archive_bytes=10_000)
+    archives = [file.read_bytes() for file in (tmp_path / "warc").glob("part-*.warc.zst")]
+    assert len(archives) > 5
+    for archive in archives:
+        magic, dictionary_bytes = struct.unpack_from("<II", archive)
+        assert magic == 0x184D2A5D and len(archive) - dictionary_bytes < 11_000
+    records = sorted_rows(read_warc(spark, str(tmp_path / "warc")), "page_id", "payload")
+    assert [payload.decode() for _, payload in records] == texts
+
+
 def test_damage_is_reported():
     record = render_record(DATE, 1, "http://a.example/", b"payload", None)
     assert parse_record(record)["payload"] == b"payload"
