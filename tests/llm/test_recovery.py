@@ -1,6 +1,7 @@
 """Jobs give the same result when their shuffle files keep getting lost, as with lost executors."""
 
 import threading
+import time
 from contextlib import contextmanager
 
 import pytest
@@ -32,6 +33,23 @@ def losing_shuffle_files(spark):
         thread.join()
 
 
+def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    shuffled = spark.range(10, numPartitions=1).mapInArrow(count, "id long").repartition(2)
+    shuffled.collect()
+    shuffled.collect()
+    assert computed.value == 10
+    with losing_shuffle_files(spark):
+        time.sleep(3 * SECONDS_BETWEEN_LOSSES)
+    assert len(shuffled.collect()) == 10 and computed.value == 20
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, archive_pages])
 def test_lost_shuffle_files_change_no_result(spark, job):
     data_dir = sample_dir("sf0.001")
