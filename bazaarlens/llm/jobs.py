@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from bazaarlens.llm.mixing import Mix, cyclic_weights, plan_mix
 from bazaarlens.llm.near_dedup import Likeness, group_near_duplicates
 from bazaarlens.llm.quality_classifier import fit_quality_classifier, score_quality
 from bazaarlens.llm.quality_rules import QualityRules, assess_quality
-from bazaarlens.llm.secret_scan import GENERIC_RULES, scan_secrets
+from bazaarlens.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, scan_secrets
 from bazaarlens.llm.warc import read_warc, write_warc
 from bazaarlens.runtime import filesystem
 from bazaarlens.runtime.scratch import scratch_folder
@@ -99,8 +101,8 @@ def near_duplicates(spark: SparkSession, data_dir: str, similarity: float = 0.85
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, as ``kind:start:end``.
 
-    The counts and ``base_sha256`` cover the three generic rules. The span of an assignment is its
-    value, without the name.
+    The counts and ``base_sha256`` cover the three generic rules. The span of an assignment runs
+    from the start of its name to the end of its value.
     """
 
     def listed(spans: Column) -> Column:
@@ -111,7 +113,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in generic],
         F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),

@@ -25,12 +25,14 @@ class SecretRule:
     """The secret is ``group`` of a match and must end where the match ends, which is never empty.
 
     A match whose secret is shorter than ``min_length`` is dropped, but still uses up its text.
+    The reported span is that of the secret, or with ``whole_match`` that of the entire match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -126,7 +128,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     so_far = Window.partitionBy("document", "rule").orderBy("place")
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
     min_length = F.lit([rule.min_length for rule in rules])[F.col("rule")]
-    span = F.struct(F.expr("end - secret AS start"), "rule", "end", kind.alias("kind"))
+    whole_match = F.lit([rule.whole_match for rule in rules])[F.col("rule")]
+    start = F.col("end") - F.when(whole_match, F.col("match")).otherwise(F.col("secret"))
+    span = F.struct(start.alias("start"), "rule", "end", kind.alias("kind"))
     found = (
         _matches(texts, rules)
         .distinct()

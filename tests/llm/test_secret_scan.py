@@ -57,13 +57,26 @@ def test_index_finds_what_running_every_rule_everywhere_finds(spark, no_broadcas
 def test_report_by_hand(spark, tmp_path):
     texts = [None, '😀 token = "0123456789abcdef" AKIAEXAMPLE0EXAMPLE xoxb-0000000000 secret=short']
     report = secret_report(spark, support.write_documents(tmp_path, support.numbered(texts)))
-    base = "assign:11:27,hex:11:27,access:29:48"
+    base = "assign:2:27,hex:11:27,access:29:48"
     assert sorted_rows(report) == [
         (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
         (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},slack:49:64"),
     ]
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "é API_KEY : 'made-up-1234'": (1, "assign:2:25"),
+        "password = made-up-123": (0, ""),
+        "token=token = made-up-1234": (0, ""),
+        "secret=x token=AKIAEXAMPLE0EXAMPLE": (1, "assign:9:34,access:15:34"),
+        "https://user:made-up@host.example": (0, "url_password:13:20"),
+    }
+    data_dir = support.write_documents(tmp_path, support.numbered(list(expected)))
+    found = sorted_rows(secret_report(spark, data_dir), "doc_id", "n_assign", "spans")
+    assert [row[1:] for row in found] == list(expected.values())
+
+
 def test_queries_of_simple_patterns():
     assert trigram_query("AKIA[A-Z0-9]+") == TrigramQuery("AND", ("aki", "kia"))
     assert trigram_query("ab[cd]").trigrams() == {"abc", "abd"}
