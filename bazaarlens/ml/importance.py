@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaarlens.ml.paired_slots import PAIRED_FEATURES, paired_width
 from bazaarlens.ml.vectors import ALL_FEATURES, FeatureSet
 
 
@@ -15,6 +16,8 @@ def feature_importances(model: PipelineModel, features: FeatureSet = ALL_FEATURE
     indexer, *_, trees = model.stages
     widths = dict.fromkeys(features.numeric, 1)
     widths |= {name: indexer.sizes[name] + 1 for name in features.categorical}
+    if trees.getFeaturesCol() == PAIRED_FEATURES:
+        widths |= {name: paired_width(indexer.sizes[name]) for name in features.categorical}
     starts = np.cumsum([0, *widths.values()])[:-1]
     shares = np.add.reduceat(trees.featureImportances.toArray(), starts)
     return dict(zip(widths, shares.tolist(), strict=True))
