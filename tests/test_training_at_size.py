@@ -1,11 +1,16 @@
 """What keeps training affordable on large tables leaves the models as they are."""
 
+import time
+
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from bazaarlens.ml import training
 from bazaarlens.ml.comparison import compare_models
 from bazaarlens.ml.importance import feature_importances
 from bazaarlens.ml.vectors import FeatureSet
+from bazaarlens.runtime.concurrency import Allowance
+from bazaarlens.runtime.sizing import cache_bytes
 from tests.support import rows
 
 FEATURES = FeatureSet(("x",), ("kind", "side"))
@@ -60,3 +65,28 @@ def test_remembering_nodes_between_levels_leaves_the_forest_as_it_is(spark):
     remembering, walking = (model.stages[-1] for model in models.values())
     assert remembering.getCacheNodeIds()
     assert remembering.toDebugString.splitlines()[1:] == walking.toDebugString.splitlines()[1:]
+
+
+def test_fits_take_turns_when_their_rows_do_not_fit_in_memory_together(spark, monkeypatch):
+    assert cache_bytes(spark) > 2**28
+    fit, spans = DecisionTreeClassifier.fit, []
+
+    def timed_fit(*arguments):
+        start = time.monotonic()
+        model = fit(*arguments)
+        spans.append((start, time.monotonic()))
+        return model
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", timed_fit)
+    monkeypatch.setattr(training, "cache_bytes", lambda spark: 1)
+    trees = {str(depth): training.decision_tree(maxDepth=depth) for depth in (2, 3)}
+    training.fit_pipelines(orders(spark, 500), trees, FEATURES)
+    (_, first_end), (second_start, _) = spans
+    assert first_end <= second_start
+
+
+def test_an_allowance_is_shared_up_to_its_limit_and_returned_after_a_failure():
+    allowance = Allowance()
+    for _ in range(2):
+        with pytest.raises(KeyError), allowance.take(6, 10), allowance.take(4, 10):
+            raise KeyError
