@@ -9,9 +9,10 @@ from bazaarlens.ml import training
 from bazaarlens.ml.comparison import compare_models
 from bazaarlens.ml.importance import feature_importances
 from bazaarlens.ml.vectors import FeatureSet
+from bazaarlens.plans import models
 from bazaarlens.runtime.concurrency import Allowance
 from bazaarlens.runtime.sizing import cache_bytes
-from tests.support import rows
+from tests.support import rows, sample_dir
 
 FEATURES = FeatureSet(("x",), ("kind", "side"))
 
@@ -61,8 +62,8 @@ def test_remembering_nodes_between_levels_leaves_the_forest_as_it_is(spark):
         "remembering": training.random_forest(numTrees=3),
         "walking": training.random_forest(numTrees=3, cacheNodeIds=False),
     }
-    models = training.fit_pipelines(orders(spark, 2000), forests, FEATURES)
-    remembering, walking = (model.stages[-1] for model in models.values())
+    fitted = training.fit_pipelines(orders(spark, 2000), forests, FEATURES)
+    remembering, walking = (model.stages[-1] for model in fitted.values())
     assert remembering.getCacheNodeIds()
     assert remembering.toDebugString.splitlines()[1:] == walking.toDebugString.splitlines()[1:]
 
@@ -90,3 +91,11 @@ def test_an_allowance_is_shared_up_to_its_limit_and_returned_after_a_failure():
     for _ in range(2):
         with pytest.raises(KeyError), allowance.take(6, 10), allowance.take(4, 10):
             raise KeyError
+
+
+def stored_order_columns(result):
+    return result.sparkSession.read.parquet(*result.inputFiles()).select("row.*").columns
+
+
+def test_the_grid_stores_only_the_label_beside_the_scores(spark):
+    assert stored_order_columns(models.confusion_pivot(spark, sample_dir("sf0.001"))) == ["label"]
