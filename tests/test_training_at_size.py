@@ -99,3 +99,8 @@ def stored_order_columns(result):
 
 def test_the_grid_stores_only_the_label_beside_the_scores(spark):
     assert stored_order_columns(models.confusion_pivot(spark, sample_dir("sf0.001"))) == ["label"]
+
+
+def test_the_sample_stores_only_the_columns_that_it_shows(spark):
+    sample = models.sample_predictions(spark, sample_dir("sf0.001"))
+    assert stored_order_columns(sample) == sample.drop("prediction").columns
