Split words with less CPU in license_report

Symptom: license_report took 365 CPU seconds per GB on 0.51 GB of documents.
Evidence: The stage that builds the word index took 161 JVM CPU seconds; timed expression by expression, most went to the word pattern, whose three ranges Java tries in turn for every character.
Fix: The pattern lists the same separators one by one, which Java looks up in a table; the words stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 405 -> 254 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3055 -> 1055 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 7.12 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 227 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 
+# Listed one by one: Java looks those up in a table, but tries ranges in turn for every character.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}"
+    for code in range(128)
+    if chr(code) not in string.digits + string.ascii_lowercase
+)
+
 # Digits, a to z and everything beyond ASCII; for use on lower-cased text.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)

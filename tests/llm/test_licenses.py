@@ -72,6 +72,23 @@ def test_a_missing_rare_word_costs_more_than_a_missing_common_one(spark):
     assert 1 == scores[0] > scores[2] > scores[1] > 0.5 and len(scores) == 3
 
 
+def test_the_word_pattern_has_no_ranges_to_try_in_turn():
+    assert re.fullmatch(r"\[\^(\\x[0-7][0-9A-F])+\]\+", LICENSE_WORD)
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    characters = [*map(chr, range(0x180)), "\u2028", "\u212a", "\u3000", "漢", "😀"]
+    expected = {
+        f"MIT{between}license": (2, 1) if between.isascii() and not between.isalnum() else (1, 0)
+        for between in characters
+    } | dict.fromkeys([None, "", " -\n"], (0, 0))
+    records = support.numbered(expected) * 2 + [support.document(None, "MIT license")]
+    scanned = scan_licenses(support.frame(spark, records)).collect()
+    assert Counter((row.doc_id, row.n_words, len(row.notices)) for row in scanned) == Counter(
+        (row["doc_id"], *expected[row["text"]]) for row in records
+    )
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="key phrase"):
         Template("vague", "nothing is mandatory")
