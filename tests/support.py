@@ -166,6 +166,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that gets the metrics of the stages that ran in the block, once it ends."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    attempts = map(scheduler.statusStore().lastStageAttempt, ids)
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 def brute_force_auc(labels, scores) -> float:
     """The share of positive-negative pairs that are in the right order, ties counting half."""
     labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarlens.cli import jobs
-from bazaarlens.operators import baskets, carts, sellers
+from bazaarlens.operators import baskets, carts, sellers, summaries
 from bazaarlens.operators.joins import hot_keys, lookup, lookup_each
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.plans import features, publishing, reports
@@ -19,10 +19,12 @@ from bazaarlens.streaming.transport import read_messages
 from tests.support import (
     assert_matches_sql,
     physical_plan,
+    recorded_stages,
     rows,
     sample_dir,
     session_settings,
     sorted_rows,
+    table,
 )
 
 FACT_ROWS = 120_000
@@ -95,6 +97,80 @@ def test_lookup_refuses_joins_that_salting_would_change(facts, dimension):
         lookup(facts, dimension, "key", "full")
 
 
+def test_the_bar_for_hot_values_can_be_raised_for_one_key(facts):
+    twice = facts.withColumn("copy", F.col("key"))
+    hot = hot_keys(twice, "key", "copy", min_shares={"copy": 0.5})
+    assert (set(hot["key"]), hot["copy"]) == ({"k0", None}, [])
+
+
+def item_counts(spark, items):
+    """Rows, distinct products and distinct sellers per order; product ``twice`` is listed twice."""
+    return summaries.order_item_summary(
+        items,
+        table(spark, "products", "product_id", ("twice",), ("twice",)),
+        table(spark, "category_translation", "product_category_name", ("toys",)),
+        table(spark, "sellers", "seller_id", ("s",)),
+    ).select("order_id", "item_count", "distinct_product_count", "distinct_seller_count")
+
+
+def numbered_items(spark, order_id, product_id, seller_id):
+    return spark.range(FACT_ROWS, numPartitions=8).selectExpr(
+        f"string({order_id}) AS order_id",
+        "int(id) AS order_item_id",
+        f"string({product_id}) AS product_id",
+        f"string({seller_id}) AS seller_id",
+        "1D AS price",
+        "1D AS freight_value",
+    )
+
+
+def test_distinct_counts_shuffle_each_item_and_each_order_once(spark):
+    counts = item_counts(spark, numbered_items(spark, "id div 4", "id", "id"))
+
+    def rows_shuffled(result):
+        with recorded_stages(spark) as stages:
+            result.write.save(format="noop", mode="append")
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    extra = rows_shuffled(counts) - rows_shuffled(counts.select("order_id", "item_count"))
+    assert 0 < extra <= FACT_ROWS + FACT_ROWS // 4
+
+
+def test_distinct_counts_with_nulls_and_repeats(spark, no_broadcast):
+    sales = [
+        *[("copies", "p", "s")] * 2,
+        *[("mixed", "p", "s"), ("mixed", "p", "t"), ("mixed", "", "u"), ("mixed", None, None)],
+        *[("gaps", None, "s"), ("gaps", "p", None)],
+        ("no ids", None, None),
+        ("no seller", "p", None),
+        ("relisted", "twice", "s"),
+        (None, "p", "s"),
+    ]
+    items = table(spark, "order_items", "order_id product_id seller_id", *sales)
+    assert sorted_rows(item_counts(spark, items)) == [
+        (None, 1, None, None),
+        ("copies", 2, 1, 1),
+        ("gaps", 2, 1, 1),
+        ("mixed", 4, 2, 3),
+        ("no ids", 1, 0, 0),
+        ("no seller", 1, 1, 0),
+        ("relisted", 2, 1, 1),
+    ]
+    assert rows(item_counts(spark, items.limit(0))) == []
+
+
+def test_the_items_of_a_hot_order_are_counted_without_gathering_them(spark, no_broadcast):
+    order_id = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 6 END"
+    counts = item_counts(spark, numbered_items(spark, order_id, "id % 7", "id % 2"))
+    with recorded_stages(spark) as stages:
+        without_id, hot, *others = sorted_rows(counts)
+    third = FACT_ROWS // 3
+    assert (without_id, hot) == ((None, third, None, None), ("-1", third, 7, 2))
+    assert [order[1:] for order in others] == [(2, 2, 2)] * (third // 2)
+    # Only the third of the items that is in ordinary orders is shuffled by order.
+    assert third in [stage.shuffleWriteRecords() for stage in stages]
+
+
 def test_one_large_file_is_spread_but_a_table_of_many_files_is_not(spark, tmp_path):
     payloads = spark.range(100_000).selectExpr("id", "sha2(string(id), 512) AS payload")
     for files, is_spread in [(1, spark.sparkContext.defaultParallelism > 2), (64, False)]:
