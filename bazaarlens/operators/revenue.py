@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.aggregates import percentage, sum_or_zero
-from bazaarlens.functions.delivery import PURCHASE
+from bazaarlens.functions.delivery import PURCHASE, is_delivered
 from bazaarlens.functions.money import repeated, sum_cents, to_amount, to_cents
 from bazaarlens.functions.parsing import parse_time
 from bazaarlens.functions.times import month_label, month_start
@@ -32,6 +32,13 @@ def paid_order_records(records: DataFrame, payments: DataFrame) -> DataFrame:
     return paid_orders(copies, payments).select(PURCHASE, repeated("cents", "count").alias("cents"))
 
 
+def paid_months(paid: DataFrame) -> DataFrame:
+    """The paid orders merged into two rows a month: the delivered ones, and all others."""
+    status = F.when(is_delivered(), F.col("order_status")).alias("order_status")
+    months = paid.groupBy(month_start(PURCHASE).alias(PURCHASE), status)
+    return months.agg(F.sum("cents").alias("cents"))
+
+
 def monthly_revenue_growth(paid: DataFrame) -> DataFrame:
     """Revenue of the paid orders by purchase month and its change from the last observed month.
 

@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.aggregates import decimal_mean, rounded_ratio
 from bazaarlens.functions.delivery import is_delivered, is_late
 from bazaarlens.functions.money import repeated, sum_amount, sum_cents, to_amount
-from bazaarlens.operators.joins import lookup
+from bazaarlens.operators.joins import HotKeys, hot_keys, lookup
 from bazaarlens.operators.windows import above_mean
 from bazaarlens.runtime.scratch import materialize
+from bazaarlens.runtime.sizing import fits_broadcast
 
 # Up to this many reviews per sale, pairing them is the cheaper way to the same exact count.
 MAX_PAIRS_PER_SALE = 3
 
 
-def top_sellers_by_state(items: DataFrame, sellers: DataFrame, n: int = 3) -> DataFrame:
+def top_sellers_by_state(
+    items: DataFrame, sellers: DataFrame, n: int = 3, cents: str | None = None
+) -> DataFrame:
     """The ``n`` sellers with the highest item revenue in each state; ties go to the lower id.
 
-    Filtering on the rank lets every task cut a state to ``n`` rows before the last shuffle.
+    Filtering on the rank lets every task cut a state to ``n`` rows before the last shuffle. If
+    ``items`` are summed already, ``cents`` names the column that has their prices in cents.
     """
+    revenue = to_amount(F.sum(cents)) if cents else sum_amount("price")
     best_first = Window.partitionBy("seller_state").orderBy(F.desc("revenue"), "seller_id")
     return (
         items.groupBy("seller_id")
-        .agg(sum_amount("price").alias("revenue"))
+        .agg(revenue.alias("revenue"))
         .join(sellers, "seller_id")
         .select("seller_state", "seller_id", "revenue")
         .withColumn("ranking", F.row_number().over(best_first))
@@ -37,7 +42,14 @@ def _seller_key() -> Column:
     return F.concat_ws(":", F.lit(""), "seller_id").alias("seller")
 
 
-def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
+def hot_sales(items: DataFrame) -> HotKeys | None:
+    """The hot orders and sellers, from one sample for all lookups; few items are not sampled."""
+    if fits_broadcast(items):
+        return None
+    return hot_keys(items.select("order_id", _seller_key()), "order_id", "seller")
+
+
+def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Per seller, the totals over all ``pairs`` of an order and a review, without forming them."""
     per_order = reviews.groupBy("order_id").agg(
         F.count("*").alias("review_rows"),
@@ -45,7 +57,7 @@ def _reviewed_seller_totals(items: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count("review_score").alias("score_count"),
     )
     return (
-        lookup(items, per_order, "order_id", "inner")
+        lookup(items, per_order, "order_id", "inner", hot=hot)
         .groupBy("seller_id", *per_order.columns)
         .agg(sum_cents("price").alias("cents"))
         .groupBy("seller_id", _seller_key())
@@ -94,19 +106,24 @@ def _count_ids_in_bundles(sales: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def high_revenue_low_rating_sellers(
-    items: DataFrame, reviews: DataFrame, below: float = 4, min_reviews: int = 10
+    items: DataFrame,
+    reviews: DataFrame,
+    below: float = 4,
+    min_reviews: int = 10,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Sellers with above-average revenue, a rounded mean score under ``below`` and enough reviews.
 
     Revenue is weighted by reviews: an order with three review rows counts three times and an
-    unreviewed order not at all. ``seller_scorecard`` counts each order once instead.
+    unreviewed order not at all. ``seller_scorecard`` counts each order once instead. Given the
+    ``hot_sales`` as ``hot``, the items are not sampled again.
     """
-    totals = materialize(_reviewed_seller_totals(items, reviews), "seller-totals")
+    totals = materialize(_reviewed_seller_totals(items, reviews, hot), "seller-totals")
     fans_out = totals.agg(F.sum("pairs") > MAX_PAIRS_PER_SALE * F.sum("order_count")).first()[0]
     at_risk = above_mean(totals, "cents").where(F.col("avg_review") < below)
 
     sold = items.select(_seller_key(), "order_id")
-    sales = lookup(sold, at_risk.select("seller"), "seller", "inner").distinct()
+    sales = lookup(sold, at_risk.select("seller"), "seller", "inner", hot=hot).distinct()
     count_ids = _count_ids_in_bundles if fans_out else _count_ids_directly
     revenue = to_amount("cents").alias("revenue")
     return (

@@ -42,9 +42,14 @@ WHERE leader.ranking = 1
 
 
 def _business_reports(
-    tables: Tables, share: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    tables: Tables,
+    share: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    together: bool = False,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """A builder for each of the ten reports. ``share`` is applied to what several of them read."""
+    """A builder for each of the ten reports. ``share`` is applied to what several of them read.
+
+    Reports that run ``together`` also share samples and totals that would not pay for one alone.
+    """
     loads = {
         name: partial(share, tables.typed(name).select(*columns))
         for name, columns in _SHARED_COLUMNS.items()
@@ -52,17 +57,28 @@ def _business_reports(
     orders, people, items, reviews = run_concurrently(tables.spark, loads).values()
     paid = share(revenue.paid_orders(orders, tables.payments).drop("order_id", DELIVERY, ESTIMATE))
     spending = share(customers.person_spending(paid, people))
+    periods, sales, cents, hot = paid, items, None, None
+    if together:
+        passes = {
+            "months": partial(share, revenue.paid_months(paid)),
+            "sales": partial(share, catalog.product_and_seller_totals(items)),
+            "hot": partial(sellers.hot_sales, items),
+        }
+        months, sales, hot = run_concurrently(tables.spark, passes).values()
+        cents = "cents"
+        # Two rows a month fit one partition, where the reports by period need no shuffle.
+        periods = months.coalesce(1)
     reports = [
-        partial(revenue.monthly_revenue_growth, paid),
-        partial(catalog.category_revenue_share, items, tables.products, tables.translation),
-        partial(sellers.top_sellers_by_state, items, tables.sellers),
+        partial(revenue.monthly_revenue_growth, periods),
+        partial(catalog.category_revenue_share, sales, tables.products, tables.translation, cents),
+        partial(sellers.top_sellers_by_state, sales, tables.sellers, cents=cents),
         partial(customers.above_average_customers, spending),
         partial(customers.customer_segments, spending),
-        partial(revenue.quarterly_revenue_growth, paid),
+        partial(revenue.quarterly_revenue_growth, periods),
         partial(delivery.late_delivery_by_state, orders, people),
         partial(delivery.review_by_delivery_speed, orders, reviews),
-        partial(sellers.high_revenue_low_rating_sellers, items, reviews),
-        partial(catalog.product_monthly_growth, orders, items),
+        partial(sellers.high_revenue_low_rating_sellers, items, reviews, hot=hot),
+        partial(catalog.product_monthly_growth, orders, items, hot),
     ]
     return {report.func.__name__: report for report in reports}
 
@@ -76,7 +92,9 @@ def business_report_suite(
     Returns each report's row count and control total as read back, to check a delivery against.
     """
     output_dir = output_dir or scratch_folder(spark, "reports")
-    reports = _business_reports(Tables(spark, data_dir), partial(materialize, purpose="shared"))
+    reports = _business_reports(
+        Tables(spark, data_dir), partial(materialize, purpose="shared"), together=True
+    )
 
     def deliver(name: str) -> DataFrame:
         control_total = F.zeroifnull(sum_amount(_CONTROL_COLUMNS.get(name, "revenue")))

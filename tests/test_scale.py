@@ -1,6 +1,7 @@
 """Properties that only matter on large data: balanced tasks, pruned scans and bounded plans."""
 
 import re
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -12,6 +13,7 @@ from bazaarlens.operators.joins import hot_keys, lookup, lookup_each
 from bazaarlens.operators.windows import with_preceding_sum
 from bazaarlens.plans import features, publishing, reports
 from bazaarlens.plans.sql import statements
+from bazaarlens.runtime.scratch import materialize
 from bazaarlens.runtime.sizing import spread_for_parsing
 from bazaarlens.sources.tables import Tables
 from bazaarlens.streaming import events
@@ -25,6 +27,7 @@ from tests.support import (
     session_settings,
     sorted_rows,
     table,
+    write_tables,
 )
 
 FACT_ROWS = 120_000
@@ -252,6 +255,48 @@ def test_the_large_tables_are_read_once(spark, monkeypatch, job, names):
     assert {name: counter.value for name, counter in rows_read.items()} == sizes
 
 
+def test_the_report_suite_shares_its_passes_over_the_items(spark, no_broadcast, tmp_path):
+    item = {"order_id": "o", "order_item_id": 1, "product_id": "p", "seller_id": "s", "price": 1.0}
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[{"order_id": "o"}],
+        order_items=[item] * FACT_ROWS + [item | {"order_item_id": 2, "seller_id": "t"}],
+        order_reviews=[{"order_id": "o", "review_id": "r", "review_score": "1"}],
+        products=[{"product_id": "p", "product_category_name": "toys"}],
+        category_translation=[{"product_category_name": "toys"}],
+        sellers=[{"seller_id": "s"}],
+    )
+    with recorded_stages(spark) as stages:
+        publishing.business_report_suite(spark, data_dir).collect()
+    # The load, the sample, the totals, the product months and two for the poorly rated sellers.
+    assert sum(stage.inputRecords() for stage in stages) // FACT_ROWS == 6
+
+
+def test_shared_totals_give_the_same_reports_on_awkward_tables(spark, no_broadcast, awkward_dir):
+    share = partial(materialize, purpose="shared")
+    builders = publishing._business_reports(Tables(spark, awkward_dir), share, together=True)
+    for name, build in builders.items():
+        assert_matches_sql(build(), statements()[name], awkward_dir)
+
+
+def test_the_report_suite_with_far_off_purchase_times_and_no_items(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59", "n/a"]
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[
+            {"order_id": time, "order_status": "delivered", "order_purchase_timestamp": time}
+            for time in times
+        ],
+        order_payments=[{"order_id": time, "payment_value": 0.1} for time in times],
+    )
+    totals = sorted_rows(publishing.business_report_suite(spark, data_dir))
+    assert len(totals) == 10
+    assert [total for total in totals if total[1:] != (0, 0.0)] == [
+        ("monthly_revenue_growth", 4, 0.4),
+        ("quarterly_revenue_growth", 4, 0.4),
+    ]
+
+
 def test_a_very_long_cart_keeps_every_line_in_order(spark):
     numbers = range(-carts.LINES_PER_BLOCK - 5, 5 * carts.LINES_PER_BLOCK)
     lines = spark.range(numbers.start, numbers.stop).repartition(7).selectExpr(
